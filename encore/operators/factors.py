@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.session import shared_dir
+
 
 def dot(a: Column | str, b: Column | str) -> Column:
     """Sum of a[i] * b[i] in double precision, left to right."""
@@ -126,7 +128,8 @@ def _scorer(k: int, user_col: str, item_col: str, out_schema: T.StructType):
     def score_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         vec = left[left["features"].notna()]
         if vec.empty or right.empty:
-            return pd.DataFrame({n: [] for n in names})
+            # declared columns: a frame built from bare empty lists does not convert to Arrow
+            return pd.DataFrame(columns=names)
         items = right.sort_values(item_col, kind="stable").reset_index(drop=True)
         vec = vec.drop_duplicates(subset=[user_col]).reset_index(drop=True)
         U = np.stack(vec["features"].to_numpy()).astype(np.float64)
@@ -215,3 +218,107 @@ def top_k_by_dot(
         .where(F.col("position") <= k)
         .select(user_col, item_col, "score", F.col("position").cast("int"))
     )
+
+
+def _norm(features: Column) -> Column:
+    return F.sqrt(F.aggregate(features, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+
+
+def approx_top_k_by_dot(
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    k: int = 10,
+    user_col: str = "user_id",
+    item_col: str = "traid",
+    clusters: int | None = None,
+    probe_share: float = 0.25,
+    seed: int = 42,
+    block_users: int = 2048,
+    block_items: int = 8192,
+) -> DataFrame:
+    """(user, item, score, position): approximate top-k by an inverted-file index.
+
+    Item vectors are scaled by the largest item norm and given one extra
+    coordinate so that all have unit length; the inner product with a
+    listener vector then orders items exactly as the cosine in the augmented
+    space does. KMeans (cosine) splits the items into clusters; each listener
+    scores the cluster centres and searches only its best ``probe_share`` of
+    clusters. Scores of returned items are exact dot products. Listeners left
+    with fewer than k candidates are answered by the exact search, so every
+    listener gets min(k, items) rows.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = user_factors.sparkSession
+    shared_dir(spark)
+    users = user_factors.select(F.col(user_col), F.col("features"))
+    items = item_factors.select(F.col(item_col), F.col("features"), _norm(F.col("features")).alias("_norm"))
+    n_items = items.count()
+    n_users = users.count()
+    if n_items == 0 or n_users == 0:
+        return top_k_by_dot(user_factors, item_factors, k, user_col, item_col)
+    n_clusters = clusters or max(1, min(4096, round(math.sqrt(n_items))))
+    probes = max(1, math.ceil(n_clusters * probe_share))
+    largest = float(items.agg(F.max("_norm")).first()[0]) or 1.0
+    scaled = F.transform("features", lambda x: x.cast("double") / largest)
+    extra = F.sqrt(F.greatest(F.lit(0.0), 1 - (F.col("_norm") / largest) * (F.col("_norm") / largest)))
+    augmented = items.select(item_col, "features", array_to_vector(F.concat(scaled, F.array(extra))).alias("_v"))
+    kmeans = KMeans(k=n_clusters, seed=seed, distanceMeasure="cosine", featuresCol="_v", predictionCol="_cluster", maxIter=20)
+    model = kmeans.fit(augmented)
+    assigned = model.transform(augmented).select(item_col, "features", F.col("_cluster").cast("int"))
+    rank = len(model.clusterCenters()[0]) - 1
+    centres = spark.createDataFrame(
+        [(i, [float(v) for v in c[:rank]]) for i, c in enumerate(model.clusterCenters())],
+        "_cluster int, features array<float>",
+    )
+    probed = top_k_by_dot(users, centres, probes, user_col, "_cluster").select(user_col, "_cluster")
+
+    sizes = assigned.groupBy("_cluster").agg(F.count(F.lit(1)).alias("_size"))
+    n_ub = max(1, math.ceil(n_users / block_users))
+    n_ib = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_items))).cast("int")
+    # one row per cluster: bounded by the cluster count, so it is broadcast
+    splits = F.broadcast(sizes.select("_cluster", n_ib.alias("_n_ib")))
+    left = (
+        probed.join(users, user_col)
+        .join(splits, "_cluster")
+        .select(
+            "_cluster",
+            F.pmod(F.xxhash64(F.col(user_col)), F.lit(n_ub)).cast("int").alias("_ub"),
+            F.explode(F.sequence(F.lit(0), F.col("_n_ib") - 1)).alias("_ib"),
+            user_col,
+            "features",
+            F.lit(None).cast(items.schema[item_col].dataType).alias(item_col),
+        )
+    )
+    right = assigned.join(splits, "_cluster").select(
+        "_cluster",
+        F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("_ub"),
+        F.pmod(F.xxhash64(F.col(item_col)), F.col("_n_ib")).cast("int").alias("_ib"),
+        item_col,
+        "features",
+    )
+    out = T.StructType(
+        [
+            T.StructField(user_col, users.schema[user_col].dataType),
+            T.StructField(item_col, items.schema[item_col].dataType),
+            T.StructField("score", T.DoubleType()),
+        ]
+    )
+    candidates = (
+        left.groupBy("_cluster", "_ub", "_ib")
+        .cogroup(right.groupBy("_cluster", "_ub", "_ib"))
+        .applyInPandas(_scorer(k, user_col, item_col, out), out)
+    )
+    w = Window.partitionBy(user_col).orderBy(F.desc("score"), F.asc(item_col))
+    found = (
+        candidates.withColumn("position", F.row_number().over(w))
+        .where(F.col("position") <= k)
+        .select(user_col, item_col, "score", F.col("position").cast("int"))
+        .checkpoint(eager=True)
+    )
+    want = min(k, n_items)
+    short = found.groupBy(user_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= want).select(user_col)
+    rest = users.join(short, user_col, "left_anti")
+    exact = top_k_by_dot(rest, item_factors, k, user_col, item_col)
+    return found.join(short, user_col, "left_semi").unionByName(exact)

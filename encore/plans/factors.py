@@ -67,6 +67,12 @@ def recommend_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return X.top_k_by_dot(uf, tf, k)
 
 
+def approx_recommend_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top-k per listener by an inverted-file search over clustered track vectors."""
+    uf, tf = _factors(spark, tables_dir)
+    return X.approx_top_k_by_dot(uf, tf, k)
+
+
 def compatibility_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 recommendations with the published compatibility formula."""
     recs = recommend_top_k(spark, tables_dir).select("user_id", "traid", "score")

@@ -62,6 +62,14 @@ def test_top_k_blocks_agree_with_brute_force(spark):
         assert got == sorted(want)
 
 
+def test_top_k_with_one_sided_blocks(spark):
+    # three users over many user blocks: most blocks have tracks but no users
+    uf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "user_id long, features array<float>")
+    tf = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 2.0])], "traid string, features array<float>")
+    got = sorted((r.user_id, r.position, r.traid) for r in X.top_k_by_dot(uf, tf, 1, block_users=1, block_items=1).collect())
+    assert got == [(1, 1, "a"), (2, 1, "b"), (3, 1, "b")]
+
+
 def test_compatibility_literal_values(spark):
     stats = spark.createDataFrame(
         [(1.8915400505065918, 0.04677919744523831)], "max_value double, avg_value double"
@@ -81,3 +89,22 @@ def test_shown_compatibility_rounds_decimal_text(spark):
     df = spark.createDataFrame([(1.005,), (2.675,), (None,)], "comp float")
     got = [r[0] for r in df.select(X.shown_compatibility("comp")).collect()]
     assert [None if v is None else float(v) for v in got] == [1.01, 2.68, None]
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_approx_top_k_recall_and_exact_scores(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    approx = J.approx_recommend_top_k(spark, tables_dir).toPandas()
+    exact = J.recommend_top_k(spark, tables_dir).toPandas()
+    assert (approx.groupby("user_id").traid.nunique() == 10).all()
+    assert set(approx.user_id) == set(exact.user_id)
+    hits = approx.merge(exact[["user_id", "traid"]], on=["user_id", "traid"])
+    assert len(hits) / len(approx) >= 0.9
+    con = duck_for(tables_dir)
+    true = con.execute(
+        "SELECT u.user_id, t.traid, list_dot_product(u.features::DOUBLE[], t.features::DOUBLE[]) AS s "
+        "FROM user_factors u, track_factors t"
+    ).df()
+    both = approx.merge(true, on=["user_id", "traid"])
+    assert len(both) == len(approx)
+    assert np.allclose(both.score, both.s, rtol=1e-6, atol=1e-9)
