@@ -88,9 +88,9 @@ def with_compatibility(recs: DataFrame, stats: DataFrame, formula: str = "litera
     A zero divisor gives null. The statistics enter as scalar subqueries, so
     they are computed once and no join is needed.
     """
-    avg = stats.select("avg_value").scalar()
-    upper = stats.select("upper").scalar()
-    lower = stats.select("lower").scalar()
+    # one struct-valued subquery, referenced three times and evaluated once
+    row = stats.select(F.struct("avg_value", "upper", "lower").alias("_s")).scalar()
+    avg, upper, lower = row.getField("avg_value"), row.getField("upper"), row.getField("lower")
     s = F.col(score)
     if formula == "literal":
         comp = F.when(s >= avg, 50 + F.try_divide(s, upper)).otherwise(50 - F.try_divide(s, lower))
