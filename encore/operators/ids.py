@@ -28,20 +28,34 @@ from encore.session import shared_dir, shuffle_partitions
 MAX_INT_IDS = 2**31 - 1
 
 
-def dense_ids(keys: DataFrame, key: str, id_col: str = "id", buckets: int | None = None) -> DataFrame:
-    """One row per distinct non-null ``key`` with its zero-based rank as ``id_col`` (int)."""
+def dense_ids(
+    keys: DataFrame,
+    key: str,
+    id_col: str = "id",
+    buckets: int | None = None,
+    carry: list[str] | None = None,
+) -> DataFrame:
+    """One row per distinct non-null ``key`` with its zero-based rank as ``id_col`` (int).
+
+    With ``carry``, ``keys`` must already hold one row per key (for example the
+    output of a group-by on it); the carried columns travel with the key
+    through the range shuffle and checkpoint, so a table such as the track
+    catalogue gets its ids without a second pass over its input.
+    """
     spark = keys.sparkSession
     shared_dir(spark)  # checkpoint() below needs the shared folder
     n_buckets = buckets or shuffle_partitions(spark)
     bucket = F.spark_partition_id()
+    carry = list(carry or [])
+    rows = keys.select(key, *carry).where(F.col(key).isNotNull())
+    if not carry:
+        rows = rows.distinct()
     ranged = (
-        keys.select(key)
-        .where(F.col(key).isNotNull())
-        .distinct()
-        .repartitionByRange(n_buckets, key)
+        rows.repartitionByRange(n_buckets, key)
         .sortWithinPartitions(key)
         .select(
             key,
+            *carry,
             bucket.alias("_bucket"),
             # the low 33 bits of monotonically_increasing_id count rows within the partition
             (F.monotonically_increasing_id() - F.shiftleft(bucket.cast("long"), 33)).alias("_local"),
@@ -52,9 +66,9 @@ def dense_ids(keys: DataFrame, key: str, id_col: str = "id", buckets: int | None
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     ids = ranged.join(F.broadcast(offsets), "_bucket").select(
-        key, (F.col("_offset") + F.col("_local")).alias("_id64")
+        key, *carry, (F.col("_offset") + F.col("_local")).alias("_id64")
     )
     guard = F.when(
         F.col("_id64") > F.lit(MAX_INT_IDS), F.raise_error(F.lit("more distinct keys than 32-bit ids"))
     ).otherwise(F.col("_id64").cast("int"))
-    return ids.select(key, guard.alias(id_col))
+    return ids.select(key, guard.alias(id_col), *carry)

@@ -67,10 +67,22 @@ def assign_track_ids(kept: DataFrame) -> DataFrame:
     return dense_ids(kept.select("traid"), "traid", "id")
 
 
-def build_catalogue(kept: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """The serving tracks table (id, traid, traname, artid, artname)."""
-    ids = ids if ids is not None else assign_track_ids(kept)
-    return unique_tracks(kept).join(ids, "traid").select("id", "traid", "traname", "artid", "artname")
+def build_catalogue(kept: DataFrame) -> DataFrame:
+    """The serving tracks table (id, traid, traname, artid, artname).
+
+    One aggregation over the plays picks each track's details; the ids are
+    assigned to those rows directly, and the result is checkpointed, so
+    ``catalogue.select("traid", "id")`` serves as the id table of later joins
+    without touching the plays again.
+    """
+    uniq = unique_tracks(kept)
+    numbered = dense_ids(uniq, "traid", "id", carry=["traname", "artid", "artname"])
+    return numbered.select("id", "traid", "traname", "artid", "artname")
+
+
+def track_ids(catalogue: DataFrame) -> DataFrame:
+    """(traid, id) from a built catalogue."""
+    return catalogue.select("traid", "id")
 
 
 def index_plays(kept: DataFrame, ids: DataFrame) -> DataFrame:

@@ -151,12 +151,11 @@ def user_page_favorites(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
     """For each found lookup, the listener's favourites with details and label."""
     found = _found_lookups(spark, tables_dir)
     kept = _kept(spark, tables_dir)
-    ids = P.assign_track_ids(kept)
+    catalogue = P.build_catalogue(kept)
     wanted = found.select("user_id").distinct()
     # only looked-up listeners' plays are counted and ranked
-    plays = P.index_plays(kept.join(wanted, "user_id", "left_semi"), ids)
+    plays = P.index_plays(kept.join(wanted, "user_id", "left_semi"), P.track_ids(catalogue))
     favs = P.top_favorites(P.play_counts(plays), n)
-    catalogue = P.build_catalogue(kept, ids)
     listed = favs.join(catalogue, favs.tra_id == catalogue.id)
     return found.join(listed, "user_id").select(
         "query_id",
