@@ -80,7 +80,7 @@ def factor_stats(user_factors: DataFrame) -> DataFrame:
 def with_compatibility(recs: DataFrame, stats: DataFrame, formula: str = "literal", score: str = "score") -> DataFrame:
     """Add ``comp`` (float) from a score and the one-row statistics table.
 
-    ``literal`` is the project's published formula: 50 + score/upper at or
+    ``literal`` is the published serving formula: 50 + score/upper at or
     above the mean, else 50 - score/lower. It can exceed 100, jumps at the
     mean, and rises as the score falls below the mean; it is kept because the
     serving tables are defined by it. ``centered`` is the corrected opt-in:

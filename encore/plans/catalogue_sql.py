@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs of ``plans.catalogue``."""
+"""Expected results in DuckDB SQL for the jobs of ``plans.catalogue``."""
 
 from encore.plans.common_sql import CATALOGUE, COUNTS, FAVS, IDS, KEPT, PLAYS, UNIQ, tag_id, with_ctes
 

@@ -1,8 +1,8 @@
-"""DuckDB building blocks for the reference SQL of the jobs.
+"""DuckDB building blocks for the expected-result SQL of the jobs.
 
 Each job module has a sibling ``*_sql`` module whose constants state, in plain
 SQL over the input tables, what the job returns. Tests run them in DuckDB and
-compare. These shared common table expressions spell out the project's rules
+compare. These shared common table expressions spell out the rules
 once: valid tags, kept plays, byte-order track ids, the catalogue's choice of
 spelling, play counts, favourites and the users table.
 """

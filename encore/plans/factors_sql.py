@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs of ``plans.factors``."""
+"""Expected results in DuckDB SQL for the jobs of ``plans.factors``."""
 
 from encore.plans.common_sql import CATALOGUE, IDS, KEPT, PROFILES, UNIQ, tag_id, with_ctes
 

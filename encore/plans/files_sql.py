@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the file jobs: what survives a write and read-back."""
+"""Expected results in DuckDB SQL for the file jobs: what survives a write and read-back."""
 
 from encore.plans.catalogue_sql import BUILD_TRACK_CATALOGUE, INDEX_PLAYS
 from encore.plans.common_sql import PROFILES, with_ctes

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the model jobs that have an exact answer."""
+"""Expected results in DuckDB SQL for the model jobs that have an exact answer."""
 
 from encore.plans.common_sql import COUNTS, IDS, KEPT, PLAYS, with_ctes
 

@@ -6,7 +6,6 @@ Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.functions.text import track_label
 from encore.operators import plays as P

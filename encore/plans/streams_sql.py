@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the streaming jobs: their final state equals the batch answer."""
+"""Expected results in DuckDB SQL for the streaming jobs: their final state equals the batch answer."""
 
 from encore.plans.catalogue_sql import UNIQUE_TRACKS
 from encore.plans.common_sql import KEPT, with_ctes

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs of ``plans.users``."""
+"""Expected results in DuckDB SQL for the jobs of ``plans.users``."""
 
 from encore.plans.common_sql import KEPT, PROFILES, tag_id, with_ctes
 

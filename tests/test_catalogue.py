@@ -1,4 +1,4 @@
-"""Catalogue, re-keyed plays, counts and favourites against their reference SQL."""
+"""Catalogue, re-keyed plays, counts and favourites against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Stored-factor scoring, compatibility and the user page against reference SQL."""
+"""Stored-factor scoring, compatibility and the user page against their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Users, lookups, searches, quality and summary jobs against their reference SQL."""
+"""Users, lookups, searches, quality and summary jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
