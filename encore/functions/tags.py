@@ -34,3 +34,8 @@ def has_text(c: Column | str) -> Column:
     """Neither null nor the empty string (blanks count as text)."""
     c = _col(c)
     return F.coalesce(c != F.lit(""), F.lit(False))
+
+
+def with_user_id(df, tag_col: str = "userid", out_col: str = "user_id"):
+    """``df`` with the tag's integer id added (null where the tag is not valid)."""
+    return df.withColumn(out_col, tag_number(tag_col))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.tags import has_text, is_valid_tag
@@ -100,3 +100,13 @@ def stage_counts(raw_log: DataFrame, kept: DataFrame, users: DataFrame, n_favori
         .unionByName(rows(n_users, ["users"]))
         .unionByName(rows(idle, ["profiles_without_plays"]))
     )
+
+
+def preview(df: DataFrame, n: int, order_by: list) -> DataFrame:
+    """The first ``n`` rows of a stage under a fixed order, with ``position`` 1..n.
+
+    ``orderBy().limit()`` plans as a distributed top-n (each task keeps n rows),
+    so the window that numbers them sees at most n rows.
+    """
+    top = df.orderBy(*order_by).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("position"), *df.columns)
