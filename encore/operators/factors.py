@@ -122,6 +122,23 @@ def _block_counts(n_users: int, n_items: int, block_users: int, block_items: int
     return n_ub, n_ib
 
 
+def _top_k_cells(S: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each row's k largest entries; among equal entries the smaller column wins.
+
+    Columns are in item-key order, so this is the top-k with ties broken by
+    the smaller key. A linear-time partition finds each row's k-th largest
+    value; everything above it is taken, and the rest is filled from the
+    entries equal to it in column order.
+    """
+    take = min(k, S.shape[1])
+    kth = -np.partition(-S, take - 1, axis=1)[:, take - 1]
+    above = S > kth[:, None]
+    equal = S == kth[:, None]
+    room = take - above.sum(axis=1)
+    keep = above | (equal & (np.cumsum(equal, axis=1, dtype=np.int32) <= room[:, None]))
+    return np.nonzero(keep)
+
+
 def _scorer(k: int, user_col: str, item_col: str, out_schema: T.StructType):
     names = [f.name for f in out_schema.fields]
 
@@ -143,11 +160,7 @@ def _scorer(k: int, user_col: str, item_col: str, out_schema: T.StructType):
             i_pos = pd.Series(np.arange(len(items)), index=items[item_col])
             p = played[played[user_col].isin(u_pos.index) & played[item_col].isin(i_pos.index)]
             S[u_pos[p[user_col]].to_numpy(), i_pos[p[item_col]].to_numpy()] = -np.inf
-        take = min(k, S.shape[1])
-        # stable sort of -score keeps the item-key order among equal scores
-        order = np.argsort(-S, axis=1, kind="stable")[:, :take]
-        rows = np.repeat(np.arange(S.shape[0]), take)
-        cols = order.reshape(-1)
+        rows, cols = _top_k_cells(S, k)
         scores = S[rows, cols]
         keep = np.isfinite(scores)
         return pd.DataFrame(
@@ -169,7 +182,7 @@ def top_k_by_dot(
     item_col: str = "traid",
     exclude: DataFrame | None = None,
     block_users: int = 2048,
-    block_items: int = 8192,
+    block_items: int = 4096,
 ) -> DataFrame:
     """(user, item, score, position): each user's k best items by dot product.
 

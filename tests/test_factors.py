@@ -108,3 +108,19 @@ def test_approx_top_k_recall_and_exact_scores(spark, request, which):
     both = approx.merge(true, on=["user_id", "traid"])
     assert len(both) == len(approx)
     assert np.allclose(both.score, both.s, rtol=1e-6, atol=1e-9)
+
+
+def test_block_selection_matches_a_stable_sort():
+    from encore.operators.factors import _top_k_cells
+
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        b, t, k = rng.integers(1, 6), rng.integers(1, 30), rng.integers(1, 12)
+        s = rng.integers(-3, 4, size=(b, t)).astype(float)  # few distinct values: many ties
+        s[rng.random((b, t)) < 0.2] = -np.inf
+        rows, cols = _top_k_cells(s, k)
+        got = sorted(zip(rows.tolist(), cols.tolist()))
+        want = sorted(
+            (i, j) for i in range(b) for j in np.argsort(-s[i], kind="stable")[: min(k, t)].tolist()
+        )
+        assert got == want
