@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.operators.joins import sized_broadcast
 from encore.session import shared_dir
 
 
@@ -45,8 +46,8 @@ def score_pairs(
     item_col: str = "traid",
 ) -> DataFrame:
     """(user, item, score) for pairs where both sides have a vector; others drop."""
-    u = user_factors.select(F.col(user_col).alias("_u"), F.col("features").alias("_uf"))
-    i = item_factors.select(F.col(item_col).alias("_i"), F.col("features").alias("_if"))
+    u = sized_broadcast(user_factors.select(F.col(user_col).alias("_u"), F.col("features").alias("_uf")))
+    i = sized_broadcast(item_factors.select(F.col(item_col).alias("_i"), F.col("features").alias("_if")))
     joined = pairs.join(u, pairs[user_col] == u._u).join(i, pairs[item_col] == i._i)
     return joined.select(F.col("_u").alias(user_col), F.col("_i").alias(item_col), dot("_uf", "_if").alias("score"))
 

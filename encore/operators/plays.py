@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.tags import has_text, is_valid_tag, tag_number
 from encore.operators.ids import dense_ids
+from encore.operators.joins import sized_broadcast
 from encore.schemas import RAW_LOG_FIELDS
 
 CATALOGUE_ORDER = ["userid", "timestamp", "traname", "artid", "artname"]
@@ -88,13 +89,12 @@ def track_ids(catalogue: DataFrame) -> DataFrame:
 def index_plays(kept: DataFrame, ids: DataFrame) -> DataFrame:
     """Kept plays re-keyed to (tra_id, user_id, timestamp), repeats kept.
 
-    The track table is joined on its key; AQE turns this into a broadcast
-    join only when the materialised id table is below the broadcast threshold
-    and otherwise splits the hot-track partitions of the sort-merge join.
+    The id table is broadcast when its size is checked to be small, so the
+    play log is not shuffled for this join; otherwise it is a sort-merge join
+    whose hot-track partitions AQE splits.
     """
-    return kept.join(ids.withColumnRenamed("id", "tra_id"), "traid").select(
-        "tra_id", "user_id", "timestamp"
-    )
+    ids = sized_broadcast(ids.withColumnRenamed("id", "tra_id"))
+    return kept.join(ids, "traid").select("tra_id", "user_id", "timestamp")
 
 
 def play_counts(plays: DataFrame, track_col: str = "tra_id") -> DataFrame:

@@ -14,6 +14,7 @@ from encore.functions.text import track_label
 from encore.operators import factors as X
 from encore.operators import plays as P
 from encore.operators import users as U
+from encore.operators.joins import sized_broadcast
 from encore.sources import tables
 
 
@@ -136,7 +137,7 @@ def recommendations_already_played(spark: SparkSession, tables_dir: str, k: int
     recs = recommend_top_k(spark, tables_dir, k).select("user_id", "traid")
     kept = _kept(spark, tables_dir).select(F.col("user_id").cast("long").alias("user_id"), "traid")
     # only plays of recommended pairs are counted, so the plays are filtered by a join first
-    plays_of_recs = kept.join(recs, ["user_id", "traid"]).groupBy("user_id", "traid").agg(
+    plays_of_recs = kept.join(sized_broadcast(recs), ["user_id", "traid"]).groupBy("user_id", "traid").agg(
         F.count(F.lit(1)).alias("_n")
     )
     per_user = recs.join(plays_of_recs, ["user_id", "traid"], "left").groupBy("user_id").agg(

@@ -39,3 +39,19 @@ def test_no_cartesian_product_and_no_row_python(spark, sf_small, job):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_sized_broadcast_only_below_the_limit(spark):
+    from encore.operators.joins import sized_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(sized_broadcast(small, max_rows=10), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        plain = big.join(sized_broadcast(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" not in _plan(plain)
+        assert hinted.count() == plain.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
