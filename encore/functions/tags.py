@@ -26,10 +26,26 @@ def tag_number(tag: Column | str) -> Column:
 
 
 def is_valid_tag(tag: Column | str) -> Column:
-    """True when ``tag_number`` gives an id; never null."""
+    """True when ``tag_number`` gives an id; never null (for flag columns)."""
     return F.coalesce(tag_number(tag).isNotNull(), F.lit(False))
 
 
+def valid_tag_filter(tag: Column | str) -> Column:
+    """Row filter keeping valid tags (null counts as invalid).
+
+    Written as plain predicates rather than ``is_valid_tag``'s null-safe
+    form, so that the optimizer sees a selective filter (for dynamic
+    partition pruning) and Parquet sees what it can push down.
+    """
+    rest = F.substr(_col(tag), F.lit(6))
+    return rest.rlike(DECIMAL_INTEGER) & rest.try_cast("int").isNotNull()
+
+
+def text_filter(c: Column | str) -> Column:
+    """Row filter keeping non-empty text (null counts as empty); pushes down to Parquet."""
+    return _col(c) != F.lit("")
+
+
 def has_text(c: Column | str) -> Column:
     """Neither null nor the empty string (blanks count as text)."""
     c = _col(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.tags import has_text, is_valid_tag, tag_number
+from encore.functions.tags import has_text, tag_number, text_filter, valid_tag_filter
 from encore.operators.ids import dense_ids
 from encore.operators.joins import sized_broadcast
 from encore.schemas import RAW_LOG_FIELDS
@@ -43,7 +43,7 @@ def kept_plays(raw_log: DataFrame) -> DataFrame:
     Both conditions are plain column predicates, so they are evaluated in the
     scan stage and the non-null part of the track filter reaches Parquet.
     """
-    log = raw_log.where(has_text("traid") & is_valid_tag("userid"))
+    log = raw_log.where(text_filter("traid") & valid_tag_filter("userid"))
     log = empty_for_null(log, [c for c in RAW_LOG_FIELDS if c != "traid"])
     return log.withColumn("user_id", tag_number("userid"))
 

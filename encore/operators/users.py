@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.tags import DECIMAL_INTEGER, is_valid_tag, tag_number
+from encore.functions.tags import DECIMAL_INTEGER, is_valid_tag, tag_number, valid_tag_filter
 from encore.functions.text import sanitize_commas
 from encore.operators.ids import dense_ids
 from encore.operators.plays import drop_header, empty_for_null
@@ -18,7 +18,7 @@ def build_users(raw_profiles: DataFrame, marker: str = "#") -> DataFrame:
     Header rows go, rows with invalid tags go (see ``invalid_profile_tags``),
     nulls become '' and exact repeats collapse. Fields pass through unchanged.
     """
-    rows = drop_header(raw_profiles, marker).where(is_valid_tag("userid"))
+    rows = drop_header(raw_profiles, marker).where(valid_tag_filter("userid"))
     rows = empty_for_null(rows, RAW_PROFILE_FIELDS).distinct()
     return rows.select(tag_number("userid").alias("id"), *RAW_PROFILE_FIELDS)
 
@@ -34,7 +34,7 @@ def export_users(raw_profiles: DataFrame, marker: str = "#") -> DataFrame:
     The id comes from the raw tag; repeats are collapsed after the rewrite so
     that ids stay unique.
     """
-    rows = drop_header(raw_profiles, marker).where(is_valid_tag("userid"))
+    rows = drop_header(raw_profiles, marker).where(valid_tag_filter("userid"))
     rows = empty_for_null(rows, RAW_PROFILE_FIELDS)
     rows = rows.select(tag_number("userid").alias("id"), *RAW_PROFILE_FIELDS)
     return sanitize_commas(rows, RAW_PROFILE_FIELDS).distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators import plays as P
@@ -129,3 +130,12 @@ def test_per_user_folders_prune_to_one_listener(spark):
     listed = spark.createDataFrame([(1,), (3,), (99,)], "user_id long")
     merged = text.read_per_user(spark, path, schema, users=listed)
     assert sorted({r.user_id for r in merged.collect()}) == [1, 3]
+    # listeners named by a (made-up) profile file: the folder scan is pruned at run time
+    profiles = spark.createDataFrame(
+        [("#id", "", "", "", ""), ("user_000002", "f", "", "", ""), ("user_000777", "m", "", "", "")],
+        "userid string, gender string, age string, country string, registered string",
+    )
+    named = U.export_users(profiles).select(F.col("id").cast("long").alias("user_id"))
+    pruned = text.read_per_user(spark, path, schema, users=named)
+    assert sorted({r.user_id for r in pruned.collect()}) == [2]
+    assert "dynamicpruningexpression" in pruned._jdf.queryExecution().executedPlan().toString()
