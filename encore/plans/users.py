@@ -12,6 +12,7 @@ from encore.functions.text import sanitize_commas as sanitize
 from encore.operators import plays as P
 from encore.operators import users as U
 from encore.schemas import RAW_PROFILE_FIELDS
+from encore.session import fresh_dir
 from encore.sources import tables
 
 
@@ -24,9 +25,11 @@ def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.drop_header(tables.listener_profiles(spark, tables_dir))
 
 
-def build_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiles with their integer listener id prepended."""
-    return users_table(spark, tables_dir)
+def build_users(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Profiles with their integer listener id prepended; rows with invalid tags are reported apart."""
+    raw = tables.listener_profiles(spark, tables_dir)
+    U.invalid_profile_tags(raw).write.mode("errorifexists").parquet(report_dir or fresh_dir(spark, "invalid-profile-tags"))
+    return U.build_users(raw)
 
 
 def export_users_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
