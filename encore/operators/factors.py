@@ -221,6 +221,11 @@ def top_k_by_dot(
             T.StructField("score", T.DoubleType()),
         ]
     )
+    # one partition per block pair, with an explicit count that adaptive execution keeps:
+    # the blocks are small to shuffle but costly to score, so they must not be merged into few tasks
+    width = n_ub * n_ib
+    left = left.repartition(width, "_ub", "_ib")
+    right = right.repartition(width, "_ub", "_ib")
     candidates = (
         left.groupBy("_ub", "_ib")
         .cogroup(right.groupBy("_ub", "_ib"))
@@ -319,6 +324,9 @@ def approx_top_k_by_dot(
             T.StructField("score", T.DoubleType()),
         ]
     )
+    width = max(spark.sparkContext.defaultParallelism, n_clusters * n_ub)
+    left = left.repartition(width, "_cluster", "_ub", "_ib")
+    right = right.repartition(width, "_cluster", "_ub", "_ib")
     candidates = (
         left.groupBy("_cluster", "_ub", "_ib")
         .cogroup(right.groupBy("_cluster", "_ub", "_ib"))
