@@ -81,6 +81,18 @@ def build_catalogue(kept: DataFrame) -> DataFrame:
     return numbered.select("id", "traid", "traname", "artid", "artname")
 
 
+def track_details(kept: DataFrame, traids: DataFrame) -> DataFrame:
+    """Catalogue details (traid, traname, artid, artname) of the given tracks only.
+
+    A track's details depend only on its own plays, so the plays are first
+    restricted to the wanted keys (a size-checked broadcast semi join); the
+    result equals the catalogue's rows for those keys without aggregating
+    the whole play log.
+    """
+    wanted = sized_broadcast(traids.select("traid").distinct())
+    return unique_tracks(kept.join(wanted, "traid", "left_semi"))
+
+
 def track_ids(catalogue: DataFrame) -> DataFrame:
     """(traid, id) from a built catalogue."""
     return catalogue.select("traid", "id")

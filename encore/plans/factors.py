@@ -95,7 +95,9 @@ def round_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored-model recommendations with track details, by unrounded compatibility."""
     comp = compatibility_scores(spark, tables_dir)
-    catalogue = P.build_catalogue(_kept(spark, tables_dir))
+    kept = _kept(spark, tables_dir)
+    # ids rank all kept keys; details are needed only for the recommended tracks
+    catalogue = P.track_details(kept, comp).join(P.assign_track_ids(kept), "traid")
     joined = comp.join(catalogue, "traid")
     w = Window.partitionBy("user_id").orderBy(F.desc("comp"), F.asc("traid"))
     return joined.select(
@@ -152,11 +154,13 @@ def user_page_favorites(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
     """For each found lookup, the listener's favourites with details and label."""
     found = _found_lookups(spark, tables_dir)
     kept = _kept(spark, tables_dir)
-    catalogue = P.build_catalogue(kept)
+    ids = P.assign_track_ids(kept)
     wanted = found.select("user_id").distinct()
-    # only looked-up listeners' plays are counted and ranked
-    plays = P.index_plays(kept.join(wanted, "user_id", "left_semi"), P.track_ids(catalogue))
+    # only looked-up listeners' plays are counted and ranked, and only their tracks get details
+    plays = P.index_plays(kept.join(wanted, "user_id", "left_semi"), ids)
     favs = P.top_favorites(P.play_counts(plays), n)
+    fav_keys = favs.select("tra_id").distinct().join(ids.withColumnRenamed("id", "tra_id"), "tra_id")
+    catalogue = P.track_details(kept, fav_keys).join(fav_keys, "traid").withColumnRenamed("tra_id", "id")
     listed = favs.join(catalogue, favs.tra_id == catalogue.id)
     return found.join(listed, "user_id").select(
         "query_id",
@@ -179,7 +183,7 @@ def user_page_recommendations(spark: SparkSession, tables_dir: str, k: int = 10)
     wanted = found.select(F.col("user_id").cast("long").alias("user_id")).distinct()
     recs = X.top_k_by_dot(uf.join(wanted, "user_id", "left_semi"), tf, k)
     recs = X.with_compatibility(recs, X.factor_stats(uf), "literal")
-    catalogue = P.build_catalogue(_kept(spark, tables_dir)).select("traid", "traname", "artname")
+    catalogue = P.track_details(_kept(spark, tables_dir), recs).select("traid", "traname", "artname")
     detailed = recs.join(catalogue, "traid", "left")
     return found.join(detailed, found.user_id.cast("long") == detailed.user_id).select(
         "query_id",
