@@ -7,6 +7,9 @@ writers. Only markers are created here; nothing is deleted.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +40,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed ``attempt=<id>`` subfolder of ``folder``, if any."""
+    for name in list_names(spark, folder):
+        if name.startswith("attempt=") and committed(spark, f"{folder.rstrip('/')}/{name}"):
+            return f"{folder.rstrip('/')}/{name}"
+    return None
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh ``attempt=<id>`` subfolder: retries write beside earlier attempts, never over them."""
+    return f"{folder.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -15,10 +15,13 @@ Counts are keyed on the track key, not on dense track ids, because dense ids
 shift as new keys arrive. Late plays are counted whatever their timestamp:
 the counts are over all time, so no watermark drops anything.
 
-Exactly once: file sinks commit through their metadata log; foreachBatch
-sinks write each micro-batch into ``batch=<id>`` with overwrite, so a batch
-replayed after a restart replaces its own earlier output. All progress and
-state live under the checkpoint folder, which must be on shared storage.
+Exactly once: file sinks commit through their metadata log. foreachBatch
+sinks write each attempt of a micro-batch into its own
+``batch=<id>/attempt=<id>`` folder and never overwrite; a batch replayed
+after a restart writes the same rows again, and readers take, per key, the
+largest count, the newest committed favourites version, or the newest
+catalogue version, for which a repeated batch changes nothing. All progress
+and state live under the checkpoint folder, which must be on shared storage.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions.tags import has_text, is_valid_tag, tag_number
+from encore.functions.tags import has_text, is_valid_tag, tag_number, text_filter, valid_tag_filter
 from encore.operators.plays import CATALOGUE_ORDER
 from encore.schemas import RAW_LOG, RAW_LOG_FIELDS
 from encore.sources import storage
@@ -43,7 +46,7 @@ def play_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
 
 
 def _kept(stream: DataFrame) -> DataFrame:
-    kept = stream.where(has_text("traid") & is_valid_tag("userid")).fillna(
+    kept = stream.where(text_filter("traid") & valid_tag_filter("userid")).fillna(
         "", subset=[c for c in RAW_LOG_FIELDS if c != "traid"]
     )
     return kept.withColumn("user_id", tag_number("userid"))
@@ -93,15 +96,16 @@ def validate(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None:
-    """The newest committed ``batch=<id>`` folder with id < ``before``."""
-    best = None
-    for name in storage.list_names(spark, folder):
-        if name.startswith("batch="):
-            bid = int(name.split("=", 1)[1])
-            path = f"{folder}/{name}"
-            if bid < before and storage.committed(spark, path) and (best is None or bid > best[0]):
-                best = (bid, path)
-    return best[1] if best else None
+    """The committed attempt of the newest ``batch=<id>`` with id < ``before``."""
+    batches = sorted(
+        (int(name.split("=", 1)[1]), name) for name in storage.list_names(spark, folder) if name.startswith("batch=")
+    )
+    for bid, name in reversed(batches):
+        if bid < before:
+            attempt = storage.committed_attempt(spark, f"{folder}/{name}")
+            if attempt:
+                return attempt
+    return None
 
 
 def count_and_rank(stream: DataFrame, paths: StreamPaths, n: int = 10, available_now: bool = True):
@@ -119,8 +123,9 @@ def count_and_rank(stream: DataFrame, paths: StreamPaths, n: int = 10, available
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{counts_sink}/batch={batch_id}")
-        updates = spark.read.parquet(f"{counts_sink}/batch={batch_id}")
+        written = storage.new_attempt(f"{counts_sink}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(written)
+        updates = spark.read.parquet(written)
         previous = _latest_version(spark, favs_sink, batch_id)
         pool = updates
         if previous:
@@ -128,8 +133,8 @@ def count_and_rank(stream: DataFrame, paths: StreamPaths, n: int = 10, available
         best = pool.groupBy("user_id", "traid").agg(F.max("counter").alias("counter"))
         w = Window.partitionBy("user_id").orderBy(F.desc("counter"), F.asc("traid"))
         top = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-        top.select("user_id", F.col("rank").cast("int"), "traid", "counter").write.mode("overwrite").parquet(
-            f"{favs_sink}/batch={batch_id}"
+        top.select("user_id", F.col("rank").cast("int"), "traid", "counter").write.mode("errorifexists").parquet(
+            storage.new_attempt(f"{favs_sink}/batch={batch_id}")
         )
 
     writer = (
@@ -150,7 +155,7 @@ def catalogue(stream: DataFrame, paths: StreamPaths, available_now: bool = True)
         rows = batch.select(
             "traid", "_first.traname", "_first.artid", "_first.artname", F.lit(batch_id).alias("version")
         )
-        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        rows.write.mode("errorifexists").parquet(storage.new_attempt(f"{sink}/batch={batch_id}"))
 
     writer = state.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint("catalogue")).foreachBatch(append)
     return _run(writer, available_now)
@@ -158,7 +163,8 @@ def catalogue(stream: DataFrame, paths: StreamPaths, available_now: bool = True)
 
 def current_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """(user_id, traid, counter): the latest count of every pair (counts only grow)."""
-    return spark.read.parquet(paths.sink("counts")).groupBy("user_id", "traid").agg(F.max("counter").alias("counter"))
+    updates = spark.read.parquet(paths.sink("counts"))
+    return updates.groupBy("user_id", "traid").agg(F.max("counter").alias("counter"))
 
 
 def current_favorites(spark: SparkSession, paths: StreamPaths) -> DataFrame:
