@@ -124,3 +124,22 @@ def test_block_selection_matches_a_stable_sort():
             (i, j) for i in range(b) for j in np.argsort(-s[i], kind="stable")[: min(k, t)].tolist()
         )
         assert got == want
+
+
+def test_centered_compatibility_is_monotone_and_clamped(spark):
+    stats = spark.createDataFrame([(1.9, 0.05)], "max_value double, avg_value double").select(
+        "max_value", "avg_value",
+        ((F.col("max_value") - F.col("avg_value")) / 50).alias("upper"),
+        (F.col("avg_value") / 50).alias("lower"),
+    )
+    grid = [(-3.0 + i * 0.01,) for i in range(600)]
+    scores = spark.createDataFrame(grid, "score double")
+    comp = [r.comp for r in X.with_compatibility(scores, stats, "centered").orderBy("score").collect()]
+    assert all(0.0 <= c <= 100.0 for c in comp)
+    assert all(b >= a for a, b in zip(comp, comp[1:]))
+
+
+def test_zero_divisor_gives_null_compatibility(spark):
+    stats = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0)], "max_value double, avg_value double, upper double, lower double")
+    scores = spark.createDataFrame([(0.5,), (-0.5,)], "score double")
+    assert [r.comp for r in X.with_compatibility(scores, stats).collect()] == [None, None]
