@@ -278,6 +278,9 @@ def approx_top_k_by_dot(
     if n_items == 0 or n_users == 0:
         return top_k_by_dot(user_factors, item_factors, k, user_col, item_col)
     n_clusters = clusters or max(1, min(4096, round(math.sqrt(n_items))))
+    if n_clusters < 2 or n_items <= k:
+        # a catalogue this small is scored in full
+        return top_k_by_dot(user_factors, item_factors, k, user_col, item_col)
     probes = max(1, math.ceil(n_clusters * probe_share))
     largest = float(items.agg(F.max("_norm")).first()[0]) or 1.0
     scaled = F.transform("features", lambda x: x.cast("double") / largest)

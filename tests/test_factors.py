@@ -143,3 +143,10 @@ def test_zero_divisor_gives_null_compatibility(spark):
     stats = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0)], "max_value double, avg_value double, upper double, lower double")
     scores = spark.createDataFrame([(0.5,), (-0.5,)], "score double")
     assert [r.comp for r in X.with_compatibility(scores, stats).collect()] == [None, None]
+
+
+def test_approx_top_k_on_a_tiny_catalogue(spark):
+    uf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "user_id long, features array<float>")
+    tf = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 2.0])], "traid string, features array<float>")
+    got = sorted((r.user_id, r.position, r.traid) for r in X.approx_top_k_by_dot(uf, tf, 10).collect())
+    assert got == [(1, 1, "a"), (1, 2, "b"), (2, 1, "b"), (2, 2, "a")]
