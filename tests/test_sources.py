@@ -139,3 +139,22 @@ def test_per_user_folders_prune_to_one_listener(spark):
     pruned = text.read_per_user(spark, path, schema, users=named)
     assert sorted({r.user_id for r in pruned.collect()}) == [2]
     assert "dynamicpruningexpression" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_empty_play_log_gives_empty_tables(spark):
+    from encore.operators import factors as X
+    from encore.operators import summary as S
+    from encore.schemas import RAW_LOG
+
+    log = spark.createDataFrame([], RAW_LOG)
+    kept = P.kept_plays(log)
+    catalogue = P.build_catalogue(kept)
+    counts = P.play_counts(P.index_plays(kept, P.track_ids(catalogue)))
+    assert catalogue.count() == 0 and counts.count() == 0
+    assert P.top_favorites(counts).count() == 0
+    no_profiles = spark.createDataFrame([], "userid string, gender string, age string, country string, registered string")
+    stages = {r.stage: r.n_rows for r in S.stage_counts(log, kept, U.build_users(no_profiles)).collect()}
+    assert stages["raw_plays"] == 0 and stages["kept_plays"] == 0 and stages["users"] == 0
+    uf = spark.createDataFrame([], "user_id long, features array<float>")
+    tf = spark.createDataFrame([("a", [1.0])], "traid string, features array<float>")
+    assert X.top_k_by_dot(uf, tf, 10).count() == 0
