@@ -108,33 +108,58 @@ def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None
     return None
 
 
-def count_and_rank(stream: DataFrame, paths: StreamPaths, n: int = 10, available_now: bool = True):
+def _manifest(spark: SparkSession, folder: str, before: int) -> dict[int, str]:
+    """bucket -> folder of its current favourites, from the newest committed manifest before ``before``."""
+    latest = _latest_version(spark, folder, before)
+    if latest is None:
+        return {}
+    return {int(r.bucket): r.path for r in spark.read.parquet(latest).collect()}
+
+
+def count_and_rank(
+    stream: DataFrame, paths: StreamPaths, n: int = 10, buckets: int = 64, available_now: bool = True
+):
     """Running play counts per (user_id, traid) and each listener's top-n tracks.
 
     The count state lives in the state store. Each micro-batch receives only
     the pairs whose count changed (update mode). The new top-n of a listener
     is the top-n of its previous list and its changed pairs: counts only grow,
-    so an unchanged pair outside the old list cannot enter the new one. Each
-    batch therefore rewrites the favourites table from its previous version
-    and the batch's updates, never from the full count state.
+    so an unchanged pair outside the old list cannot enter the new one.
+
+    Favourites are kept in ``buckets`` hash buckets of listeners. A batch
+    rebuilds only the buckets its changed pairs touch, from their previous
+    versions and the changes, and writes a manifest (one row per bucket, so
+    bounded) that points every bucket at its current version. Work per batch
+    therefore follows the listeners it touches, not all listeners.
     """
     counts = _kept(stream).groupBy("user_id", "traid").agg(F.count(F.lit(1)).alias("counter"))
-    counts_sink, favs_sink = paths.sink("counts"), paths.sink("favorites")
+    counts_sink, favs_sink, manifest_sink = paths.sink("counts"), paths.sink("favorites"), paths.sink("favorites_manifest")
+    bucket_of = F.pmod(F.xxhash64(F.col("user_id")), F.lit(buckets)).cast("int")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         written = storage.new_attempt(f"{counts_sink}/batch={batch_id}")
         batch.write.mode("errorifexists").parquet(written)
-        updates = spark.read.parquet(written)
-        previous = _latest_version(spark, favs_sink, batch_id)
+        updates = spark.read.parquet(written).select("user_id", "traid", "counter")
+        touched = sorted(r[0] for r in updates.select(bucket_of.alias("b")).distinct().collect())
+        if not touched:
+            return
+        manifest = _manifest(spark, manifest_sink, batch_id)
+        previous = [manifest[b] for b in touched if b in manifest]
         pool = updates
         if previous:
-            pool = spark.read.parquet(previous).select("user_id", "traid", "counter").unionByName(updates)
+            pool = spark.read.parquet(*previous).select("user_id", "traid", "counter").unionByName(updates)
         best = pool.groupBy("user_id", "traid").agg(F.max("counter").alias("counter"))
         w = Window.partitionBy("user_id").orderBy(F.desc("counter"), F.asc("traid"))
         top = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-        top.select("user_id", F.col("rank").cast("int"), "traid", "counter").write.mode("errorifexists").parquet(
-            storage.new_attempt(f"{favs_sink}/batch={batch_id}")
+        out = storage.new_attempt(f"{favs_sink}/batch={batch_id}")
+        top.select("user_id", F.col("rank").cast("int"), "traid", "counter", bucket_of.alias("bucket")).write.mode(
+            "errorifexists"
+        ).partitionBy("bucket").parquet(out)
+        manifest.update({b: f"{out}/bucket={b}" for b in touched})
+        rows = sorted(manifest.items())
+        spark.createDataFrame(rows, "bucket int, path string").coalesce(1).write.mode("errorifexists").parquet(
+            storage.new_attempt(f"{manifest_sink}/batch={batch_id}")
         )
 
     writer = (
@@ -168,11 +193,11 @@ def current_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def current_favorites(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The newest committed version of every listener's top list."""
-    latest = _latest_version(spark, paths.sink("favorites"), 2**62)
-    if latest is None:
+    """Every listener's current top list, read through the newest committed manifest."""
+    manifest = _manifest(spark, paths.sink("favorites_manifest"), 2**62)
+    if not manifest:
         return spark.createDataFrame([], "user_id int, rank int, traid string, counter long")
-    return spark.read.parquet(latest)
+    return spark.read.parquet(*manifest.values()).select("user_id", "rank", "traid", "counter")
 
 
 def current_catalogue(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
@@ -54,3 +55,29 @@ def test_arrivals_in_pieces_with_restarts(spark, odd_dir):
     before = S.current_counts(spark, paths).count()
     S.count_and_rank(S.play_stream(spark, f"{source}/*", files_per_batch=1), paths)
     assert S.current_counts(spark, paths).count() == before
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
+    from encore.schemas import RAW_LOG
+
+    # made-up plays: five listeners, then a second file with plays of listener 3 only
+    first = [(f"user_00000{u}", "2009-01-01T00:00:00Z", "a", "A", f"t{t}", "T") for u in range(1, 6) for t in range(3)]
+    second = [("user_000003", "2009-01-02T00:00:00Z", "a", "A", "t9", "T")] * 5
+    source = fresh_dir(spark, "arrivals")
+    paths = S.StreamPaths(fresh_dir(spark, "sinks"))
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, RAW_LOG).coalesce(1).write.parquet(f"{source}/part-{i}")
+        S.count_and_rank(S.play_stream(spark, f"{source}/*", files_per_batch=1), paths, n=2, buckets=4)
+    manifests = sorted(
+        ((int(m.split("=")[1]), spark.read.parquet(f"{paths.sink('favorites_manifest')}/{m}").collect())
+         for m in os.listdir(paths.sink("favorites_manifest").replace("file:", ""))),
+        key=lambda x: x[0],
+    )
+    before = {r.bucket: r.path for r in manifests[0][1]}
+    after = {r.bucket: r.path for r in manifests[-1][1]}
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1 and len(after) == len(before)
+    favs = {(r.user_id, r.rank): (r.traid, r.counter) for r in S.current_favorites(spark, paths).collect()}
+    assert favs[(3, 1)] == ("t9", 5) and favs[(3, 2)] == ("t0", 1)
+    assert favs[(1, 1)] == ("t0", 1) and favs[(1, 2)] == ("t1", 1)
+    assert len(favs) == 10
