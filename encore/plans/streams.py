@@ -22,7 +22,7 @@ def _paths(spark: SparkSession, label: str) -> S.StreamPaths:
 def stream_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Play counts per (listener, track key) maintained by a stateful stream."""
     paths = _paths(spark, "stream-counts")
-    S.count_and_rank(S.play_stream(spark, tables_dir, PLAY_LOG_FILE), paths)
+    S.count_and_rank(S.play_stream(spark, tables_dir, PLAY_LOG_FILE), paths, favourites=False)
     return S.current_counts(spark, paths)
 
 

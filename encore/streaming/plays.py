@@ -117,7 +117,12 @@ def _manifest(spark: SparkSession, folder: str, before: int) -> dict[int, str]:
 
 
 def count_and_rank(
-    stream: DataFrame, paths: StreamPaths, n: int = 10, buckets: int = 64, available_now: bool = True
+    stream: DataFrame,
+    paths: StreamPaths,
+    n: int = 10,
+    buckets: int = 64,
+    available_now: bool = True,
+    favourites: bool = True,
 ):
     """Running play counts per (user_id, traid) and each listener's top-n tracks.
 
@@ -130,7 +135,8 @@ def count_and_rank(
     rebuilds only the buckets its changed pairs touch, from their previous
     versions and the changes, and writes a manifest (one row per bucket, so
     bounded) that points every bucket at its current version. Work per batch
-    therefore follows the listeners it touches, not all listeners.
+    therefore follows the listeners it touches, not all listeners. With
+    ``favourites=False`` only the counts are kept.
     """
     counts = _kept(stream).groupBy("user_id", "traid").agg(F.count(F.lit(1)).alias("counter"))
     counts_sink, favs_sink, manifest_sink = paths.sink("counts"), paths.sink("favorites"), paths.sink("favorites_manifest")
@@ -140,6 +146,8 @@ def count_and_rank(
         spark = batch.sparkSession
         written = storage.new_attempt(f"{counts_sink}/batch={batch_id}")
         batch.write.mode("errorifexists").parquet(written)
+        if not favourites:
+            return
         updates = spark.read.parquet(written).select("user_id", "traid", "counter")
         touched = sorted(r[0] for r in updates.select(bucket_of.alias("b")).distinct().collect())
         if not touched:
@@ -153,9 +161,10 @@ def count_and_rank(
         w = Window.partitionBy("user_id").orderBy(F.desc("counter"), F.asc("traid"))
         top = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
         out = storage.new_attempt(f"{favs_sink}/batch={batch_id}")
-        top.select("user_id", F.col("rank").cast("int"), "traid", "counter", bucket_of.alias("bucket")).write.mode(
-            "errorifexists"
-        ).partitionBy("bucket").parquet(out)
+        # one writer task per touched bucket (an explicit count, so the small output is not merged into one task)
+        top.select("user_id", F.col("rank").cast("int"), "traid", "counter", bucket_of.alias("bucket")).repartition(
+            len(touched), "bucket"
+        ).write.mode("errorifexists").partitionBy("bucket").parquet(out)
         manifest.update({b: f"{out}/bucket={b}" for b in touched})
         rows = sorted(manifest.items())
         spark.createDataFrame(rows, "bucket int, path string").coalesce(1).write.mode("errorifexists").parquet(
