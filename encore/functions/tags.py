@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+# \z is the very end of the text: "$" would also match before a trailing line break
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -98,3 +98,14 @@ def test_conform_fails_on_any_violation(spark):
         Q.conform(bad, "users").collect()
     ok = bad.withColumn("gender", bad.gender.substr(1, 1))
     assert Q.conform(ok, "users").count() == 1
+
+
+def test_tag_numbers_reject_blanks_and_line_breaks(spark):
+    from encore.functions.tags import tag_number
+
+    # made-up tags around the edges of the rule
+    tags = ["user_000123", "USER_000123", "user_000123\n", "user_000123 ", " user_000123", "user_+7",
+            "user_-7", "user_", "user_2147483648", "user_12a", None]
+    df = spark.createDataFrame([(t,) for t in tags], "userid string")
+    got = [r[0] for r in df.select(tag_number("userid")).collect()]
+    assert got == [123, 123, None, None, None, 7, -7, None, None, None, None]
