@@ -79,7 +79,8 @@ def stage_counts(raw_log: DataFrame, kept: DataFrame, users: DataFrame, n_favori
         F.coalesce(F.sum(F.least(F.col("_pairs"), F.lit(n_favorites))), F.lit(0)).alias("favourites"),
         F.coalesce(F.sum("_pairs"), F.lit(0)).alias("pairs"),
     )
-    tracks = kept.select("traid").distinct().agg(F.count(F.lit(1)).alias("tracks"))
+    # distinct tracks come from the pairs already aggregated, not from another pass over the plays
+    tracks = pairs.select("traid").distinct().agg(F.count(F.lit(1)).alias("tracks"))
     ids = users.select("id").distinct()
     n_users = ids.agg(F.count(F.lit(1)).alias("users"))
     idle = ids.join(per_user.select(F.col("user_id").alias("id")), "id", "left_anti").agg(
