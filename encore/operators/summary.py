@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.tags import has_text, is_valid_tag
 
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ssX"
 
@@ -64,20 +63,18 @@ def user_listening_summary(kept: DataFrame, n_favorites: int = 10) -> DataFrame:
 def stage_counts(raw_log: DataFrame, kept: DataFrame, users: DataFrame, n_favorites: int = 10) -> DataFrame:
     """(stage, n_rows) for every stage of the export jobs.
 
-    Each count is one small aggregate; shared inputs such as the pair table
-    appear once per plan and Spark reuses their exchanges.
+    The play log is aggregated into (listener, track) pairs, and every count
+    but the raw row count (which needs no column data) derives from them.
     """
-    kept_flag = has_text("traid") & is_valid_tag("userid")
-    raw = raw_log.agg(
-        F.count(F.lit(1)).alias("raw_plays"),
-        F.count(F.when(kept_flag, F.lit(1))).alias("kept_plays"),
-    )
+    # the raw log only needs a row count; kept plays are summed from the pair counts
+    raw = raw_log.agg(F.count(F.lit(1)).alias("raw_plays"))
     pairs = kept.groupBy("user_id", "traid").agg(F.count(F.lit(1)).alias("_n"))
-    per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_pairs"))
+    per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_pairs"), F.sum("_n").alias("_plays"))
     listeners = per_user.agg(
         F.count(F.lit(1)).alias("active_users"),
         F.coalesce(F.sum(F.least(F.col("_pairs"), F.lit(n_favorites))), F.lit(0)).alias("favourites"),
         F.coalesce(F.sum("_pairs"), F.lit(0)).alias("pairs"),
+        F.coalesce(F.sum("_plays"), F.lit(0)).alias("kept_plays"),
     )
     # distinct tracks come from the pairs already aggregated, not from another pass over the plays
     tracks = pairs.select("traid").distinct().agg(F.count(F.lit(1)).alias("tracks"))
@@ -95,9 +92,9 @@ def stage_counts(raw_log: DataFrame, kept: DataFrame, users: DataFrame, n_favori
         ).select("_s.stage", "_s.n_rows")
 
     return (
-        rows(raw, ["raw_plays", "kept_plays"])
+        rows(raw, ["raw_plays"])
+        .unionByName(rows(listeners, ["kept_plays", "pairs", "favourites", "active_users"]))
         .unionByName(rows(tracks, ["tracks"]))
-        .unionByName(rows(listeners, ["pairs", "favourites", "active_users"]))
         .unionByName(rows(n_users, ["users"]))
         .unionByName(rows(idle, ["profiles_without_plays"]))
     )
