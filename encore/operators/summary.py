@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
