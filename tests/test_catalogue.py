@@ -59,3 +59,17 @@ def test_ids_do_not_depend_on_bucketing(spark, odd_dir):
     b = {r.traid: r.id for r in dense_ids(kept.repartition(13), "traid", buckets=7).collect()}
     assert a == b
     assert sorted(a, key=lambda k: k.encode()) == sorted(a, key=a.get)
+
+
+def test_track_details_equal_the_catalogue_rows(spark, odd_dir):
+    from encore.operators import plays as P
+    from encore.sources.tables import play_log
+
+    kept = P.kept_plays(play_log(spark, odd_dir))
+    catalogue = P.build_catalogue(kept)
+    some = catalogue.where("id % 7 = 0").select("traid")
+    got = sorted(map(tuple, P.track_details(kept, some).collect()))
+    want = sorted(
+        map(tuple, catalogue.join(some, "traid").select("traid", "traname", "artid", "artname").collect())
+    )
+    assert got == want and len(got) > 0
