@@ -63,11 +63,12 @@ def test_ids_do_not_depend_on_bucketing(spark, odd_dir):
 
 def test_track_details_equal_the_catalogue_rows(spark, odd_dir):
     from encore.operators import plays as P
-    from encore.sources.tables import play_log
+    from encore.sources.tables import play_log, track_factors
 
     kept = P.kept_plays(play_log(spark, odd_dir))
     catalogue = P.build_catalogue(kept)
-    some = catalogue.where("id % 7 = 0").select("traid")
+    # the tracks a page would show: those with stored vectors (some are not in the catalogue)
+    some = track_factors(spark, odd_dir).select("traid")
     got = sorted(map(tuple, P.track_details(kept, some).collect()))
     want = sorted(
         map(tuple, catalogue.join(some, "traid").select("traid", "traname", "artid", "artname").collect())
