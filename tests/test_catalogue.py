@@ -74,3 +74,22 @@ def test_track_details_equal_the_catalogue_rows(spark, odd_dir):
         map(tuple, catalogue.join(some, "traid").select("traid", "traname", "artid", "artname").collect())
     )
     assert got == want and len(got) > 0
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, odd_dir):
+    from encore.operators import factors as X
+    from encore.operators import plays as P
+    from encore.sources.tables import play_log, track_factors, user_factors
+
+    def run(parts: int):
+        kept = P.kept_plays(play_log(spark, odd_dir).repartition(parts))
+        catalogue = P.build_catalogue(kept)
+        favs = P.top_favorites(P.play_counts(P.index_plays(kept, P.track_ids(catalogue))))
+        recs = X.top_k_by_dot(user_factors(spark, odd_dir).repartition(parts), track_factors(spark, odd_dir), 10)
+        return (
+            sorted(map(tuple, catalogue.collect())),
+            sorted(map(tuple, favs.collect())),
+            sorted(map(tuple, recs.collect())),
+        )
+
+    assert run(1) == run(17)
