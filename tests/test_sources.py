@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,3 +160,10 @@ def test_empty_play_log_gives_empty_tables(spark):
     uf = spark.createDataFrame([], "user_id long, features array<float>")
     tf = spark.createDataFrame([("a", [1.0])], "traid string, features array<float>")
     assert X.top_k_by_dot(uf, tf, 10).count() == 0
+
+
+def test_tsv_writer_refuses_values_it_cannot_represent(spark):
+    # made-up rows: a tab inside a title cannot be written as unquoted tab-separated text
+    bad = spark.createDataFrame([(0, "k0", "a\tb", "a", "x")], TRACKS)
+    with pytest.raises(Exception):
+        text.write_tsv(bad, fresh_dir(spark, "tsv-bad"))
