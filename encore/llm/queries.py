@@ -5,10 +5,10 @@ Every function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, mixing, warc
+from encore.llm import decontamination, language, main_text, mixing, near_duplicates, quality, warc
 from encore.session import fresh_dir
 from encore.sources.tables import read_table
 
@@ -42,3 +42,41 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.captures(spark, f"{archive}-index").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "offset", "length"
     )
+
+
+def _fold(doc_id: str, folds: int) -> Column:
+    """Number of a document's fold, from its id as text."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three of four folds; ``held_out`` marks the fourth."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _fold("doc_id", 4) == 2
+    dictionaries = language.learn(docs.where(~held_out))
+    found = language.identify(docs.select("doc_id", "text"), dictionaries)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.coalesce("lang_best", F.lit("und")).alias("lang_pred"),
+        F.col("lang_margin").alias("score"), F.col("lang_accepted").alias("accepted"),
+    )
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of three of four folds; ``held_out`` marks the fourth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", 4) == 2
+    network = quality.learn(docs.where(~held_out), read_table(spark, tables_dir, "labels"))
+    scored = quality.score(docs, network)
+    good = F.when(F.col("quality_score") >= 0.7, 1).otherwise(0)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), good.alias("predicted"))
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page and its length in characters."""
+    pages = main_text.extract(read_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near duplicates and number of near duplicates of every document."""
+    return near_duplicates.classes(read_table(spark, tables_dir, "documents"))
