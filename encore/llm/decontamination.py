@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.words import LETTERS_DIGITS, slices, window_hashes
+from encore.llm.words import LETTERS_DIGITS, cutter, slices, window_hashes
 from encore.session import fresh_dir
 
 #: Windows that are broadcast at once: about 100 MB with their words.
@@ -140,24 +140,4 @@ def remove(docs: DataFrame, benchmark: DataFrame, size: int = 10, max_share: flo
     marked = mark(docs, benchmark, size)
     share = F.coalesce(F.aggregate("hit_spans", F.lit(0), lambda s, x: s + x[1] - x[0]) / F.col("n_words"), F.lit(0.0))
     kept = marked.where(share <= max_share)
-    return kept.mapInArrow(_cutter(kept.columns.index("text")), kept.schema).select(*docs.columns)
-
-
-def _cutter(text_at: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = batch.column(batch.schema.names.index("hit_spans")).to_pylist()
-            if any(spans):
-                texts = batch.column(text_at).to_pylist()
-                for lo, hi, words in slices(batch.column(text_at), word_bytes=LETTERS_DIGITS):
-                    for i in (i for i in range(hi - lo) if spans[lo + i]):
-                        raw, at, done, parts = texts[lo + i].encode(), words.offsets[i], 0, []
-                        for a, b in spans[lo + i]:
-                            parts.append(raw[done : words.start[words.first[i] + a] - at])
-                            done = words.end[words.first[i] + b - 1] - at
-                        texts[lo + i] = b"".join([*parts, raw[done:]]).decode()
-                columns = [pa.array(texts, f.type) if k == text_at else batch.column(k) for k, f in enumerate(batch.schema)]
-                batch = pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-            yield batch
-
-    return run
+    return kept.mapInArrow(cutter(kept.columns, "hit_spans", LETTERS_DIGITS), kept.schema).select(*docs.columns)

@@ -29,7 +29,7 @@ BANDS, ROWS = 25, 4
 #: Values compared before each look at the posterior, and the probability below which a pair is dropped.
 STEP, TOLERANCE = 10, 1e-6
 #: Texts in one block of a large group.
-BLOCK = 128
+BLOCK = 256
 
 _HASHES = BANDS * ROWS
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,6 +105,8 @@ def _prune(threshold: float):
         for batch in batches:
             a, b = [], []
             for members in batch.column(0).to_pylist():
+                # in this order all groups with the same texts name the same representative
+                members.sort(key=lambda m: m["node"])
                 nodes = [m["node"] for m in members]
                 signs = np.frombuffer(b"".join(m["signs"] for m in members), np.uint16).reshape(len(nodes), _HASHES)
                 left, right = np.triu_indices(len(nodes), 1)
@@ -135,7 +137,7 @@ def _verify(threshold: float, size: int):
         for batch in batches:
             out: tuple[list, list, list] = ([], [], [])
             for members in batch.column(0).to_pylist():
-                members = list({m["node"]: m for m in members}.values())
+                members = sorted({m["node"]: m for m in members}.values(), key=lambda m: m["node"])
                 sets = [np.unique(g[x:y]) for _, g, f in shingle_sets(pa.array([m["text"] for m in members]), size) for x, y in zip(f, f[1:])]
                 sizes, blocks = np.array([len(s) for s in sets]), np.array([m["block"] for m in members])
                 across = len(set(blocks.tolist())) > 1

@@ -5,10 +5,16 @@ Every function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, language, main_text, mixing, near_duplicates, quality, warc
+from encore.llm import decontamination, language, main_text, mixing, near_duplicates, quality, repeats, warc
+from encore.llm.words import slices
 from encore.session import fresh_dir
 from encore.sources.tables import read_table
 
@@ -80,3 +86,28 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates and number of near duplicates of every document."""
     return near_duplicates.classes(read_table(spark, tables_dir, "documents"))
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, those removed as repeats of an earlier document, and a digest of the words kept."""
+    found = repeats.find(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.mapInArrow(_kept_words, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+
+
+def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows: tuple[list, list, list] = ([], [], [])
+        spans = batch.column(2).to_pylist()
+        for lo, hi, found in slices(batch.column(1)):
+            keep = np.ones(len(found.start), bool)
+            for i in range(hi - lo):
+                first = found.first[i]
+                for a, b in spans[lo + i]:
+                    keep[first + a : first + b] = False
+                rows[0].append(int(found.counts[i]))
+                rows[1].append(sum(b - a for a, b in spans[lo + i]))
+                rows[2].append(hashlib.sha256(found.kept_text(i, keep)).hexdigest())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.int64()), pa.array(rows[2], pa.string())],
+            ["doc_id", "n_words", "n_removed", "kept_sha256"],
+        )

@@ -133,3 +133,29 @@ def slices(column: pa.Array, fold_case: bool = False, word_bytes: np.ndarray = P
         part = data[offsets[row] : offsets[last]]
         yield row, last, Words(LOWER[part] if fold_case else part, offsets[row : last + 1] - offsets[row], word_bytes)
         row = last
+
+
+def cutter(columns: list[str], spans: str, word_bytes: np.ndarray = PLAIN):
+    """For ``mapInArrow``: ``text`` without the words of the ``spans`` column (ascending, disjoint [from, to) pairs).
+
+    What stands between two words of a span goes with them; a text without spans stays as it is.
+    """
+    text_at, spans_at = columns.index("text"), columns.index(spans)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = batch.column(spans_at).to_pylist()
+            if any(cuts):
+                texts = batch.column(text_at).to_pylist()
+                for lo, hi, words in slices(batch.column(text_at), word_bytes=word_bytes):
+                    for i in (i for i in range(hi - lo) if cuts[lo + i]):
+                        raw, at, done, parts = texts[lo + i].encode(), words.offsets[i], 0, []
+                        for a, b in cuts[lo + i]:
+                            parts.append(raw[done : words.start[words.first[i] + a] - at])
+                            done = words.end[words.first[i] + b - 1] - at
+                        texts[lo + i] = b"".join([*parts, raw[done:]]).decode()
+                new = [pa.array(texts, f.type) if k == text_at else batch.column(k) for k, f in enumerate(batch.schema)]
+                batch = pa.RecordBatch.from_arrays(new, schema=batch.schema)
+            yield batch
+
+    return run
