@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, language, main_text, mixing, near_duplicates, quality, repeats, warc
+from encore.llm import decontamination, language, main_text, mixing, near_duplicates, neighbours, quality, repeats, warc
 from encore.llm.words import slices
 from encore.session import fresh_dir
 from encore.sources.tables import read_table
@@ -111,3 +111,9 @@ def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.int64()), pa.array(rows[2], pa.string())],
             ["doc_id", "n_words", "n_removed", "kept_sha256"],
         )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"))
