@@ -51,6 +51,11 @@ def source_targets(sizes: DataFrame, weights: list[float], budget_share: float,
     return out.select("source", "source_size", F.least("most", F.max("level").over(everything) * F.col("weight")).alias("target"))
 
 
+def _place(seed: int) -> Column:
+    """A document's place in the shuffled order of its source."""
+    return F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
+
+
 def _finish(copy: Column) -> Column:
     """Virtual time at which a copy's middle word is sent: whole documents then miss a target by half their size at most."""
     return (F.col("sent") - F.col("size") / 2 + copy * F.col("source_size")) / F.col("target")
@@ -63,7 +68,7 @@ def mix(
     max_repeats: int = 2,
     seed: int = 17,
 ) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken, copies``: what the mix takes of every document.
+    """``doc_id, source, size, source_size, target, taken, copies, place``: what the mix takes of every document.
 
     ``taken`` counts words, repeats included. Documents are taken whole or not at all, so each source ends within
     about half a document of its target. Null texts and texts without words have size 0 and take nothing; a null
@@ -72,8 +77,7 @@ def mix(
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "mix")
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
-    docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), order.alias("place")).write.parquet(f"{path}/sizes")
+    docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), _place(seed).alias("place")).write.parquet(f"{path}/sizes")
     rows = spark.read.parquet(f"{path}/sizes")
 
     per_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
@@ -121,5 +125,14 @@ def mix(
 
     n = F.when(F.col("size") > 0, sum((taken_copy(k) for k in range(1, max_repeats)), taken_copy(0))).otherwise(0)
     return queue.withColumn("copies", n.cast("long")).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
+        "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "place"
     )
+
+
+def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The documents that the mix takes, with ``copies``: how often training should see each of them.
+
+    ``options`` are those of `mix`. Equal rows all get the largest number of copies among them.
+    """
+    taken = mix(docs, seed=seed, **options).where("copies > 0").groupBy("place").agg(F.max("copies").alias("copies"))
+    return docs.drop("copies").withColumn("place", _place(seed)).join(taken, "place").select(*docs.drop("copies").columns, "copies")

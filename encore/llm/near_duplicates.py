@@ -174,12 +174,13 @@ def _blocks(members: DataFrame, key: str) -> DataFrame:
 
 
 def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
-    """``doc_id, class_id, n_links, node`` of every row of ``docs`` (``doc_id, text``).
+    """``doc_id, class_id, n_links, node, component`` of every row of ``docs`` (``doc_id, text``).
 
     ``n_links`` counts the other documents whose word n-grams have a Jaccard similarity of at least ``threshold``,
     exact copies included. Documents connected by links form a class, named by its smallest ``doc_id``. A null
     text or one without words is linked to nothing but its exact copies. Null ids never name a class that has
-    another id. Repeated rows are copies of each other; other columns are ignored.
+    another id. Repeated rows are copies of each other; other columns are ignored. ``node`` stands for the text and
+    ``component`` for the class, also where classes share an id because ids repeat.
     """
     spark = docs.sparkSession
     node = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
@@ -213,8 +214,26 @@ def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     named = connected(found).join(links, "node", "left").join(nodes.select("node", "first_id"), "node")
     names = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    named = named.join(names, "component").select("node", "class_id", "links")
+    named = named.join(names, "component").select("node", "component", "class_id", "links")
     known = nodes.select("node", "first_id", "copies").join(named, "node", "left")
-    known = known.select("node", F.coalesce("class_id", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = known.select(
+        "node",
+        F.coalesce("component", "node").alias("component"),
+        F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("class_id")).alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
     known.write.parquet(path := fresh_dir(spark, "classes"))
-    return signed.select("doc_id", "node").join(spark.read.parquet(path), "node").select("doc_id", "class_id", "n_links", "node")
+    return signed.select("doc_id", "node").join(spark.read.parquet(path), "node").select("doc_id", "class_id", "n_links", "node", "component")
+
+
+def keep_one(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
+    """``docs`` with one row of every class: that with the smallest ``doc_id``, and one of its repeats.
+
+    All columns stay. Texts without words are near duplicates of their exact copies only.
+    """
+    last = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    found = classes(docs, threshold, size)
+    kept = found.groupBy("component").agg(F.min(F.struct(last.alias("_id"), F.col("node").alias("_node"))).alias("first")).select("first.*")
+    node = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    rows = docs.withColumns({"_id": last, "_node": node}).join(kept, ["_id", "_node"])
+    return rows.dropDuplicates(["_id", "_node"]).select(*docs.columns)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, language, main_text, mixing, near_duplicates, neighbours, quality, repeats, warc
+from encore.llm import decontamination, katz, language, main_text, mixing, near_duplicates, neighbours, quality, repeats, warc
 from encore.llm.words import slices
 from encore.session import fresh_dir
 from encore.sources.tables import read_table
@@ -117,3 +117,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document by a model of nine of ten folds; ``held_out`` marks the tenth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", 10) == 0
+    model = katz.fit(docs.where(~held_out))
+    return katz.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
