@@ -7,7 +7,8 @@ path, and each path is a span of words to remove.
 Few edges repeat, so most are ruled out before any is shuffled: of the short word groups in a window the one with
 the smallest hash is its anchor. Equal windows have equal anchors and neighbouring windows mostly share theirs, so
 a fifth as many anchors as words go through the first aggregation. Only windows whose anchor occurs in several
-documents become edges. They are matched on 96 bits of two independent hashes.
+documents become edges. Edges are matched by 64-bit hashes: among a billion windows, two different ones are taken
+for the same with a probability of 3 %.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ from encore.session import fresh_dir
 #: Words in an anchor.
 ANCHOR = 5
 _LAST = 2**63 - 1
-#: A run of windows is packed into one number: first window, then how many.
-_RUN_BITS = 24
 
 
 def _anchors(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,42 +48,47 @@ def _anchors(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, n
 
 
 def _emit_anchors(size: int, with_runs: bool):
+    """Each document's anchors; with runs, each run's number in its document as well."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for lo, _, words in slices(batch.column(2)):
-                start, n, anchor = _anchors(words, words.hashes(), size)
+            for lo, hi, words in slices(batch.column(2)):
+                start, _, anchor = _anchors(words, words.hashes(), size)
                 text = words.text_of()[start] if len(start) else start
                 columns = {"anchor": anchor.view(np.int64), "id": ids[lo + text]}
                 if with_runs:
-                    columns |= {"key": keys[lo + text], "run": (start - words.first[text] << _RUN_BITS) + n}
+                    number = np.arange(len(text)) - np.searchsorted(text, np.arange(hi - lo))[text]
+                    columns |= {"key": keys[lo + text], "run": number.astype(np.int32)}
                 yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
 def _emit_edges(size: int):
-    """The windows of a document's listed runs, with both hashes."""
+    """The windows of a document's listed runs; ``later`` where an earlier document has the anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys, runs = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
             for lo, hi, words in slices(batch.column(2)):
-                packed = runs.slice(lo, hi - lo)
-                text = np.repeat(np.arange(hi - lo), packed.value_lengths().to_numpy())
-                packed = packed.flatten().to_numpy()
-                first, n = (packed >> _RUN_BITS) + words.first[text], packed & ((1 << _RUN_BITS) - 1)
-                wanted = np.zeros(len(words.start) + 1, np.int64)
-                np.add.at(wanted, first, 1)
-                np.add.at(wanted, first + n, -1)
-                start = np.flatnonzero(np.cumsum(wanted[:-1]))
-                hashes, text = words.hashes(), words.text_of()[start]
+                hashes = words.hashes()
+                start, n, _ = _anchors(words, hashes, size)
+                first = np.searchsorted(words.text_of()[start] if len(start) else start, np.arange(hi - lo))
+                listed = runs.slice(lo, hi - lo)
+                text, listed = np.repeat(np.arange(hi - lo), listed.value_lengths().to_numpy()), listed.flatten().to_numpy()
+                # equal rows list their runs twice
+                chosen = np.unique((first[text] + (listed >> 1)) * 2 + (listed & 1))
+                chosen, later = chosen >> 1, (chosen & 1).astype(bool)
+                step = np.arange(n[chosen].sum()) - np.repeat(np.cumsum(n[chosen]) - n[chosen], n[chosen])
+                start, later = np.repeat(start[chosen], n[chosen]) + step, np.repeat(later, n[chosen])
+                text = words.text_of()[start] if len(start) else start
                 yield pa.RecordBatch.from_pydict({
                     "hash": window_hashes(hashes, start, size).view(np.int64),
-                    "check": (window_hashes(hashes, start, size, second=True) >> np.uint64(32)).astype(np.uint32).view(np.int32),
                     "id": ids[lo + text],
                     "key": keys[lo + text],
                     "word": (start - words.first[text]).astype(np.int32),
+                    "later": later,
                 })
 
     return run
@@ -121,16 +125,17 @@ def find(docs: DataFrame, size: int = 13) -> DataFrame:
     texts = docs.withColumns(own).select("_id", "_key", "text")
 
     anchors = texts.mapInArrow(_emit_anchors(size, False), "anchor long, id long")
-    shared = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("anchor")
+    shared = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     shared.write.parquet(path := fresh_dir(spark, "anchors"))
-    runs = texts.mapInArrow(_emit_anchors(size, True), "anchor long, id long, key long, run long").join(spark.read.parquet(path), "anchor")
-    runs.groupBy("id", "key").agg(F.collect_list("run").alias("runs")).write.parquet(path := fresh_dir(spark, "runs"))
+    runs = texts.mapInArrow(_emit_anchors(size, True), "anchor long, id long, key long, run int").join(spark.read.parquet(path), "anchor")
+    listed = F.collect_list(F.col("run") * 2 + (F.col("id") > F.col("first")).cast("int"))
+    runs.groupBy("id", "key").agg(listed.alias("runs")).write.parquet(path := fresh_dir(spark, "runs"))
     runs = spark.read.parquet(path)
 
     listed = texts.join(runs, (F.col("_id") == F.col("id")) & (F.col("_key") == F.col("key"))).select("_id", "_key", "text", "runs")
-    edges = listed.mapInArrow(_emit_edges(size), "hash long, check int, id long, key long, word int")
-    repeated = edges.groupBy("hash", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    later = edges.join(repeated, ["hash", "check"]).where("id > first")
+    edges = listed.mapInArrow(_emit_edges(size), "hash long, id long, key long, word int, later boolean")
+    holders = edges.groupBy("hash").agg(F.min("id").alias("first"))
+    later = edges.where("later").drop("later").join(holders, "hash").where("id > first")
     later.groupBy("id", "key").agg(F.collect_list("word").alias("edges")).write.parquet(path := fresh_dir(spark, "edges"))
     later = spark.read.parquet(path)
 

@@ -25,7 +25,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
 _BASE = 0x9E3779B97F4A7C15
-_SECOND_BASE = 0xD1342543DE82EF95
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BLOCK = 1 << 18
 _SLICE_BYTES = 1 << 21
@@ -42,16 +41,16 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     def run(b: int) -> np.ndarray:
         out = np.full(n, b, np.uint64)
         out[0] = 1
         return np.cumprod(out, dtype=np.uint64)
 
-    return run(base), run(pow(base, -1, 2**64))
+    return run(_BASE), run(pow(_BASE, -1, 2**64))
 
 
-def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = _BASE) -> np.ndarray:
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for each pair; starts and ends both ascend."""
     out = np.empty(len(start), np.uint64)
     lo = 0
@@ -59,7 +58,7 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: in
         hi = max(lo + 1, int(np.searchsorted(end, start[lo] + _BLOCK, side="right")))
         at = start[lo]
         part = values[at : end[hi - 1]]
-        up, down = _powers(base, max(_BLOCK, 1 << int(len(part)).bit_length()))
+        up, down = _powers(max(_BLOCK, 1 << int(len(part)).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * up[: len(part)], out=sums[1:])
         out[lo:hi] = (sums[end[lo:hi] - at] - sums[start[lo:hi] - at]) * down[start[lo:hi] - at]
@@ -111,9 +110,9 @@ class Words:
         return b" ".join([raw[a:b] for a, b in zip((self.start[pick] - at).tolist(), (self.end[pick] - at).tolist())])
 
 
-def window_hashes(hashes: np.ndarray, start: np.ndarray, size: int, second: bool = False) -> np.ndarray:
-    """Hash of the ``size`` words from each start; ``second`` gives an independent one."""
-    return span_hashes(hashes, start, start + size, _SECOND_BASE if second else _BASE)
+def window_hashes(hashes: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each start."""
+    return span_hashes(hashes, start, start + size)
 
 
 def slices(column: pa.Array, fold_case: bool = False, word_bytes: np.ndarray = PLAIN) -> Iterator[tuple[int, int, Words]]:
