@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.words import Words, slices
@@ -99,9 +99,20 @@ def good_turing(n: list[int]) -> np.ndarray:
     return out
 
 
-def _how_many(counts: DataFrame) -> list[int]:
-    found = {r["n"]: r["keys"] for r in counts.where(F.col("n") <= RELIABLE + 1).groupBy("n").agg(F.count("*").alias("keys")).collect()}
-    return [found.get(k, 0) for k in range(1, RELIABLE + 2)]
+def _spread(counts: DataFrame) -> dict[int, int]:
+    """How many keys occur how often: as many rows as there are different counts."""
+    return {r["n"]: r["keys"] for r in counts.groupBy("n").agg(F.count("*").alias("keys")).collect()}
+
+
+def _least_held(spread: dict[int, int], most: int) -> int:
+    """The count from which on all keys together are no more than ``most``."""
+    least, held = 2**62, 0
+    for n in sorted(spread, reverse=True):
+        held += spread[n]
+        if held > most:
+            break
+        least = n
+    return least
 
 
 @dataclass
@@ -120,6 +131,8 @@ class Model:
     class_score: np.ndarray
     pair_keys: np.ndarray
     pair_gain: np.ndarray
+    #: Counts from which on words and pairs are held.
+    held_from: tuple[int, int]
 
     def classes(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number in the held words, whether it is held, and class of each token."""
@@ -136,7 +149,7 @@ def _pair_keys(before: np.ndarray, own: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, vocabulary: int = VOCABULARY, held_words: int = HELD_WORDS, held_pairs: int = HELD_PAIRS) -> Model:
     """Count the whole ``text`` of every row (null: only an end) and store the model under the shared folder.
 
-    ``words`` and ``pairs`` there hold one row per distinct word and pair. Without any row each text is as likely
+    ``counts`` there is partitioned by the number of tokens: one row per distinct word, and per distinct pair. Without any row each text is as likely
     as unseen words are.
     """
     spark = docs.sparkSession
@@ -145,28 +158,30 @@ def fit(docs: DataFrame, vocabulary: int = VOCABULARY, held_words: int = HELD_WO
     words = texts.mapInArrow(_tally(lambda w: _tokens(w)[0]), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     words.write.parquet(f"{path}/counts/order=1")
     words = spark.read.parquet(f"{path}/counts/order=1")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    times = _how_many(words)
+    spread = _spread(words)
+    total, distinct = sum(n * keys for n, keys in spread.items()), sum(spread.values())
+    times = [spread.get(k, 0) for k in range(1, RELIABLE + 2)]
     lower = good_turing(times)
-    discounted = lambda n: np.where(n <= RELIABLE, lower[np.minimum(n, RELIABLE)], n)
+    held_from = _least_held(spread, held_words)
 
-    top = words.orderBy(F.desc("n"), "key").limit(held_words).toArrow()
+    top = words.where(F.col("n") >= held_from).toArrow()
     keys, n = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.lexsort((keys, -n))
+    keys, n = keys[order], n[order]
     size = min(vocabulary, len(keys))
-    own = discounted(n) / max(total, 1)
+    own = np.where(n <= RELIABLE, lower[np.minimum(n, RELIABLE)], n) / max(total, 1)
     all_seen = (total - sum(times[r - 1] * (r - lower[r]) for r in range(1, RELIABLE + 1))) / max(total, 1)
     unseen = max(1 - all_seen, 0.5 / max(total, 1))
     # probabilities by class, the last one for all other words; they sum to one
     likely = np.append(own[:size], max(all_seen - own[:size].sum(), 0) + unseen)
-    whole = likely.sum()
-    likely, rare = likely / whole, likely[-1]
+    rare = likely[-1]
+    likely = likely / likely.sum()
     scale = np.log10((total + ADDED * (distinct + 1)) or 1.0)
-    order = np.argsort(keys)
-    number = np.minimum(np.arange(len(keys)), size)
-    share = np.where(np.arange(len(keys)) < size, 0.0, np.log10(own / rare))
+    order, number = np.argsort(keys), np.arange(len(keys))
+    share = np.where(number < size, 0.0, np.log10(own / rare))
     model = Model(
-        path, int(total), keys[order], number[order], (np.log10(n + ADDED) - scale)[order], share[order],
-        (float(np.log10(ADDED) - scale), float(np.log10(unseen / rare))), np.log10(likely), np.empty(0, np.uint64), np.empty(0),
+        path, int(total), keys[order], np.minimum(number, size)[order], (np.log10(n + ADDED) - scale)[order], share[order],
+        (float(np.log10(ADDED) - scale), float(np.log10(unseen / rare))), np.log10(likely), np.empty(0, np.uint64), np.empty(0), (held_from, 0),
     )
 
     known = spark.sparkContext.broadcast(model)
@@ -179,12 +194,11 @@ def fit(docs: DataFrame, vocabulary: int = VOCABULARY, held_words: int = HELD_WO
     pairs = texts.mapInArrow(_tally(pairs_of), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     pairs.write.parquet(f"{path}/counts/order=2")
     pairs = spark.read.parquet(f"{path}/counts/order=2")
-    higher = good_turing(_how_many(pairs))
-    less = F.element_at(F.array(*[F.lit(float(x)) for x in higher]), F.least("n", F.lit(RELIABLE)).cast("int") + 1)
+    spread = _spread(pairs)
+    less = _discounted(good_turing([spread.get(k, 0) for k in range(1, RELIABLE + 2)]))
     before, own_class = F.shiftrightunsigned("key", _PAIR_BITS), F.shiftright(F.col("key").bitwiseAND(2**_PAIR_BITS - 1), 2)
     by_class = spark.createDataFrame(pa.table({"own": np.arange(size + 1), "likely": likely}))
-    seen = pairs.select("key", "n", before.alias("before"), own_class.alias("own"), F.when(F.col("n") <= RELIABLE, less).otherwise(F.col("n")).alias("less"))
-    seen = seen.join(F.broadcast(by_class), "own")
+    seen = pairs.select("key", "n", before.alias("before"), own_class.alias("own"), less.alias("less")).join(F.broadcast(by_class), "own")
     contexts = seen.groupBy("before").agg(F.sum("n").alias("total"), F.sum("less").alias("kept"), F.sum("likely").alias("lower"))
     backoff = contexts.toPandas()  # one row per class at most
     left = 1 - backoff["lower"]
@@ -196,23 +210,31 @@ def fit(docs: DataFrame, vocabulary: int = VOCABULARY, held_words: int = HELD_WO
     weights[backoff["before"]] = weight
     model.class_score = np.log10(weights) + np.log10(likely)
 
+    held_from = _least_held(spread, held_pairs)
     by_context = spark.createDataFrame(pa.table({"before": backoff["before"].to_numpy(), "scaled": scaled, "weight": weight}))
-    gains = seen.join(F.broadcast(by_context), "before")
-    gains = gains.select("key", "n", F.log10(F.col("less") * F.col("scaled") / (F.col("weight") * F.col("likely"))).alias("gain"))
-    gains.write.parquet(f"{path}/pairs")
-    top = spark.read.parquet(f"{path}/pairs").orderBy(F.desc("n"), "key").limit(held_pairs).select("key", "gain").toArrow()
+    gain = F.log10(F.col("less") * F.col("scaled") / (F.col("weight") * F.col("likely")))
+    gains = seen.join(F.broadcast(by_context), "before").select("key", "n", gain.alias("gain"))
+    top = gains.where(F.col("n") >= held_from).select("key", "gain").toArrow()
     keys = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    model.pair_keys, model.pair_gain = keys[order], top["gain"].to_numpy()[order]
-
-    # what a known word adds over an unseen one; held words need no row
-    few = F.element_at(F.array(*[F.lit(float(x)) for x in lower]), F.least("n", F.lit(RELIABLE)).cast("int") + 1)
-    own = F.when(F.col("n") <= RELIABLE, few).otherwise(F.col("n")) / max(total, 1)
-    rows = words.select("key", F.lit(1).alias("known"), (F.log10(F.col("n") + ADDED) - float(np.log10(ADDED))).alias("base"), F.log10(own / float(unseen)).alias("gain"))
-    rows.write.parquet(f"{path}/words")
+    model.pair_keys, model.pair_gain, model.held_from = keys[order], top["gain"].to_numpy()[order], (model.held_from[0], held_from)
+
+    # all others are looked up: what a seen pair adds over backing off, and a known word over an unseen one
+    none = F.lit(0).alias("more"), F.lit(0.0).alias("more_base")
+    other_pairs = gains.where(F.col("n") < held_from).select("key", *none, "gain")
+    gain = F.log10(_discounted(lower) / max(total, 1) / float(unseen))
+    base = F.log10(F.col("n") + ADDED) - float(np.log10(ADDED))
+    other_words = words.where(F.col("n") < model.held_from[0]).select("key", F.lit(1).alias("more"), base.alias("more_base"), gain.alias("gain"))
+    other_pairs.union(other_words).write.parquet(f"{path}/looked_up")
     return model
 
 
+def _discounted(counts: np.ndarray) -> Column:
+    """The discounted value of column ``n``."""
+    few = F.element_at(F.array(*[F.lit(float(x)) for x in counts]), F.least("n", F.lit(RELIABLE)).cast("int") + 1)
+    return F.when(F.col("n") <= RELIABLE, few).otherwise(F.col("n"))
+
+
 def _scorer(known):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: Model = known.value
@@ -264,9 +286,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     known = spark.sparkContext.broadcast(model)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
     parts = rows.mapInArrow(_scorer(known), "doc_id long, mark long, key long, tokens long, known long, base double, score double")
-    pairs = spark.read.parquet(f"{model.path}/pairs").select("key", F.lit(0).alias("more"), F.lit(0.0).alias("more_base"), "gain")
-    words = spark.read.parquet(f"{model.path}/words").select("key", F.col("known").alias("more"), F.col("base").alias("more_base"), "gain")
-    found = parts.join(pairs.union(words), "key", "left")
+    found = parts.join(spark.read.parquet(f"{model.path}/looked_up"), "key", "left")
     sums = found.groupBy("doc_id", "mark").agg(
         F.sum("tokens").alias("n_tokens"),
         F.sum(F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
