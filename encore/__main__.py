@@ -1,9 +1,10 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/encore \\
-        -m encore favorite_list /data/listening hdfs:///out/favorite_list
+    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/encore --py-files encore.zip \\
+        encore/__main__.py favorite_list /data/listening hdfs:///out/favorite_list
 
 or, locally, ``python -m encore favorite_list /data/listening /tmp/out``. The
+archive (``zip -r encore.zip encore``) brings the package to the workers. The
 job names are the functions of ``encore.plans`` (see the README); the result
 is written as Parquet (or CSV with ``--format csv``) and never over an
 existing folder.
@@ -18,7 +19,8 @@ from pyspark.sql import SparkSession
 
 from encore.plans import approx, catalogue, factors, files, model, reports, serving, streams, users
 
-MODULES = [catalogue, users, reports, factors, model, files, serving, streams, approx]
+#: Where two modules have a job of one name, the first counts: that which writes its outputs.
+MODULES = [serving, catalogue, users, reports, factors, model, files, streams, approx]
 
 
 def jobs() -> dict:

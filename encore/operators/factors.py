@@ -22,13 +22,16 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.joins import sized_broadcast
 from encore.session import shared_dir
 
+#: Most scoring tasks for every core of the cluster.
+TASKS_PER_CORE = 16
+
 
 def dot(a: Column | str, b: Column | str) -> Column:
     """Sum of a[i] * b[i] in double precision, left to right."""
@@ -45,11 +48,11 @@ def score_pairs(
     user_col: str = "user_id",
     item_col: str = "traid",
 ) -> DataFrame:
-    """(user, item, score) for pairs where both sides have a vector; others drop."""
+    """(user, item, score) and the pairs' other columns where both sides have a vector; others drop."""
     u = sized_broadcast(user_factors.select(F.col(user_col).alias("_u"), F.col("features").alias("_uf")))
     i = sized_broadcast(item_factors.select(F.col(item_col).alias("_i"), F.col("features").alias("_if")))
     joined = pairs.join(u, pairs[user_col] == u._u).join(i, pairs[item_col] == i._i)
-    return joined.select(F.col("_u").alias(user_col), F.col("_i").alias(item_col), dot("_uf", "_if").alias("score"))
+    return joined.select(*pairs.columns, dot("_uf", "_if").alias("score"))
 
 
 def rmse(scored: DataFrame, rating: str = "rating", prediction: str = "prediction") -> DataFrame:
@@ -99,7 +102,8 @@ def with_compatibility(recs: DataFrame, stats: DataFrame, formula: str = "litera
         raw = F.when(s >= avg, 50 + F.try_divide(s - avg, upper)).otherwise(
             50 - F.try_divide(avg - s, F.abs(lower))
         )
-        comp = F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0))
+        # greatest and least would turn a missing value into a bound
+        comp = F.when(raw < 0, 0.0).when(raw > 100, 100.0).otherwise(raw)
     else:
         raise ValueError(f"unknown compatibility formula {formula!r}")
     return recs.withColumn("comp", comp.cast("float"))
@@ -123,6 +127,15 @@ def _block_counts(n_users: int, n_items: int, block_users: int, block_items: int
     return n_ub, n_ib
 
 
+def _width(spark: SparkSession, block_pairs: int) -> int:
+    """Partitions for scoring block pairs: an explicit count, which adaptive execution keeps.
+
+    The blocks are small to shuffle but costly to score, so they must not be merged into few tasks. A partition
+    scores its block pairs one after the other, so beyond some tasks for every core more partitions gain nothing.
+    """
+    return max(1, min(block_pairs, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
 def _top_k_cells(S: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, column) of each row's k largest entries; among equal entries the smaller column wins.
 
@@ -221,9 +234,7 @@ def top_k_by_dot(
             T.StructField("score", T.DoubleType()),
         ]
     )
-    # one partition per block pair, with an explicit count that adaptive execution keeps:
-    # the blocks are small to shuffle but costly to score, so they must not be merged into few tasks
-    width = n_ub * n_ib
+    width = _width(spark, n_ub * n_ib)
     left = left.repartition(width, "_ub", "_ib")
     right = right.repartition(width, "_ub", "_ib")
     candidates = (
@@ -327,7 +338,7 @@ def approx_top_k_by_dot(
             T.StructField("score", T.DoubleType()),
         ]
     )
-    width = max(spark.sparkContext.defaultParallelism, n_clusters * n_ub)
+    width = _width(spark, n_clusters * n_ub)
     left = left.repartition(width, "_cluster", "_ub", "_ib")
     right = right.repartition(width, "_cluster", "_ub", "_ib")
     candidates = (

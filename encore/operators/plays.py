@@ -109,6 +109,15 @@ def index_plays(kept: DataFrame, ids: DataFrame) -> DataFrame:
     return kept.join(ids, "traid").select("tra_id", "user_id", "timestamp")
 
 
+def with_track_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Replace ``traid`` by the dense ``tra_id``, for rows that were counted by track key before.
+
+    Ids are byte-order ranks of the keys, so an order by key is an order by id.
+    """
+    ids = sized_broadcast(ids.select("traid", F.col("id").alias("tra_id")))
+    return rows.join(ids, "traid").select("user_id", "tra_id", *[c for c in rows.columns if c not in ("user_id", "traid")])
+
+
 def play_counts(plays: DataFrame, track_col: str = "tra_id") -> DataFrame:
     """(user_id, track, counter): plays per listener and track over all time."""
     return plays.groupBy("user_id", track_col).agg(F.count(F.lit(1)).alias("counter"))

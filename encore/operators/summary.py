@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import stored
+
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
@@ -62,12 +64,12 @@ def user_listening_summary(kept: DataFrame, n_favorites: int = 10) -> DataFrame:
 def stage_counts(raw_log: DataFrame, kept: DataFrame, users: DataFrame, n_favorites: int = 10) -> DataFrame:
     """(stage, n_rows) for every stage of the export jobs.
 
-    The play log is aggregated into (listener, track) pairs, and every count
+    The play log is aggregated once into stored (listener, track) pairs, and every count
     but the raw row count (which needs no column data) derives from them.
     """
     # the raw log only needs a row count; kept plays are summed from the pair counts
     raw = raw_log.agg(F.count(F.lit(1)).alias("raw_plays"))
-    pairs = kept.groupBy("user_id", "traid").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = stored(kept.groupBy("user_id", "traid").agg(F.count(F.lit(1)).alias("_n")), "pairs")
     per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_pairs"), F.sum("_n").alias("_plays"))
     listeners = per_user.agg(
         F.count(F.lit(1)).alias("active_users"),

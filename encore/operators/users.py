@@ -149,7 +149,8 @@ def search_users(searches: DataFrame, users: DataFrame, max_gram: int = 3) -> Da
 
 def users_without_plays(users: DataFrame, kept: DataFrame) -> DataFrame:
     """Profiles whose id has no kept play."""
-    active = kept.select(F.col("user_id").alias("id"))
+    # distinct first: an anti join cannot split a listener who makes a large part of the plays
+    active = kept.select(F.col("user_id").alias("id")).distinct()
     return users.join(active, "id", "left_anti").select("id", "userid")
 
 

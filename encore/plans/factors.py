@@ -15,6 +15,7 @@ from encore.operators import factors as X
 from encore.operators import plays as P
 from encore.operators import users as U
 from encore.operators.joins import sized_broadcast
+from encore.session import stored
 from encore.sources import tables
 
 
@@ -46,10 +47,7 @@ def join_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = _pair_counts(spark, tables_dir).select(
         "user_id", "traid", F.col("counter").cast("double").alias("rating")
     )
-    scored = X.score_pairs(ratings.select("user_id", "traid"), uf, tf)
-    return ratings.join(scored, ["user_id", "traid"]).select(
-        "user_id", "traid", "rating", F.col("score").alias("prediction")
-    )
+    return X.score_pairs(ratings, uf, tf).withColumnRenamed("score", "prediction")
 
 
 def rmse_from_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +92,7 @@ def round_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommendation_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored-model recommendations with track details, by unrounded compatibility."""
-    comp = compatibility_scores(spark, tables_dir)
+    comp = stored(compatibility_scores(spark, tables_dir), "recommendations")
     kept = _kept(spark, tables_dir)
     # ids rank all kept keys; details are needed only for the recommended tracks
     catalogue = P.track_details(kept, comp).join(P.assign_track_ids(kept), "traid")
@@ -136,7 +134,7 @@ def recommend_for_looked_up_users(spark: SparkSession, tables_dir: str, k: int =
 
 def recommendations_already_played(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per listener with a vector: how many of its top-k tracks it already played."""
-    recs = recommend_top_k(spark, tables_dir, k).select("user_id", "traid")
+    recs = stored(recommend_top_k(spark, tables_dir, k).select("user_id", "traid"), "recommendations")
     kept = _kept(spark, tables_dir).select(F.col("user_id").cast("long").alias("user_id"), "traid")
     # only plays of recommended pairs are counted, so the plays are filtered by a join first
     plays_of_recs = kept.join(sized_broadcast(recs), ["user_id", "traid"]).groupBy("user_id", "traid").agg(
@@ -157,8 +155,8 @@ def user_page_favorites(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
     ids = P.assign_track_ids(kept)
     wanted = found.select("user_id").distinct()
     # only looked-up listeners' plays are counted and ranked, and only their tracks get details
-    plays = P.index_plays(kept.join(wanted, "user_id", "left_semi"), ids)
-    favs = P.top_favorites(P.play_counts(plays), n)
+    counts = P.play_counts(kept.join(wanted, "user_id", "left_semi"), "traid")
+    favs = P.with_track_ids(P.top_favorites(counts, n, "traid"), ids)
     fav_keys = favs.select("tra_id").distinct().join(ids.withColumnRenamed("id", "tra_id"), "tra_id")
     catalogue = P.track_details(kept, fav_keys).join(fav_keys, "traid").withColumnRenamed("tra_id", "id")
     listed = favs.join(catalogue, favs.tra_id == catalogue.id)
@@ -182,7 +180,7 @@ def user_page_recommendations(spark: SparkSession, tables_dir: str, k: int = 10)
     found = _found_lookups(spark, tables_dir)
     wanted = found.select(F.col("user_id").cast("long").alias("user_id")).distinct()
     recs = X.top_k_by_dot(uf.join(wanted, "user_id", "left_semi"), tf, k)
-    recs = X.with_compatibility(recs, X.factor_stats(uf), "literal")
+    recs = stored(X.with_compatibility(recs, X.factor_stats(uf), "literal"), "recommendations")
     catalogue = P.track_details(_kept(spark, tables_dir), recs).select("traid", "traname", "artname")
     detailed = recs.join(catalogue, "traid", "left")
     return found.join(detailed, found.user_id.cast("long") == detailed.user_id).select(

@@ -68,11 +68,10 @@ COMPATIBILITY_SCORES = with_ctes(SCORES, TOPK, STATS, COMP) + "SELECT user_id, t
 
 COMPATIBILITY_CENTERED = with_ctes(SCORES, TOPK, STATS) + """
 SELECT t.user_id, t.traid, t.score,
-       CAST(least(greatest(
-         CASE WHEN t.score >= s.avg_value
-              THEN 50 + CASE WHEN s.upper = 0 THEN NULL ELSE (t.score - s.avg_value) / s.upper END
-              ELSE 50 - CASE WHEN s.lower = 0 THEN NULL ELSE (s.avg_value - t.score) / abs(s.lower) END END,
-         0.0), 100.0) AS FLOAT) AS comp
+       CAST(CASE WHEN t.score >= s.avg_value AND s.upper <> 0
+                 THEN least(greatest(50 + (t.score - s.avg_value) / s.upper, 0.0), 100.0)
+                 WHEN t.score < s.avg_value AND s.lower <> 0
+                 THEN least(greatest(50 - (s.avg_value - t.score) / abs(s.lower), 0.0), 100.0) END AS FLOAT) AS comp
 FROM topk t, stats s
 """
 

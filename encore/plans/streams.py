@@ -10,9 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import fresh_dir
+from encore.sources.tables import table_path
 from encore.streaming import plays as S
 
-PLAY_LOG_FILE = "play_log.parquet"
+#: Files in one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1_000
+
+
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.table_stream(spark, table_path(tables_dir, "play_log"), FILES_PER_BATCH)
 
 
 def _paths(spark: SparkSession, label: str) -> S.StreamPaths:
@@ -20,28 +26,29 @@ def _paths(spark: SparkSession, label: str) -> S.StreamPaths:
 
 
 def stream_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Play counts per (listener, track key) maintained by a stateful stream."""
+    """Play counts per (listener, track key) maintained by a stateful stream over the validated plays."""
     paths = _paths(spark, "stream-counts")
-    S.count_and_rank(S.play_stream(spark, tables_dir, PLAY_LOG_FILE), paths, favourites=False)
+    S.validate(_arrivals(spark, tables_dir), paths)
+    S.count_and_rank(S.validated_stream(spark, paths, FILES_PER_BATCH), paths, favourites=False)
     return S.current_counts(spark, paths)
 
 
 def stream_top_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listener's top ten tracks maintained from the streaming counts."""
     paths = _paths(spark, "stream-favorites")
-    S.count_and_rank(S.play_stream(spark, tables_dir, PLAY_LOG_FILE), paths)
+    S.count_and_rank(_arrivals(spark, tables_dir), paths)
     return S.current_favorites(spark, paths)
 
 
 def stream_track_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One catalogue row per track key, independent of arrival order."""
     paths = _paths(spark, "stream-catalogue")
-    S.catalogue(S.play_stream(spark, tables_dir, PLAY_LOG_FILE), paths)
+    S.catalogue(_arrivals(spark, tables_dir), paths)
     return S.current_catalogue(spark, paths)
 
 
 def stream_quarantine_bad_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable rows diverted by the validating stream, with the reason."""
     paths = _paths(spark, "stream-quarantine")
-    S.validate(S.play_stream(spark, tables_dir, PLAY_LOG_FILE), paths)
+    S.validate(_arrivals(spark, tables_dir), paths)
     return S.current_quarantine(spark, paths)

@@ -24,11 +24,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True once a Spark write to ``folder`` has committed (its _SUCCESS marker exists)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that a folder exists; one that is there stays as it is."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (fails if it already exists)."""
     fs, p = _fs(spark, path)

@@ -38,13 +38,33 @@ from encore.sources import storage
 
 
 def play_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """The play log as a stream of Parquet files arriving in ``source_dir``."""
+    """The play log as a stream of Parquet files arriving in the folder ``source_dir``."""
     reader = spark.readStream.schema(RAW_LOG).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
 
 
+def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stored play log as a stream: ``path`` is a folder of part files, or one file."""
+    if storage.is_folder(spark, path):
+        return play_stream(spark, path, files_per_batch=files_per_batch)
+    folder, _, name = path.rpartition("/")
+    return play_stream(spark, folder, name, files_per_batch)
+
+
+def validated_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None) -> DataFrame:
+    """The plays that `validate` let through, as a stream of their own."""
+    storage.make_folder(spark, paths.sink("kept_plays"))
+    return play_stream(spark, paths.sink("kept_plays"), files_per_batch=files_per_batch)
+
+
+def _read_sink(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A sink's rows; none before the first batch was written."""
+    reader = spark.read.schema(schema)
+    return reader.parquet(folder) if storage.exists(spark, folder) else spark.createDataFrame([], schema)
+
+
 def _kept(stream: DataFrame) -> DataFrame:
     kept = stream.where(text_filter("traid") & valid_tag_filter("userid")).fillna(
         "", subset=[c for c in RAW_LOG_FIELDS if c != "traid"]
@@ -197,7 +217,7 @@ def catalogue(stream: DataFrame, paths: StreamPaths, available_now: bool = True)
 
 def current_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """(user_id, traid, counter): the latest count of every pair (counts only grow)."""
-    updates = spark.read.parquet(paths.sink("counts"))
+    updates = _read_sink(spark, paths.sink("counts"), "user_id int, traid string, counter long")
     return updates.groupBy("user_id", "traid").agg(F.max("counter").alias("counter"))
 
 
@@ -211,10 +231,10 @@ def current_favorites(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def current_catalogue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """One row per track key: its newest version (the smallest play seen so far)."""
-    rows = spark.read.parquet(paths.sink("catalogue"))
+    rows = _read_sink(spark, paths.sink("catalogue"), "traid string, traname string, artid string, artname string, version int")
     w = Window.partitionBy("traid").orderBy(F.desc("version"))
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("traid", "traname", "artid", "artname")
 
 
 def current_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.sink("quarantine"))
+    return _read_sink(spark, paths.sink("quarantine"), ", ".join(f"{c} string" for c in [*RAW_LOG_FIELDS, "reason"]))

@@ -150,3 +150,20 @@ def test_approx_top_k_on_a_tiny_catalogue(spark):
     tf = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 2.0])], "traid string, features array<float>")
     got = sorted((r.user_id, r.position, r.traid) for r in X.approx_top_k_by_dot(uf, tf, 10).collect())
     assert got == [(1, 1, "a"), (1, 2, "b"), (2, 1, "b"), (2, 2, "a")]
+
+
+def test_centred_compatibility_is_missing_where_nothing_can_be_divided(spark):
+    recs = spark.createDataFrame([(1, 3.0), (2, 1.0), (3, 500.0)], "user_id int, score double")
+    stats = "avg_value double, upper double, lower double"
+
+    def comp(upper, lower):
+        row = spark.createDataFrame([(2.0, upper, lower)], stats)
+        return [r["comp"] for r in X.with_compatibility(recs, row, "centered").orderBy("user_id").collect()]
+
+    assert comp(0.0, 0.5) == [None, 48.0, None]
+    assert comp(0.5, 0.0) == [52.0, None, 100.0]
+
+
+def test_scoring_width_follows_the_cluster(spark):
+    most = X.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert [X._width(spark, n) for n in (1, most, 974_000)] == [1, most, most]

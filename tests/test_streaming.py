@@ -81,3 +81,19 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
     assert favs[(3, 1)] == ("t9", 5) and favs[(3, 2)] == ("t0", 1)
     assert favs[(1, 1)] == ("t0", 1) and favs[(1, 2)] == ("t1", 1)
     assert len(favs) == 10
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_a_folder_of_part_files_gives_the_same_rows(spark, sf_small, job, sql, monkeypatch):
+    folder = fresh_dir(spark, "tables")
+    tables.play_log(spark, sf_small).repartition(4).write.parquet(f"{folder}/play_log.parquet")
+    monkeypatch.setattr(J, "FILES_PER_BATCH", 1)
+    got = job(spark, folder)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck_for(sf_small), sql), columns=got.columns)
+
+
+@pytest.mark.parametrize("job", [c[0] for c in CASES])
+def test_an_empty_log_gives_an_empty_table(spark, sf_small, job):
+    folder = fresh_dir(spark, "tables")
+    tables.play_log(spark, sf_small).limit(0).write.parquet(f"{folder}/play_log.parquet")
+    assert job(spark, folder).count() == 0
