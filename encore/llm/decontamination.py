@@ -138,6 +138,6 @@ def remove(docs: DataFrame, benchmark: DataFrame, size: int = 10, max_share: flo
     exact text, and all columns stay.
     """
     marked = mark(docs, benchmark, size)
-    share = F.coalesce(F.aggregate("hit_spans", F.lit(0), lambda s, x: s + x[1] - x[0]) / F.col("n_words"), F.lit(0.0))
+    share = F.coalesce(F.try_divide(F.aggregate("hit_spans", F.lit(0), lambda s, x: s + x[1] - x[0]), F.col("n_words")), F.lit(0.0))
     kept = marked.where(share <= max_share)
     return kept.mapInArrow(cutter(kept.columns, "hit_spans", LETTERS_DIGITS), kept.schema).select(*docs.columns)

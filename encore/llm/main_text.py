@@ -48,7 +48,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _SILENT, _AROUND, _AROUND_NAMES, _INLINE, _VOID = map(frozenset, (SILENT, AROUND, AROUND_NAMES, INLINE, VOID))
 
 #: Scores of token kinds that no marked page shows.
-WORD_DEFAULT, TAG_DEFAULT = 0.5, -0.5
+WORD_DEFAULT, TAG_DEFAULT = 1.0, -0.3
 _MOST = 4.0
 
 
