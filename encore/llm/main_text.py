@@ -150,9 +150,10 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             total += weights.get(key, TAG_DEFAULT)
         elif not dropped:
             n = len(text.split())
-            # inside a marked article words always count for the run
             score = weights.get(key, WORD_DEFAULT)
-            total += n * (max(score, WORD_DEFAULT) if marked and kind.startswith("in ") else score)
+            if marked:  # inside the article words always count for the run, outside against it
+                score = max(score, WORD_DEFAULT) if kind.startswith("in ") else min(score, -WORD_DEFAULT)
+            total += n * score
         elif kind.startswith("out "):
             total += len(text.split()) * min(-WORD_DEFAULT, weights.get(key, -WORD_DEFAULT))
         if total <= 0:
