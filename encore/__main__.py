@@ -17,10 +17,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from encore.plans import approx, catalogue, charts, factors, files, model, reports, serving, streams, users
+from encore.plans import approx, catalogue, charts, evaluation, factors, files, listening, model, reports, serving, streams, users
 
 #: Where two modules have a job of one name, the first counts: that which writes its outputs.
-MODULES = [serving, catalogue, users, reports, charts, factors, model, files, streams, approx]
+MODULES = [serving, catalogue, users, reports, charts, listening, factors, model, evaluation, files, streams, approx]
 
 
 def jobs() -> dict:

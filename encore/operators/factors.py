@@ -224,7 +224,7 @@ def top_k_by_dot(
     if exclude is not None:
         ex = exclude.select(F.col(user_col), F.col(item_col)).distinct()
         left = left.unionByName(
-            ex.select(ub.alias("_ub"), ib.alias("_ib"), user_col, F.lit(None).cast("array<float>").alias("features"), item_col)
+            ex.select(ub.alias("_ub"), ib.alias("_ib"), user_col, F.lit(None).cast(users.schema["features"].dataType).alias("features"), item_col)
         )
     right = items.select(F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("_ub"), ib.alias("_ib"), item_col, "features")
     out = T.StructType(
@@ -254,6 +254,12 @@ def _norm(features: Column) -> Column:
     return F.sqrt(F.aggregate(features, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
+def unit_vectors(factors: DataFrame) -> DataFrame:
+    """``factors`` with every vector scaled to length 1, in doubles; vectors of zeros only are left out."""
+    scaled = F.transform("features", lambda x: x.cast("double") / F.col("_norm"))
+    return factors.withColumn("_norm", _norm(F.col("features"))).where("_norm > 0").withColumn("features", scaled).drop("_norm")
+
+
 def approx_top_k_by_dot(
     user_factors: DataFrame,
     item_factors: DataFrame,

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.functions.times import utc_time
 from encore.operators import plays as P
 from encore.operators import users as U
 from encore.session import stored
@@ -21,8 +22,7 @@ def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _month(timestamp: str) -> Column:
     """``YYYY-MM`` of a real time in UTC, else null; the text itself is used, so no time zone plays a part."""
-    real = F.col(timestamp).rlike(r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z") & F.substring(timestamp, 1, 10).try_cast("date").isNotNull()
-    return F.when(real, F.substring(timestamp, 1, 7))
+    return F.when(utc_time(timestamp).isNotNull(), F.substring(timestamp, 1, 7))
 
 
 def artist_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

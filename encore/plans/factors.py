@@ -72,6 +72,30 @@ def approx_recommend_top_k(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return X.approx_top_k_by_dot(uf, tf, k)
 
 
+def recommend_every_profile(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """A list for every profile: the model's where it knows the listener, else the tracks with most listeners."""
+    uf, tf = _factors(spark, tables_dir)
+    ids = U.build_users(tables.listener_profiles(spark, tables_dir)).select(F.col("id").cast("long").alias("user_id")).distinct()
+    known = X.top_k_by_dot(uf.join(ids, "user_id", "left_semi"), tf, k)
+    pairs = _kept(spark, tables_dir).select("user_id", "traid").distinct()
+    popular = pairs.groupBy("traid").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "traid").limit(k)
+    # one list of k keys, the same for all who need it
+    listed = popular.agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "traid"))).alias("best")).scalar()
+    others = ids.join(uf, "user_id", "left_anti").select("user_id", F.posexplode(listed).alias("at", "track"))
+    return known.select("user_id", "position", "traid", F.lit("model").alias("source"), "score").unionByName(
+        others.select("user_id", (F.col("at") + 1).alias("position"), "track.traid", F.lit("popular").alias("source"), F.lit(None).cast("double").alias("score"))
+    )
+
+
+def similar_tracks(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k tracks whose stored vectors point most nearly the same way, for every track with a vector that is not zero."""
+    tracks = X.unit_vectors(tables.track_factors(spark, tables_dir))
+    others = tracks.withColumnRenamed("traid", "similar_traid")
+    own = tracks.select("traid", F.col("traid").alias("similar_traid"))
+    near = X.top_k_by_dot(tracks, others, k, "traid", "similar_traid", exclude=own)
+    return near.select("traid", "position", "similar_traid", F.col("score").alias("similarity"))
+
+
 def compatibility_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 recommendations with the published compatibility formula."""
     recs = recommend_top_k(spark, tables_dir).select("user_id", "traid", "score")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.session import fresh_dir
-from encore.sources.tables import table_path
+from encore.sources.tables import play_log, table_path
 from encore.streaming import plays as S
 
 #: Files in one micro-batch, so that a backlog is worked off in steps.
@@ -52,3 +52,11 @@ def stream_quarantine_bad_plays(spark: SparkSession, tables_dir: str) -> DataFra
     paths = _paths(spark, "stream-quarantine")
     S.validate(_arrivals(spark, tables_dir), paths)
     return S.current_quarantine(spark, paths)
+
+
+def stream_ingest_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole intake: validate, quarantine, count the validated plays, and account for every row."""
+    paths = _paths(spark, "stream-ingest")
+    S.validate(_arrivals(spark, tables_dir), paths)
+    S.count_and_rank(S.validated_stream(spark, paths, FILES_PER_BATCH), paths, favourites=False)
+    return S.ledger(spark, paths, play_log(spark, tables_dir))

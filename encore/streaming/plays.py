@@ -238,3 +238,16 @@ def current_catalogue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def current_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _read_sink(spark, paths.sink("quarantine"), ", ".join(f"{c} string" for c in [*RAW_LOG_FIELDS, "reason"]))
+
+
+def ledger(spark: SparkSession, paths: StreamPaths, arrived: DataFrame) -> DataFrame:
+    """(stage, n_rows): where the rows of ``arrived``, the log as a table, went; stages without rows show 0."""
+    reasons = current_quarantine(spark, paths).agg(
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in ("invalid_tag", "no_track_key")]
+    )
+    validated = _read_sink(spark, paths.sink("kept_plays"), ", ".join(f"{c} string" for c in RAW_LOG_FIELDS))
+    tracks = current_counts(spark, paths).groupBy("traid").agg(F.sum("counter").alias("counted"), F.count("*").alias("pairs"))
+    totals = tracks.agg(F.sum("counted").alias("counted"), F.sum("pairs").alias("pairs"), F.count("*").alias("tracks")).fillna(0)
+    parts = [arrived.agg(F.count("*").alias("read")), reasons, validated.agg(F.count("*").alias("validated")), totals]
+    rows = [part.unpivot([], part.columns, "stage", "n_rows") for part in parts]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2]).unionByName(rows[3])
