@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from encore.functions.tags import DECIMAL_INTEGER, is_valid_tag, tag_number, valid_tag_filter
 from encore.functions.text import sanitize_commas
 from encore.operators.ids import dense_ids
+from encore.operators.joins import sized_broadcast
 from encore.operators.plays import drop_header, empty_for_null
 from encore.schemas import RAW_PROFILE_FIELDS
 
@@ -111,8 +112,9 @@ def search_users(searches: DataFrame, users: DataFrame, max_gram: int = 3) -> Da
     profile) pair, profiles are indexed by their short substrings ("grams").
     A text of up to ``max_gram`` characters is itself a gram and is looked up
     directly; a longer text is joined on its rarest gram of ``max_gram``
-    characters and then verified with ``contains``. Frequent grams are hot
-    join keys, which AQE's skew handling splits.
+    characters and then verified with ``contains``. Only grams that some search
+    asks for leave the index; frequent ones are hot join keys, which AQE's skew
+    handling splits.
     """
     hay = F.lower(F.col("userid"))
     indexed = users.select("id", "userid", hay.alias("_hay")).select(
@@ -133,6 +135,8 @@ def search_users(searches: DataFrame, users: DataFrame, max_gram: int = 3) -> Da
             )
         ).alias("gram"),
     ).distinct()
+    asked = short.select("gram").union(long_grams.select("gram")).distinct()
+    indexed = indexed.join(sized_broadcast(asked), "gram", "left_semi")
     freq = indexed.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
     rarest = Window.partitionBy("query_id").orderBy(F.asc("_freq"), F.asc("gram"))
     picked = (
