@@ -7,8 +7,8 @@ path, and each path is a span of words to remove.
 Few edges repeat, so most are ruled out before any is shuffled: of the short word groups in a window the one with
 the smallest hash is its anchor. Equal windows have equal anchors and neighbouring windows mostly share theirs, so
 a fifth as many anchors as words go through the first aggregation. Only windows whose anchor occurs in several
-documents become edges. Edges are matched by 64-bit hashes: among a billion windows, two different ones are taken
-for the same with a probability of 3 %.
+documents become edges. Edges are matched by two independent 64-bit hashes: even among 10**15 windows, two different
+ones are taken for the same with a probability below one in a hundred million.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.words import Words, cutter, slices, window_hashes
+from encore.llm.words import Words, cutter, mix, slices, window_hashes
 from encore.session import fresh_dir
 
 #: Words in an anchor.
 ANCHOR = 5
 _LAST = 2**63 - 1
+#: Makes the second hash of an edge differ from the first.
+_OTHER = np.uint64(0xA0761D6478BD642F)
 
 
 def _anchors(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +87,7 @@ def _emit_edges(size: int):
                 text = words.text_of()[start] if len(start) else start
                 yield pa.RecordBatch.from_pydict({
                     "hash": window_hashes(hashes, start, size).view(np.int64),
+                    "hash2": window_hashes(mix(hashes ^ _OTHER), start, size).view(np.int64),
                     "id": ids[lo + text],
                     "key": keys[lo + text],
                     "word": (start - words.first[text]).astype(np.int32),
@@ -133,9 +136,9 @@ def find(docs: DataFrame, size: int = 13) -> DataFrame:
     runs = spark.read.parquet(path)
 
     listed = texts.join(runs, (F.col("_id") == F.col("id")) & (F.col("_key") == F.col("key"))).select("_id", "_key", "text", "runs")
-    edges = listed.mapInArrow(_emit_edges(size), "hash long, id long, key long, word int, later boolean")
-    holders = edges.groupBy("hash").agg(F.min("id").alias("first"))
-    later = edges.where("later").drop("later").join(holders, "hash").where("id > first")
+    edges = listed.mapInArrow(_emit_edges(size), "hash long, hash2 long, id long, key long, word int, later boolean")
+    holders = edges.groupBy("hash", "hash2").agg(F.min("id").alias("first"))
+    later = edges.where("later").drop("later").join(holders, ["hash", "hash2"]).where("id > first")
     later.groupBy("id", "key").agg(F.collect_list("word").alias("edges")).write.parquet(path := fresh_dir(spark, "edges"))
     later = spark.read.parquet(path)
 
