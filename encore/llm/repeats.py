@@ -4,7 +4,9 @@ Every window of ``size`` words is an edge of the graph. An edge repeats when doc
 it; the first of them keeps the passage. Following repeated edges along a document, neighbours merge into one
 path, and each path is a span of words to remove.
 
-Few edges repeat, so most are ruled out before any is shuffled: of the short word groups in a window the one with
+A copy of a whole earlier text needs no edges: all of its windows repeat, and the first holder stands for it.
+
+Few other edges repeat, so most are ruled out before any is shuffled: of the short word groups in a window the one with
 the smallest hash is its anchor. Equal windows have equal anchors and neighbouring windows mostly share theirs, so
 a fifth as many anchors as words go through the first aggregation. Only windows whose anchor occurs in several
 documents become edges. Edges are matched by two independent 64-bit hashes: even among 10**15 windows, two different
@@ -26,6 +28,8 @@ from encore.session import fresh_dir
 #: Words in an anchor.
 ANCHOR = 5
 _LAST = 2**63 - 1
+#: In place of a text's repeated edges: all of them.
+_ALL = -1
 #: Makes the second hash of an edge differ from the first.
 _OTHER = np.uint64(0xA0761D6478BD642F)
 
@@ -98,10 +102,10 @@ def _emit_edges(size: int):
 
 
 def _compact(size: int, columns: list[str]):
-    """Merge a document's repeated edges into paths: spans of words."""
+    """Merge a document's repeated edges into paths: spans of words. A copy is one span, unless it is too short for a window."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = columns.index("edges")
+        at, text_at = columns.index("edges"), columns.index("text")
         for batch in batches:
             spans = []
             for edges in batch.column(at):
@@ -109,6 +113,10 @@ def _compact(size: int, columns: list[str]):
                 breaks = np.flatnonzero(np.diff(edges) > size) + 1
                 first, last = np.append(0, breaks), np.append(breaks, len(edges)) - 1
                 spans.append(np.column_stack([edges[first], edges[last] + size]).tolist() if len(edges) else [])
+            copies = [i for i, s in enumerate(spans) if s and s[0][0] == _ALL]
+            for lo, _, words in slices(batch.column(text_at).take(pa.array(copies, pa.int64()))):
+                for i, n in zip(copies[lo:], words.counts.tolist()):
+                    spans[i] = [[0, n]] if n >= size else []
             new = pa.array(spans, pa.list_(pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([new if k == at else c for k, c in enumerate(batch.columns)], [*columns[:at], "repeated_spans", *columns[at + 1 :]])
 
@@ -127,19 +135,26 @@ def find(docs: DataFrame, size: int = 13) -> DataFrame:
     own = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_key": F.xxhash64("text")}
     texts = docs.withColumns(own).select("_id", "_key", "text")
 
+    named = texts.where("text is not null").select("_id", "_key", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"))
+    copied = named.groupBy("digest").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last").drop("last")
+    copies = named.join(copied, "digest").where("_id > first").select(F.col("_id").alias("id"), F.col("_key").alias("key")).distinct()
+    copies.write.parquet(path := fresh_dir(spark, "copies"))
+    copies = spark.read.parquet(path)
+
     anchors = texts.mapInArrow(_emit_anchors(size, False), "anchor long, id long")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     shared.write.parquet(path := fresh_dir(spark, "anchors"))
     runs = texts.mapInArrow(_emit_anchors(size, True), "anchor long, id long, key long, run int").join(spark.read.parquet(path), "anchor")
     listed = F.collect_list(F.col("run") * 2 + (F.col("id") > F.col("first")).cast("int"))
-    runs.groupBy("id", "key").agg(listed.alias("runs")).write.parquet(path := fresh_dir(spark, "runs"))
+    runs.groupBy("id", "key").agg(listed.alias("runs")).join(copies, ["id", "key"], "left_anti").write.parquet(path := fresh_dir(spark, "runs"))
     runs = spark.read.parquet(path)
 
     listed = texts.join(runs, (F.col("_id") == F.col("id")) & (F.col("_key") == F.col("key"))).select("_id", "_key", "text", "runs")
     edges = listed.mapInArrow(_emit_edges(size), "hash long, hash2 long, id long, key long, word int, later boolean")
     holders = edges.groupBy("hash", "hash2").agg(F.min("id").alias("first"))
     later = edges.where("later").drop("later").join(holders, ["hash", "hash2"]).where("id > first")
-    later.groupBy("id", "key").agg(F.collect_list("word").alias("edges")).write.parquet(path := fresh_dir(spark, "edges"))
+    later = later.groupBy("id", "key").agg(F.collect_list("word").alias("edges"))
+    later.union(copies.select("id", "key", F.array(F.lit(_ALL)))).write.parquet(path := fresh_dir(spark, "edges"))
     later = spark.read.parquet(path)
 
     out = docs.withColumns(own).join(later, (F.col("_id") == F.col("id")) & (F.col("_key") == F.col("key")), "left").select(*docs.columns, "edges")

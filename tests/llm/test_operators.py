@@ -68,6 +68,16 @@ def test_repeated_passages_equal_brute_force(spark, passages):
     assert sorted((2**63 if r["doc_id"] is None else r["doc_id"], WORD.findall(r["text"] or "")) for r in kept) == sorted(expected)
 
 
+def test_copies_of_whole_texts_go_and_short_ones_stay(spark):
+    long, short = " ".join(f"w{i}" for i in range(13)), " ".join(f"w{i}" for i in range(12))
+    rows = [(5, long), (3, long), (3, long), (None, long), (None, long), (4, short), (6, short), (7, f"{long} more"), (8, None), (9, None)]
+    found = repeats.find(frame(spark, rows)).collect()
+    spans = {(r["doc_id"], r["text"]): [list(s) for s in r["repeated_spans"]] for r in found}
+    assert len(found) == len(rows)
+    assert {k for k, s in spans.items() if s} == {(5, long), (None, long), (7, f"{long} more")}
+    assert all(s == [[0, 13]] for s in spans.values() if s)
+
+
 def test_benchmark_text_goes_and_other_text_stays(spark, passages):
     item = "This is, a made-up QUESTION with more than ten words in its text"
     docs = [*passages, (200, f"before {item.lower().replace(',', '')} after " + "w " * 30), (201, item), (202, "this is a made up question")]
