@@ -20,12 +20,15 @@ sinks write each attempt of a micro-batch into its own
 ``batch=<id>/attempt=<id>`` folder and never overwrite; a batch replayed
 after a restart writes the same rows again, and readers take, per key, the
 largest count, the newest committed favourites version, or the newest
-catalogue version, for which a repeated batch changes nothing. All progress
-and state live under the checkpoint folder, which must be on shared storage.
+catalogue version, for which a repeated batch changes nothing. Now and then the
+changes so far are merged into one snapshot, so readers open that and the few
+batches after it, however old the stream is. All progress and state live under
+the checkpoint folder, which must be on shared storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +39,11 @@ from encore.operators.plays import CATALOGUE_ORDER
 from encore.schemas import RAW_LOG, RAW_LOG_FIELDS
 from encore.sources import storage
 
+#: Batches after which a stream's changes are merged into a snapshot.
+COMPACT_EVERY = 50
+COUNTS = "user_id int, traid string, counter long"
+CATALOGUE = "traid string, traname string, artid string, artname string, version int"
+
 
 def play_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """The play log as a stream of Parquet files arriving in the folder ``source_dir``."""
@@ -115,8 +123,8 @@ def validate(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
     return _run(bad, available_now), _run(good, available_now)
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None:
-    """The committed attempt of the newest ``batch=<id>`` with id < ``before``."""
+def _latest_version(spark: SparkSession, folder: str, before: int) -> tuple[int, str] | None:
+    """Id and committed attempt of the newest ``batch=<id>`` with id < ``before``."""
     batches = sorted(
         (int(name.split("=", 1)[1]), name) for name in storage.list_names(spark, folder) if name.startswith("batch=")
     )
@@ -124,16 +132,43 @@ def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None
         if bid < before:
             attempt = storage.committed_attempt(spark, f"{folder}/{name}")
             if attempt:
-                return attempt
+                return bid, attempt
     return None
 
 
+def _changes(spark: SparkSession, sink: str, schema: str, before: int = 2**62) -> DataFrame:
+    """The newest snapshot's rows and those of the batches after it, up to batch ``before``."""
+    since, snapshot = _latest_version(spark, f"{sink}_snapshots", before) or (-1, None)
+    names = [name for name in storage.list_names(spark, sink) if name.startswith("batch=")]
+    folders = [f"{sink}/{name}" for name in names if since < int(name.split("=", 1)[1]) < before]
+    folders += [snapshot] if snapshot else []
+    # the folder names hold no columns, and those of different batches would contradict each other
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _compact(spark: SparkSession, sink: str, schema: str, merge: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """After every `COMPACT_EVERY` batches, write what ``merge`` makes of all changes as a snapshot."""
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        merged = merge(_changes(spark, sink, schema, batch_id + 1))
+        merged.write.mode("errorifexists").parquet(storage.new_attempt(f"{sink}_snapshots/batch={batch_id}"))
+
+
+def _largest_counts(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("user_id", "traid").agg(F.max("counter").alias("counter"))
+
+
+def _newest_details(rows: DataFrame) -> DataFrame:
+    w = Window.partitionBy("traid").orderBy(F.desc("version"))
+    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+
+
 def _manifest(spark: SparkSession, folder: str, before: int) -> dict[int, str]:
     """bucket -> folder of its current favourites, from the newest committed manifest before ``before``."""
     latest = _latest_version(spark, folder, before)
     if latest is None:
         return {}
-    return {int(r.bucket): r.path for r in spark.read.parquet(latest).collect()}
+    return {int(r.bucket): r.path for r in spark.read.parquet(latest[1]).collect()}
 
 
 def count_and_rank(
@@ -166,6 +201,7 @@ def count_and_rank(
         spark = batch.sparkSession
         written = storage.new_attempt(f"{counts_sink}/batch={batch_id}")
         batch.write.mode("errorifexists").parquet(written)
+        _compact(spark, counts_sink, COUNTS, _largest_counts, batch_id)
         if not favourites:
             return
         updates = spark.read.parquet(written).select("user_id", "traid", "counter")
@@ -210,6 +246,7 @@ def catalogue(stream: DataFrame, paths: StreamPaths, available_now: bool = True)
             "traid", "_first.traname", "_first.artid", "_first.artname", F.lit(batch_id).alias("version")
         )
         rows.write.mode("errorifexists").parquet(storage.new_attempt(f"{sink}/batch={batch_id}"))
+        _compact(batch.sparkSession, sink, CATALOGUE, _newest_details, batch_id)
 
     writer = state.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint("catalogue")).foreachBatch(append)
     return _run(writer, available_now)
@@ -217,8 +254,7 @@ def catalogue(stream: DataFrame, paths: StreamPaths, available_now: bool = True)
 
 def current_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """(user_id, traid, counter): the latest count of every pair (counts only grow)."""
-    updates = _read_sink(spark, paths.sink("counts"), "user_id int, traid string, counter long")
-    return updates.groupBy("user_id", "traid").agg(F.max("counter").alias("counter"))
+    return _largest_counts(_changes(spark, paths.sink("counts"), COUNTS))
 
 
 def current_favorites(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -231,9 +267,7 @@ def current_favorites(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def current_catalogue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """One row per track key: its newest version (the smallest play seen so far)."""
-    rows = _read_sink(spark, paths.sink("catalogue"), "traid string, traname string, artid string, artname string, version int")
-    w = Window.partitionBy("traid").orderBy(F.desc("version"))
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("traid", "traname", "artid", "artname")
+    return _newest_details(_changes(spark, paths.sink("catalogue"), CATALOGUE)).drop("version")
 
 
 def current_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -30,8 +30,9 @@ def test_single_run_matches_sql(spark, sf_small, job, sql):
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck_for(sf_small), sql), columns=got.columns)
 
 
-def test_arrivals_in_pieces_with_restarts(spark, odd_dir):
-    """Rows arrive in reverse order over four files; each file is followed by a restart."""
+def test_arrivals_in_pieces_with_restarts(spark, odd_dir, monkeypatch):
+    """Rows arrive in reverse order over four files; each file is followed by a restart, the third by a snapshot."""
+    monkeypatch.setattr(S, "COMPACT_EVERY", 3)
     log = tables.play_log(spark, odd_dir).withColumn("_piece", F.floor(F.rand(11) * 4))
     source = fresh_dir(spark, "arrivals")
     paths = S.StreamPaths(fresh_dir(spark, "sinks"))
@@ -51,6 +52,9 @@ def test_arrivals_in_pieces_with_restarts(spark, odd_dir):
     ]
     for got, sql in checks:
         assert_same_rows(rows_of_spark(got), rows_of_duck(con, sql), columns=got.columns)
+    for sink, current in (("counts", S.current_counts), ("catalogue", S.current_catalogue)):
+        batches = {f.split(f"/{sink}", 1)[1].split("/attempt=")[0] for f in current(spark, paths).inputFiles()}
+        assert batches == {"_snapshots/batch=2", "/batch=3"}
     # a run with nothing new changes nothing
     before = S.current_counts(spark, paths).count()
     S.count_and_rank(S.play_stream(spark, f"{source}/*", files_per_batch=1), paths)
