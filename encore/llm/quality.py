@@ -98,8 +98,8 @@ class Network:
             np.add.at(into["filters"][k], (padded[where + k], columns), dr)
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 8, batch: int = 16, rate: float = 0.004, seed: int = 3) -> Network:
-    """Fit by Adam; both classes weigh the same. Without rows of both classes every text scores about 0.5."""
+def train(texts: list[str], labels: list[int], steps: int = 800, batch: int = 16, rate: float = 0.004, seed: int = 3) -> Network:
+    """Fit by Adam in about ``steps`` updates, however few texts there are; both classes weigh the same. Without rows of both classes every text scores about 0.5."""
     net, order = Network(seed), np.random.default_rng(seed)
     data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
     good = sum(labels)
@@ -107,7 +107,9 @@ def train(texts: list[str], labels: list[int], epochs: int = 8, batch: int = 16,
         return net
     weights = {1: len(labels) / 2 / good, 0: len(labels) / 2 / (len(labels) - good)}
     first, second = ({k: np.zeros_like(v) for k, v in net.p.items()} for _ in range(2))
-    step, steps = 0, epochs * -(-len(data) // batch)
+    in_epoch = -(-len(data) // batch)
+    epochs = -(-steps // in_epoch)
+    step, steps = 0, epochs * in_epoch
     for _ in range(epochs):
         shuffled = order.permutation(len(data))
         for i in range(0, len(data), batch):

@@ -155,6 +155,8 @@ def test_classifiers_on_held_out_texts(spark):
     net = quality.train(good[:40] + bad[:40], [1] * 40 + [0] * 40)
     scored = quality.score(spark.createDataFrame([(t, 1) for t in good[40:]] + [(t, 0) for t in bad[40:]] + [(None, None)], "text string, label int"), net)
     assert all((x["quality_score"] >= 0.5) == bool(x["label"]) for x in scored.collect() if x["label"] is not None)
+    few = quality.train(good[:12] + bad[:4], [1] * 12 + [0] * 4)
+    assert all(few.score(t) >= 0.7 for t in good[40:])
 
 
 @pytest.mark.parametrize(
