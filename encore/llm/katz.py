@@ -3,41 +3,45 @@
 A text is its words (ASCII letters in lower case) and one end token. The probability of a token given the one
 before is its Good-Turing discounted relative frequency there, if the pair was seen; else the context's backoff
 weight times the token's own probability. Backoff weights are exactly what makes every context's probabilities
-sum to one. Words outside the ``vocabulary`` most frequent ones share a class in pairs, and a word's share of the
-class, unseen words included, is its discounted frequency, so no probability is lost or counted twice.
+sum to one. Every pair of words is counted, however rare its words are; unseen words share what discounting leaves.
 
-Evaluation is a sum: every token adds its backed-off score, and every seen pair adds what it gains over that. The
-most frequent words and pairs, bounded in number, go to the workers with the model; all others are looked up with
-one join, in which no key is frequent. Counts combine inside each task before they are shuffled.
+Pairs are dealt to parts by their context, so a part knows all that follows a context; only contexts so frequent that
+they would fill a part are dealt by both words. Pairs travel as sorted, compressed arrays, a few bytes each. The most
+frequent words and pairs, bounded in number, go to the workers with the model; all others are looked up in the parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.words import Words, slices
-from encore.session import fresh_dir
+from encore.llm.words import Words, mix, slices
+from encore.session import fresh_dir, shuffle_partitions
 
-#: Words with counts of their own in pairs; words and pairs that every worker holds (16 bytes each).
-VOCABULARY, HELD_WORDS, HELD_PAIRS = 50_000, 1_000_000, 2_000_000
+#: Words and pairs that every worker holds (about 32 and 16 bytes each).
+HELD_WORDS, HELD_PAIRS = 1_000_000, 2_000_000
 #: Counts above this are not discounted.
 RELIABLE = 5
 #: Added to every count by the baseline.
 ADDED = 0.1
 
 _END = np.uint64(2**63 + 1)
-_PAIR_BITS = 32
+#: Stands for the context where a word is counted or looked up by itself; the largest of all numbers in use.
+_ALONE = np.uint64(2**64 - 2)
 _TALLY = 3_000_000
+_PART_TOKENS = 2_000_000
+_PAIRS = "part int, size int, before binary, own binary, n binary, own_n binary"
 
 
 def _word_keys(hashes: np.ndarray) -> np.ndarray:
-    """Odd numbers for words; pairs have multiples of four, and documents the even numbers between."""
+    """Odd numbers for words; even ones number the held words."""
     return hashes | np.uint64(1)
 
 
@@ -115,167 +119,383 @@ def _least_held(spread: dict[int, int], most: int) -> int:
     return least
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed, byte by byte of all values: sorted and small numbers take little room."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _combined(before: np.ndarray, own: np.ndarray, n: np.ndarray, own_n: np.ndarray, in_order: bool = True) -> tuple[np.ndarray, ...]:
+    """One entry per pair: counts are added, and the word's own count is kept where one entry has it.
+
+    Out of order it is faster, and two entries of a pair may stay apart.
+    """
+    order = np.lexsort((own, before)) if in_order else np.argsort(_pair_keys(before, own))
+    before, own = before[order], own[order]
+    new = np.ones(len(own), bool)
+    new[1:] = (before[1:] != before[:-1]) | (own[1:] != own[:-1])
+    first = np.flatnonzero(new)
+    return before[first], own[first], np.add.reduceat(n[order], first), np.maximum.reduceat(own_n[order], first)
+
+
+def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that occurs and the places of its entries, in their order."""
+    order = np.argsort(part, kind="stable")
+    edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1)) if len(part) else []
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield int(part[order[a]]), order[a:b]
+
+
+def _pair_keys(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + own)
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted number in the sorted known ones, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    # in their order, the wanted numbers walk through the known ones once instead of jumping about
+    order = np.argsort(wanted)
+    at = np.empty(len(wanted), np.int64)
+    at[order] = np.minimum(np.searchsorted(known, wanted[order]), len(known) - 1)
+    return at, known[at] == wanted
+
+
+def _pair_rows(model: Model, before: np.ndarray, own: np.ndarray, n: np.ndarray, own_n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    rows = [
+        (part, len(at), *(_packed(x[at]) for x in (before, own, n, own_n)))
+        for part, at in _by_part(model.part(before, own))
+    ]
+    if rows:
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "size", "before", "own", "n", "own_n"])
+
+
+def _pairs_in(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    for r in rows.select(["size", "before", "own", "n", "own_n"]).to_pylist():
+        yield tuple(_unpacked(r[c], r["size"], k) for c, k in (("before", np.uint64), ("own", np.uint64), ("n", np.int64), ("own_n", np.int64)))
+
+
 @dataclass
 class Model:
     """Where the tables lie, and what every worker holds: arrays of bounded size."""
 
     path: str
+    parts: int
     train_tokens: int
+    #: Distinct words; discounted counts of words and of pairs.
+    distinct: int
+    lower: np.ndarray
+    less: np.ndarray
+    #: Probability of all unseen words, and what all probabilities of single words are divided by.
+    unseen: float
+    norm: float
     word_keys: np.ndarray
-    word_class: np.ndarray
-    #: Baseline and model score of each held word, the class's own score left out; the same for an unseen word.
-    word_base: np.ndarray
-    word_share: np.ndarray
-    unseen: tuple[float, float]
-    #: By class: backoff weight of what follows it and own probability, as one logarithm.
-    class_score: np.ndarray
-    pair_keys: np.ndarray
-    pair_gain: np.ndarray
-    #: Counts from which on words and pairs are held.
-    held_from: tuple[int, int]
-
-    def classes(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Number in the held words, whether it is held, and class of each token."""
-        at = np.searchsorted(self.word_keys, tokens)
-        at[at == len(self.word_keys)] = 0
-        held = self.word_keys[at] == tokens if len(self.word_keys) else np.zeros(len(tokens), bool)
-        return at, held, np.where(held, self.word_class[at] if len(self.word_keys) else 0, len(self.class_score) - 1)
-
-
-def _pair_keys(before: np.ndarray, own: np.ndarray) -> np.ndarray:
-    return (before.astype(np.uint64) << np.uint64(_PAIR_BITS)) | (own.astype(np.uint64) << np.uint64(2))
+    word_n: np.ndarray
+    #: Whether a held word is so frequent a context that its pairs are dealt by both words.
+    wide: np.ndarray
+    #: These contexts' numbers, logarithms of the factor of their discounted counts and of their backoff weights.
+    contexts: tuple[np.ndarray, np.ndarray, np.ndarray] = field(default_factory=lambda: (np.empty(0, np.uint64), np.empty(0), np.empty(0)))
+    pair_keys: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    pair_gain: np.ndarray = field(default_factory=lambda: np.empty(0))
+
+    def numbers(self, tokens: np.ndarray) -> np.ndarray:
+        """Small even numbers for held words; the others keep their keys."""
+        at, held = _find(self.word_keys, tokens)
+        return np.where(held, at.astype(np.uint64) << np.uint64(1), tokens)
+
+    def is_wide(self, before: np.ndarray) -> np.ndarray:
+        out = before == _ALONE
+        held = np.flatnonzero((before & np.uint64(1) == 0) & ~out)
+        out[held] = self.wide[before[held] >> np.uint64(1)]
+        return out
+
+    def part(self, before: np.ndarray, own: np.ndarray) -> np.ndarray:
+        return (mix(before + np.where(self.is_wide(before), mix(own), np.uint64(0))) % np.uint64(self.parts)).astype(np.int64)
+
+    def likely(self, n: np.ndarray) -> np.ndarray:
+        """Probability of single words by their counts; 0 stands for an unseen word."""
+        seen = _discounted(self.lower, n) / max(self.train_tokens, 1)
+        return np.where(n > 0, seen, self.unseen) / self.norm
+
+    def base(self, n: np.ndarray) -> np.ndarray:
+        return np.log10(n + ADDED) - np.log10((self.train_tokens + ADDED * (self.distinct + 1)) or 1.0)
+
+    def own_likely(self, own: np.ndarray, own_n: np.ndarray) -> np.ndarray:
+        held = np.flatnonzero(own & np.uint64(1) == 0)
+        n = own_n.copy()
+        n[held] = self.word_n[own[held] >> np.uint64(1)]
+        return self.likely(n)
+
+    def sums(self, before: np.ndarray, own: np.ndarray, n: np.ndarray, own_n: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Contexts of sorted pairs: number, count, discounted count, and probability of the words seen there."""
+        first = np.flatnonzero(np.append(True, before[1:] != before[:-1])[: len(before)])
+        if not len(first):
+            return before, *[np.empty(0)] * 3
+        return before[first], *(np.add.reduceat(x, first) for x in (n.astype(float), _discounted(self.less, n), self.own_likely(own, own_n)))
+
+    def gains(self, before: np.ndarray, own: np.ndarray, n: np.ndarray, own_n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of one part's pairs: what each adds to the word's own score; contexts and their backoff weights."""
+        contexts, *sums = self.sums(before, own, n, own_n)
+        scaled, weight = _backoff(*sums)
+        at, wide = _find(self.contexts[0], contexts)
+        scaled[wide], weight[wide] = self.contexts[1][at[wide]], self.contexts[2][at[wide]]
+        own_score = np.log10(self.own_likely(own, own_n))
+        return np.log10(_discounted(self.less, n)) + scaled[np.searchsorted(contexts, before)] - own_score, contexts, weight
+
+
+def _discounted(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    return np.where(n <= RELIABLE, counts[np.minimum(n, RELIABLE)], n)
+
+
+def _backoff(total: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of the factor of a context's discounted counts and of its backoff weight."""
+    left = 1 - lower
+    none_left = left < 1e-12
+    # where nothing is discounted, one more count makes room for what was not seen; where all was seen, none is needed
+    scaled = np.where(none_left, 1 / kept, np.where(kept < total, 1 / total, 1 / (total + 1)))
+    return np.log10(scaled), np.log10(np.where(none_left, 1.0, (1 - kept * scaled) / np.where(none_left, 1.0, left)))
 
 
-def fit(docs: DataFrame, vocabulary: int = VOCABULARY, held_words: int = HELD_WORDS, held_pairs: int = HELD_PAIRS) -> Model:
+def fit(docs: DataFrame, held_words: int = HELD_WORDS, held_pairs: int = HELD_PAIRS) -> Model:
     """Count the whole ``text`` of every row (null: only an end) and store the model under the shared folder.
 
-    ``counts`` there is partitioned by the number of tokens: one row per distinct word, and per distinct pair. Without any row each text is as likely
-    as unseen words are.
+    ``words`` there has one row per distinct word, ``pairs`` one per part with all its distinct pairs. Without any row
+    each text is as likely as unseen words are.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "katz")
     texts = docs.select("text")
     words = texts.mapInArrow(_tally(lambda w: _tokens(w)[0]), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    words.write.parquet(f"{path}/counts/order=1")
-    words = spark.read.parquet(f"{path}/counts/order=1")
+    words.write.parquet(f"{path}/words")
+    words = spark.read.parquet(f"{path}/words")
     spread = _spread(words)
     total, distinct = sum(n * keys for n, keys in spread.items()), sum(spread.values())
     times = [spread.get(k, 0) for k in range(1, RELIABLE + 2)]
     lower = good_turing(times)
-    held_from = _least_held(spread, held_words)
+    all_seen = (total - sum(times[r - 1] * (r - lower[r]) for r in range(1, RELIABLE + 1))) / max(total, 1)
+    unseen = max(1 - all_seen, 0.5 / max(total, 1))
 
+    held_from = _least_held(spread, held_words)
     top = words.where(F.col("n") >= held_from).toArrow()
     keys, n = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.lexsort((keys, -n))
-    keys, n = keys[order], n[order]
-    size = min(vocabulary, len(keys))
-    own = np.where(n <= RELIABLE, lower[np.minimum(n, RELIABLE)], n) / max(total, 1)
-    all_seen = (total - sum(times[r - 1] * (r - lower[r]) for r in range(1, RELIABLE + 1))) / max(total, 1)
-    unseen = max(1 - all_seen, 0.5 / max(total, 1))
-    # probabilities by class, the last one for all other words; they sum to one
-    likely = np.append(own[:size], max(all_seen - own[:size].sum(), 0) + unseen)
-    rare = likely[-1]
-    likely = likely / likely.sum()
-    scale = np.log10((total + ADDED * (distinct + 1)) or 1.0)
-    order, number = np.argsort(keys), np.arange(len(keys))
-    share = np.where(number < size, 0.0, np.log10(own / rare))
-    model = Model(
-        path, int(total), keys[order], np.minimum(number, size)[order], (np.log10(n + ADDED) - scale)[order], share[order],
-        (float(np.log10(ADDED) - scale), float(np.log10(unseen / rare))), np.log10(likely), np.empty(0, np.uint64), np.empty(0), (held_from, 0),
-    )
+    order = np.argsort(keys)
+    parts = max(4 * shuffle_partitions(spark), total // _PART_TOKENS + 1)
+    model = Model(path, parts, int(total), distinct, lower, lower, unseen, all_seen + unseen, keys[order], n[order], n[order] > total / parts)
+    known = spark.sparkContext.broadcast(model)
+
+    # the count of a word that is not held comes to its pairs by a join; no such word is frequent
+    others = words.where(F.col("n") < held_from).withColumnRenamed("n", "own_n")
+    rare = texts.mapInArrow(_pairs_of_others(known), "key long, before long").join(others, "key").select("before", "key", "own_n")
+    alone = others.select(F.lit(int(_ALONE) - 2**64).alias("before"), "key", "own_n")
+    counted = texts.mapInArrow(_count_pairs(known), _PAIRS).union(rare.union(alone).mapInArrow(_pack_counts(known), _PAIRS))
+    counted.groupBy("part").applyInArrow(_merge, _PAIRS).write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
 
+    spread = {r["n"]: r["keys"] for r in pairs.mapInArrow(_times, "n long, keys long").groupBy("n").agg(F.sum("keys").alias("keys")).collect()}
+    model.less = good_turing([spread.get(k, 0) for k in range(1, RELIABLE + 2)])
     known = spark.sparkContext.broadcast(model)
+    sums = pairs.mapInArrow(_wide_sums(known), "before long, total double, kept double, lower double").groupBy("before")
+    wide = sums.agg(*[F.sum(c).alias(c) for c in ("total", "kept", "lower")]).toArrow()  # fewer rows than parts
+    before = wide["before"].to_numpy().view(np.uint64)
+    order = np.argsort(before)
+    model.contexts = (before[order], *(x[order] for x in _backoff(*(wide[c].to_numpy() for c in ("total", "kept", "lower")))))
 
-    def pairs_of(w: Words) -> np.ndarray:
-        tokens, first = _tokens(w)
-        own = known.value.classes(tokens)[2]
-        return _pair_keys(_previous(own, first, known.value.classes(np.array([_END]))[2][0]), own)
-
-    pairs = texts.mapInArrow(_tally(pairs_of), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pairs.write.parquet(f"{path}/counts/order=2")
-    pairs = spark.read.parquet(f"{path}/counts/order=2")
-    spread = _spread(pairs)
-    less = _discounted(good_turing([spread.get(k, 0) for k in range(1, RELIABLE + 2)]))
-    before, own_class = F.shiftrightunsigned("key", _PAIR_BITS), F.shiftright(F.col("key").bitwiseAND(2**_PAIR_BITS - 1), 2)
-    by_class = spark.createDataFrame(pa.table({"own": np.arange(size + 1), "likely": likely}))
-    seen = pairs.select("key", "n", before.alias("before"), own_class.alias("own"), less.alias("less")).join(F.broadcast(by_class), "own")
-    contexts = seen.groupBy("before").agg(F.sum("n").alias("total"), F.sum("less").alias("kept"), F.sum("likely").alias("lower"))
-    backoff = contexts.toPandas()  # one row per class at most
-    left = 1 - backoff["lower"]
-    none_left = left < 1e-12
-    # where nothing is discounted, one more count makes room for what was not seen; where all was seen, none is needed
-    scaled = np.where(none_left, 1 / backoff["kept"], np.where(backoff["kept"] < backoff["total"], 1 / backoff["total"], 1 / (backoff["total"] + 1)))
-    weight = np.where(none_left, 1.0, (1 - backoff["kept"] * scaled) / np.where(none_left, 1.0, left))
-    weights = np.ones(size + 1)
-    weights[backoff["before"]] = weight
-    model.class_score = np.log10(weights) + np.log10(likely)
-
-    held_from = _least_held(spread, held_pairs)
-    by_context = spark.createDataFrame(pa.table({"before": backoff["before"].to_numpy(), "scaled": scaled, "weight": weight}))
-    gain = F.log10(F.col("less") * F.col("scaled") / (F.col("weight") * F.col("likely")))
-    gains = seen.join(F.broadcast(by_context), "before").select("key", "n", gain.alias("gain"))
-    top = gains.where(F.col("n") >= held_from).select("key", "gain").toArrow()
+    known = spark.sparkContext.broadcast(model)
+    top = pairs.mapInArrow(_frequent(known, _least_held(spread, held_pairs)), "key long, gain double").toArrow()
     keys = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    model.pair_keys, model.pair_gain, model.held_from = keys[order], top["gain"].to_numpy()[order], (model.held_from[0], held_from)
-
-    # all others are looked up: what a seen pair adds over backing off, and a known word over an unseen one
-    none = F.lit(0).alias("more"), F.lit(0.0).alias("more_base")
-    other_pairs = gains.where(F.col("n") < held_from).select("key", *none, "gain")
-    gain = F.log10(_discounted(lower) / max(total, 1) / float(unseen))
-    base = F.log10(F.col("n") + ADDED) - float(np.log10(ADDED))
-    other_words = words.where(F.col("n") < model.held_from[0]).select("key", F.lit(1).alias("more"), base.alias("more_base"), gain.alias("gain"))
-    other_pairs.union(other_words).write.parquet(f"{path}/looked_up")
+    model.pair_keys, model.pair_gain = keys[order], top["gain"].to_numpy()[order]
     return model
 
 
-def _discounted(counts: np.ndarray) -> Column:
-    """The discounted value of column ``n``."""
-    few = F.element_at(F.array(*[F.lit(float(x)) for x in counts]), F.least("n", F.lit(RELIABLE)).cast("int") + 1)
-    return F.when(F.col("n") <= RELIABLE, few).otherwise(F.col("n"))
+def _text_pairs(model: Model, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    tokens, first = _tokens(words)
+    own = model.numbers(tokens)
+    return _previous(own, first, model.numbers(np.array([_END]))[0]), own
+
+
+def _count_pairs(known):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some, held = [], 0
+        for batch in batches:
+            for _, _, words in slices(batch.column(0), fold_case=True):
+                before, own = _text_pairs(known.value, words)
+                some.append(_combined(before, own, np.ones(len(own), np.int64), np.zeros(len(own), np.int64), in_order=False))
+                held += len(some[-1][0])
+                if held > _TALLY:
+                    yield from _pair_rows(known.value, *_combined(*map(np.concatenate, zip(*some))))
+                    some, held = [], 0
+        if held:
+            yield from _pair_rows(known.value, *_combined(*map(np.concatenate, zip(*some))))
+
+    return run
+
+
+def _pairs_of_others(known):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in slices(batch.column(0), fold_case=True):
+                before, own = _text_pairs(known.value, words)
+                other = own & np.uint64(1) == 1
+                yield pa.RecordBatch.from_arrays([pa.array(own[other].view(np.int64)), pa.array(before[other].view(np.int64))], ["key", "before"])
+
+    return run
+
+
+def _pack_counts(known):
+    """Words' own counts as entries that add nothing to a pair's count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                before, own = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+                yield from _pair_rows(known.value, *_combined(before, own, np.zeros(len(own), np.int64), batch.column(2).to_numpy()))
+
+    return run
+
+
+def _merge(rows: pa.Table) -> pa.Table:
+    merged = _combined(*map(np.concatenate, zip(*_pairs_in(rows))))
+    return pa.table([[rows["part"][0].as_py()], [len(merged[0])], *([_packed(x)] for x in merged)], schema=rows.schema)
+
+
+def _seen(pairs: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """A part's pairs without its single words, which come last."""
+    end = np.searchsorted(pairs[0], _ALONE)
+    return tuple(x[:end] for x in pairs)
+
+
+def _times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for pairs in _pairs_in(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(_seen(pairs)[2], return_counts=True)], ["n", "keys"])
+
+
+def _wide_sums(known):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs in _pairs_in(batch):
+                before, *sums = known.value.sums(*_seen(pairs))
+                wide = known.value.is_wide(before)
+                yield pa.RecordBatch.from_arrays([pa.array(before[wide].view(np.int64)), *(pa.array(x[wide]) for x in sums)], ["before", "total", "kept", "lower"])
+
+    return run
+
+
+def _frequent(known, least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs in _pairs_in(batch):
+                before, own, n, own_n = _seen(pairs)
+                top = n >= least
+                gain = known.value.gains(before, own, n, own_n)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(_pair_keys(before, own)[top].view(np.int64)), pa.array(gain[top])], ["key", "gain"])
+
+    return run
+
+
+_WANTED = "part int, slice long, size int, ids array<long>, before binary, own binary, n binary, own_n binary, text binary"
+_FOUND = "slice long, size int, ids array<long>, text binary, tokens binary, known binary, base binary, score binary"
+_FOUND_TYPES = pa.schema([
+    ("slice", pa.int64()), ("size", pa.int32()), ("ids", pa.list_(pa.int64())), *((c, pa.binary()) for c in ("text", "tokens", "known", "base", "score")),
+])
 
 
 def _scorer(known):
+    """Per run of texts: what the held words and pairs add, and by part what has to be looked up."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: Model = known.value
-        end = m.classes(np.array([_END]))[2][0]
+        word_score, word_base = np.log10(m.likely(m.word_n)), m.base(m.word_n)
+        task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids, marks = batch.column(0), batch.column(1).to_numpy()
-            for lo, hi, words in slices(batch.column(2), fold_case=True):
-                tokens, first = _tokens(words)
-                at, held, own = m.classes(tokens)
-                pairs = _pair_keys(_previous(own, first, end), own)
-                text = np.repeat(np.arange(hi - lo), np.diff(first))
-                score, base = m.class_score[own], np.full(len(tokens), m.unseen[0])
-                if len(m.word_keys):
-                    base = np.where(held, m.word_base[at], base)
-                    score = score + np.where(held, m.word_share[at], m.unseen[1])
-                else:
-                    score = score + m.unseen[1]
-                seen = np.zeros(len(tokens), bool)
-                if len(m.pair_keys):
-                    place = np.searchsorted(m.pair_keys, pairs)
-                    place[place == len(m.pair_keys)] = 0
-                    seen = m.pair_keys[place] == pairs
-                    score = score + np.where(seen, m.pair_gain[place], 0.0)
-                total = lambda x: np.bincount(text, x, hi - lo)
-                wanted = np.concatenate([np.flatnonzero(~held), np.flatnonzero(~seen)])
-                keys = np.concatenate([tokens[~held], pairs[~seen]])
-                row = np.concatenate([np.arange(hi - lo), text[wanted]])
-                summary = (marks[lo:hi].view(np.uint64) & ~np.uint64(3)) | np.uint64(2)
-                none = np.zeros(len(wanted))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(pa.array(lo + row)), pa.array(marks[lo + row]), pa.array(np.concatenate([summary, keys]).view(np.int64)),
-                        pa.array(np.concatenate([np.diff(first), none.astype(np.int64)])), pa.array(np.concatenate([total(held).astype(np.int64), none.astype(np.int64)])),
-                        pa.array(np.concatenate([total(base), none])), pa.array(np.concatenate([total(score), none])),
-                    ],
-                    ["doc_id", "mark", "key", "tokens", "known", "base", "score"],
-                )
+            for lo, hi, words in slices(batch.column(1), fold_case=True):
+                before, own = _text_pairs(m, words)
+                text = np.repeat(np.arange(hi - lo, dtype=np.int32), np.diff(words.first) + 1)
+                held = own & np.uint64(1) == 0
+                at = own[held] >> np.uint64(1)
+                place, seen = _find(m.pair_keys, _pair_keys(before, own))
+                total = lambda which, x: np.bincount(text[which], x, hi - lo)
+                score = total(held, word_score[at]) + total(seen, m.pair_gain[place[seen]])
+                # the texts' own words are part of the number, so that a task that is run again cannot mix up texts
+                run_id = int(mix(np.array([task << 32 | number], np.uint64) + np.bitwise_xor.reduce(mix(own + text.astype(np.uint64))))[0].view(np.int64))
+                number += 1
+                known_words = np.bincount(text[held], minlength=hi - lo).astype(float)
+                sums = (np.bincount(text, minlength=hi - lo).astype(float), known_words, total(held, word_base[at]), score)
+                rows = [(run_id % m.parts, run_id, hi - lo, batch.column(0)[lo:hi].to_pylist(), *map(_packed, sums), None)]
+                before = np.concatenate([before[~seen], np.full((~held).sum(), _ALONE)])
+                own, text = np.concatenate([own[~seen], own[~held]]), np.concatenate([text[~seen], text[~held]])
+                order = np.lexsort((own, before))
+                before, own, text = before[order], own[order], text[order]
+                for part, at in _by_part(m.part(before, own)):
+                    rows.append((part, run_id, len(at), None, _packed(before[at]), _packed(own[at]), None, None, _packed(text[at])))
+                kinds = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 5]
+                names = ["part", "slice", "size", "ids", "before", "own", "n", "own_n", "text"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return run
 
 
+def _look_up(known):
+    """What one part's pairs and single words add to the texts that ask for them."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        m: Model = known.value
+        asked = rows.filter(pc.is_valid(rows["slice"])).to_pylist()
+        stored = list(_pairs_in(rows.filter(pc.is_null(rows["slice"]))))
+        pairs = stored[0] if stored else tuple(np.empty(0, k) for k in (np.uint64, np.uint64, np.int64, np.int64))
+        seen = _seen(pairs)
+        gain, contexts, weight = m.gains(*seen)
+        keys = _pair_keys(*seen[:2])
+        order = np.argsort(keys)
+        keys, gain = keys[order], gain[order]
+        words, word_n = pairs[1][len(keys) :], pairs[3][len(keys) :]
+        out = []
+        for r in asked:
+            if r["ids"] is not None:
+                out.append((r["slice"], r["size"], r["ids"], None, r["before"], r["own"], r["n"], r["own_n"]))
+                continue
+            before, own = _unpacked(r["before"], r["size"], np.uint64), _unpacked(r["own"], r["size"], np.uint64)
+            known_words, base, score = np.zeros((3, len(own)))
+            alone = np.searchsorted(before, _ALONE)
+            at, there = _find(words, own[alone:])
+            n = np.where(there, word_n[at] if len(words) else 0, 0)
+            known_words[alone:], base[alone:], score[alone:] = there, m.base(n), np.log10(m.likely(n))
+            at, there = _find(contexts, before[:alone])
+            score[:alone][there] = weight[at[there]]
+            # a frequent context may have none of its pairs in this part
+            at, there = _find(m.contexts[0], before[:alone])
+            score[:alone][there] = m.contexts[2][at[there]]
+            at, there = _find(keys, _pair_keys(before[:alone], own[:alone]))
+            score[:alone][there] = gain[at[there]]
+            texts, text = np.unique(_unpacked(r["text"], r["size"], np.int32), return_inverse=True)
+            sums = (np.bincount(text, x, len(texts)) for x in (known_words, base, score))
+            out.append((r["slice"], len(texts), None, _packed(texts), None, *map(_packed, sums)))
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), _FOUND_TYPES)], schema=_FOUND_TYPES) if out else _FOUND_TYPES.empty_table()
+
+    return run
+
+
+def _finish(rows: pa.Table) -> pa.Table:
+    """Add up what all parts found for one run of texts."""
+    rows = rows.to_pylist()
+    [own] = [r for r in rows if r["ids"] is not None]
+    tokens, *sums = (_unpacked(own[c], own["size"], np.float64).copy() for c in ("tokens", "known", "base", "score"))
+    for r in rows:
+        if r["ids"] is None:
+            texts = _unpacked(r["text"], r["size"], np.int32)
+            for x, c in zip(sums, ("known", "base", "score")):
+                x[texts] += _unpacked(r[c], r["size"], np.float64)
+    columns = [pa.array(own["ids"], pa.int64()), pa.array(tokens.astype(np.int64)), pa.array(np.rint(sums[0]).astype(np.int64)), *map(pa.array, sums[1:])]
+    return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` of every row: logarithms to base 10 of whole texts.
 
@@ -284,19 +504,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast(model)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
-    parts = rows.mapInArrow(_scorer(known), "doc_id long, mark long, key long, tokens long, known long, base double, score double")
-    found = parts.join(spark.read.parquet(f"{model.path}/looked_up"), "key", "left")
-    sums = found.groupBy("doc_id", "mark").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.sum(F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        F.sum(F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
-        # every text has one row with tokens, so equal rows can be told apart again
-        F.sum(F.when(F.col("tokens") > 0, 1).otherwise(0)).alias("copies"),
-    )
-    one = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return one.select(
-        "doc_id", *[(F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")],
-        *[(F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score")],
-    )
+    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scorer(known), _WANTED)
+    stored = spark.read.schema(_PAIRS).parquet(f"{model.path}/pairs")
+    found = wanted.unionByName(stored, allowMissingColumns=True).groupBy("part").applyInArrow(_look_up(known), _FOUND)
+    return found.groupBy("slice").applyInArrow(_finish, "doc_id long, n_tokens long, n_known long, base_score double, score double")

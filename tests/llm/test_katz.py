@@ -16,7 +16,7 @@ def scores(spark, texts, model):
     return np.array([10**r["score"] for r in sorted(katz.score(df, model).collect(), key=lambda r: r["doc_id"])])
 
 
-@pytest.mark.parametrize("sizes", [{}, {"vocabulary": 2, "held_words": 3, "held_pairs": 2}, {"vocabulary": 2, "held_words": 2, "held_pairs": 1}])
+@pytest.mark.parametrize("sizes", [{}, {"held_words": 3, "held_pairs": 2}, {"held_words": 2, "held_pairs": 1}])
 def test_probabilities_sum_to_one(spark, sizes):
     model = katz.fit(spark.createDataFrame(ROWS, "doc_id long, text string"), **sizes)
     none = scores(spark, [""], model)[0]
@@ -41,3 +41,13 @@ def test_empty_table_teaches_nothing(spark):
     model = katz.fit(empty)
     assert katz.score(empty, model).count() == 0
     assert np.isfinite(scores(spark, ["a b"], model)).all()
+
+
+def test_pairs_of_rare_words_are_counted(spark):
+    """More words than any fixed vocabulary has, each seen twice, always before the same one."""
+    rows = [(i, f"left{i} right{i} " * 2) for i in range(60_000)]
+    model = katz.fit(spark.createDataFrame(rows, "doc_id long, text string"), held_words=100, held_pairs=100)
+    some = range(0, 60_000, 6_000)
+    seen = scores(spark, [f"left{i} right{i}" for i in some], model)
+    other = scores(spark, [f"left{i} right{i + 1}" for i in some], model)
+    assert (seen > 1000 * other).all()
