@@ -39,14 +39,14 @@ class Network:
             "out_bias": np.zeros(1, np.float32),
         }
 
-    def pooled(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Strongest response of every filter in every chunk of one text, and where it is."""
+    def pooled(self, data: np.ndarray, starts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Strongest response of every filter in every chunk of one text, and where it is; by default chunks cover it."""
         data = np.concatenate([data, np.zeros(max(0, WIDTH - len(data)) + WIDTH - 1, np.uint8)]) if len(data) < CHUNK else data
         n = len(data) - WIDTH + 1
         responses = self.p["filters"][0][data[:n]]
         for k in range(1, WIDTH):
             responses += self.p["filters"][k][data[k : k + n]]
-        starts = chunk_starts(len(data))
+        starts = chunk_starts(len(data)) if starts is None else starts
         ends = np.minimum(starts + CHUNK - WIDTH + 1, n)
         where = np.empty((len(starts), FILTERS), np.int64)
         for i, (a, b) in enumerate(zip(starts.tolist(), ends.tolist())):
@@ -80,8 +80,8 @@ class Network:
         """Probability that a text is good; an empty text is scored like any other."""
         return self.document(self.strongest(np.frombuffer((text or "").encode(), np.uint8)))[0]
 
-    def gradient(self, data: np.ndarray, label: int, weight: float, into: dict[str, np.ndarray]) -> None:
-        strongest, where = self.pooled(data)
+    def gradient(self, data: np.ndarray, starts: np.ndarray | None, label: int, weight: float, into: dict[str, np.ndarray]) -> None:
+        strongest, where = self.pooled(data, starts)
         score, (h, top, features) = self.document(strongest)
         d = np.float32((score - label) * weight)
         into["out"] += d * features
@@ -98,10 +98,21 @@ class Network:
             np.add.at(into["filters"][k], (padded[where + k], columns), dr)
 
 
-def train(texts: list[str], labels: list[int], steps: int = 800, batch: int = 16, rate: float = 0.004, seed: int = 3) -> Network:
-    """Fit by Adam in about ``steps`` updates, however few texts there are; both classes weigh the same. Without rows of both classes every text scores about 0.5."""
+def drawn_chunks(text: str, most: int) -> list[bytes]:
+    """``most`` of a long text's chunks at even distances, the first and the last among them."""
+    data = text.encode()
+    starts = chunk_starts(len(data))
+    return [data[a : a + CHUNK] for a in starts[np.linspace(0, len(starts) - 1, most).astype(int)].tolist()]
+
+
+def train(texts: list[str | list[bytes]], labels: list[int], steps: int = 800, batch: int = 16, rate: float = 0.004, seed: int = 3) -> Network:
+    """Fit by Adam in about ``steps`` updates, however few texts there are; both classes weigh the same.
+
+    A long text may be given as some of its chunks. Without rows of both classes every text scores about 0.5.
+    """
     net, order = Network(seed), np.random.default_rng(seed)
-    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    data = [np.frombuffer(t.encode() if isinstance(t, str) else b"".join(t), np.uint8) for t in texts]
+    starts = [None if isinstance(t, str) else np.arange(len(t)) * CHUNK for t in texts]
     good = sum(labels)
     if not 0 < good < len(labels):
         return net
@@ -115,7 +126,7 @@ def train(texts: list[str], labels: list[int], steps: int = 800, batch: int = 16
         for i in range(0, len(data), batch):
             g = {k: np.zeros_like(v) for k, v in net.p.items()}
             for j in shuffled[i : i + batch]:
-                net.gradient(data[j], labels[j], weights[labels[j]] / batch, g)
+                net.gradient(data[j], starts[j], labels[j], weights[labels[j]] / batch, g)
             step += 1
             now = rate * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for k, v in net.p.items():
@@ -125,18 +136,35 @@ def train(texts: list[str], labels: list[int], steps: int = 800, batch: int = 16
     return net
 
 
+def _shortened(most: int):
+    """Long texts as chunks, so that a sample of them stays small."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(3).to_pylist()
+            chunks = [drawn_chunks(t, max(2, most // STEP)) if len(t) > max(most, CHUNK) else None for t in texts]
+            short = [t if c is None else None for t, c in zip(texts, chunks)]
+            columns = [batch.column(0).cast(pa.string()), batch.column(1).cast(pa.int64()), batch.column(2), pa.array(short, pa.string()), pa.array(chunks, pa.list_(pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "quality", "mark", "text", "chunks"])
+
+    return run
+
+
 def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = 6_000) -> Network:
     """Train on a sample of labelled documents (``doc_id, text``; ``doc_id, quality``), the same for the same rows.
 
-    At most ``sample_docs`` documents of up to ``sample_bytes`` characters are used, the classes in equal parts.
-    Null texts, ids and labels teach nothing.
+    At most ``sample_docs`` documents of any length are used, the classes in equal parts; of those over
+    ``sample_bytes`` characters, chunks from all over the text. Null texts, ids and labels teach nothing.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = docs.where(f"length(text) between 1 and {sample_bytes}").select("doc_id", "text").join(known, "doc_id")
+    rows = docs.where("length(text) > 0").select("doc_id", "text").join(known, "doc_id")
+    rows = rows.select("doc_id", "quality", F.xxhash64("text").alias("mark"), "text").mapInArrow(
+        _shortened(sample_bytes), "doc_id string, quality long, mark long, text string, chunks array<binary>"
+    )
     texts, marks = [], []
     for mark in (0, 1):
-        part = rows.where(F.col("quality") == mark).orderBy(F.xxhash64("text"), "doc_id").limit(sample_docs // 2).collect()
-        texts += [r["text"] for r in part]
+        part = rows.where(F.col("quality") == mark).orderBy("mark", "doc_id").limit(sample_docs // 2).collect()
+        texts += [r["text"] if r["chunks"] is None else [bytes(c) for c in r["chunks"]] for r in part]
         marks += [mark] * len(part)
     return train(texts, marks)
 

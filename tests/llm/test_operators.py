@@ -159,6 +159,18 @@ def test_classifiers_on_held_out_texts(spark):
     assert all(few.score(t) >= 0.7 for t in good[40:])
 
 
+def test_quality_is_learned_from_long_texts(spark):
+    """Made-up labelled texts, all bad ones as long as a chapter."""
+    r = random.Random(5)
+    text = lambda n: " ".join("".join(r.choices(["lor", "mip", "sun", "dol"], k=2)) for _ in range(n))
+    spoiled = lambda t: t.upper().replace(" ", "!! ")
+    rows = [(i, text(1500 if i % 2 else 60), 1) for i in range(20)] + [(20 + i, spoiled(text(1500)), 0) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    network = quality.learn(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert all(network.score(text(n)) >= 0.7 for n in (60, 1500, 5000))
+    assert all(network.score(spoiled(text(n))) < 0.5 for n in (60, 1500, 5000))
+
+
 @pytest.mark.parametrize(
     "apply",
     [near_duplicates.classes, near_duplicates.keep_one, repeats.remove, mixing.mix, mixing.mixed_documents],
