@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, katz, language, main_text, mixing, near_duplicates, neighbours, quality, repeats, warc
+from encore.llm import decontamination, exact_copies, katz, language, main_text, mixing, near_duplicates, neighbours, quality, repeats, warc
 from encore.llm.words import slices
 from encore.session import fresh_dir
 from encore.sources.tables import read_table
@@ -88,6 +88,11 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.classes(read_table(spark, tables_dir, "documents"))
 
 
+def exact_copies_of_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which copy of its text stays and how many there are."""
+    return exact_copies.find(read_table(spark, tables_dir, "documents"))
+
+
 def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those removed as repeats of an earlier document, and a digest of the words kept."""
     found = repeats.find(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
