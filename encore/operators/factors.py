@@ -13,24 +13,31 @@ block, track block) pair is cogrouped into one task that scores the block
 with NumPy and keeps only each listener's best k; a final ``row_number``
 merges the per-block winners. Data replication is one copy of each listener
 per track block and one copy of each track per listener block, as in MLlib's
-blocked ``recommendForAll``.
+blocked ``recommendForAll``. Large catalogues go through ``bounded_top_k``,
+which rules out most blocks by their vectors' lengths and directions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators.joins import sized_broadcast
-from encore.session import shared_dir
+from encore.operators.joins import is_small
+from encore.session import shared_dir, stored
 
 #: Most scoring tasks for every core of the cluster.
 TASKS_PER_CORE = 16
+#: Items from which on bounds are worked out before any are scored.
+BOUNDED_FROM = 16_384
+#: Most directions that items are sorted by, and cells by length in each.
+MOST_DIRECTIONS, LAYERS = 4_096, 32
 
 
 def dot(a: Column | str, b: Column | str) -> Column:
@@ -48,13 +55,61 @@ def score_pairs(
     user_col: str = "user_id",
     item_col: str = "traid",
 ) -> DataFrame:
-    """(user, item, score) and the pairs' other columns where both sides have a vector; others drop."""
-    u = sized_broadcast(user_factors.select(F.col(user_col).alias("_u"), F.col("features").alias("_uf")))
-    i = sized_broadcast(item_factors.select(F.col(item_col).alias("_i"), F.col("features").alias("_if")))
-    joined = pairs.join(u, pairs[user_col] == u._u).join(i, pairs[item_col] == i._i)
+    """(user, item, score) and the pairs' other columns where both sides have a vector; others drop.
+
+    Vectors that are small together are broadcast. Larger ones are not joined to every pair: pairs are grouped by
+    blocks of users and of items, and each vector travels once to every block that has pairs for it.
+    """
+    u = user_factors.select(F.col(user_col).alias("_u"), F.col("features").alias("_uf"))
+    i = item_factors.select(F.col(item_col).alias("_i"), F.col("features").alias("_if"))
+    if not (is_small(u) and is_small(i)):
+        return score_pairs_in_blocks(pairs, user_factors, item_factors, user_col, item_col)
+    joined = pairs.join(F.broadcast(u), pairs[user_col] == u._u).join(F.broadcast(i), pairs[item_col] == i._i)
     return joined.select(*pairs.columns, dot("_uf", "_if").alias("score"))
 
 
+def score_pairs_in_blocks(
+    pairs: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    user_col: str = "user_id",
+    item_col: str = "traid",
+    block_users: int = 2048,
+    block_items: int = 4096,
+) -> DataFrame:
+    """`score_pairs` for vectors of any number: no vector is shuffled once per pair."""
+    n_ub, n_ib = (max(1, math.ceil(t.count() / size)) for t, size in ((user_factors, block_users), (item_factors, block_items)))
+    ub, ib = F.pmod(F.xxhash64(F.col(user_col)), F.lit(n_ub)), F.pmod(F.xxhash64(F.col(item_col)), F.lit(n_ib))
+    keys = [user_col, item_col]
+    left = pairs.where(F.col(user_col).isNotNull() & F.col(item_col).isNotNull()).select(ub.alias("_ub"), ib.alias("_ib"), *pairs.columns)
+    needed = left.select(F.col("_ub").alias("_u"), F.col("_ib").alias("_i")).distinct()
+    block = [F.col("_u").alias("_ub"), F.col("_i").alias("_ib")]
+    users = user_factors.join(needed, ub == F.col("_u")).select(*block, user_col, "features")
+    items = item_factors.join(needed, ib == F.col("_i")).select(*block, item_col, "features")
+    right = users.unionByName(items, allowMissingColumns=True)
+    out = T.StructType([*pairs.schema.fields, T.StructField("score", T.DoubleType())])
+    names = out.names
+
+    def score_block(own: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        vectors = vectors[vectors["features"].notna()]
+        at, known = [], np.ones(len(own), dtype=bool)
+        for key in keys:
+            side = vectors[vectors[key].notna()].drop_duplicates(subset=[key])
+            place = pd.Index(side[key].astype(own[key].dtype)).get_indexer(own[key])
+            known &= place >= 0
+            at.append((side["features"].to_numpy(), place))
+        own = own[known]
+        if own.empty:
+            return pd.DataFrame(columns=names)
+        u, v = (np.stack(features[np.unique(place[known])]).astype(np.float64)[np.unique(place[known], return_inverse=True)[1]] for features, place in at)
+        score = np.zeros(len(own))
+        for j in range(u.shape[1]):  # element by element, the same order as ``dot``
+            score += u[:, j] * v[:, j]
+        return own.assign(score=score)[names]
+
+    return left.groupBy("_ub", "_ib").cogroup(right.groupBy("_ub", "_ib")).applyInPandas(score_block, out)
+
+
 def rmse(scored: DataFrame, rating: str = "rating", prediction: str = "prediction") -> DataFrame:
     """(n, mse, rmse) of rating against prediction."""
     err = F.col(rating) - F.col(prediction)
@@ -208,9 +263,10 @@ def top_k_by_dot(
     spark = user_factors.sparkSession
     users = user_factors.select(F.col(user_col), F.col("features"))
     items = item_factors.select(F.col(item_col), F.col("features"))
-    n_ub, n_ib = _block_counts(
-        users.count(), items.count(), block_users, block_items, spark.sparkContext.defaultParallelism
-    )
+    n_items = items.count()
+    if n_items > BOUNDED_FROM:
+        return bounded_top_k(user_factors, item_factors, k, user_col, item_col, exclude, block_users)
+    n_ub, n_ib = _block_counts(users.count(), n_items, block_users, block_items, spark.sparkContext.defaultParallelism)
     ub = F.pmod(F.xxhash64(F.col(user_col)), F.lit(n_ub)).cast("int")
     ib = F.pmod(F.xxhash64(F.col(item_col)), F.lit(n_ib)).cast("int")
     item_type = items.schema[item_col].dataType
@@ -242,12 +298,180 @@ def top_k_by_dot(
         .cogroup(right.groupBy("_ub", "_ib"))
         .applyInPandas(_scorer(k, user_col, item_col, out), out)
     )
+    return _best(candidates, k, user_col, item_col)
+
+
+def _score_in_cells(
+    asked: DataFrame,
+    assigned: DataFrame,
+    k: int,
+    n_users: int,
+    user_col: str,
+    item_col: str,
+    exclude: DataFrame | None,
+    block_users: int,
+    block_items: int,
+    n_cells: int,
+) -> DataFrame:
+    """(user, item, score): the k best items of every cell that a user asks for, ``asked`` being (user, features, _cell).
+
+    A cell's items go only to the blocks of users that ask for it, and large cells are split.
+    """
+    spark = asked.sparkSession
+    sizes = assigned.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size"))
+    n_ub = max(1, math.ceil(n_users / block_users))
+    ub = F.pmod(F.xxhash64(F.col(user_col)), F.lit(n_ub)).cast("int").alias("_ub")
+    ib = F.pmod(F.xxhash64(F.col(item_col)), F.col("_n_ib")).cast("int").alias("_ib")
+    # one row per cell: bounded by the number of cells, so it is broadcast
+    splits = F.broadcast(sizes.select("_cell", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_items))).cast("int").alias("_n_ib")))
+    item_type = assigned.schema[item_col].dataType
+    left = asked.join(splits, "_cell").select(
+        "_cell", ub, F.explode(F.sequence(F.lit(0), F.col("_n_ib") - 1)).alias("_ib"), user_col, "features", F.lit(None).cast(item_type).alias(item_col)
+    )
+    if exclude is not None:
+        ex = exclude.select(user_col, item_col).distinct().join(assigned.select(item_col, "_cell"), item_col).join(splits, "_cell")
+        left = left.unionByName(ex.select("_cell", ub, ib, user_col, F.lit(None).cast(asked.schema["features"].dataType).alias("features"), item_col))
+    blocks = asked.select("_cell", ub).distinct()
+    right = assigned.join(splits, "_cell").join(blocks, "_cell").select("_cell", "_ub", ib, item_col, "features")
+    out = T.StructType(
+        [
+            T.StructField(user_col, asked.schema[user_col].dataType),
+            T.StructField(item_col, item_type),
+            T.StructField("score", T.DoubleType()),
+        ]
+    )
+    keys = ["_cell", "_ub", "_ib"]
+    width = _width(spark, n_cells * n_ub)
+    left, right = (x.repartition(width, *keys).groupBy(*keys) for x in (left, right))
+    return left.cogroup(right).applyInPandas(_scorer(k, user_col, item_col, out), out)
+
+
+def _best(candidates: DataFrame, k: int, user_col: str, item_col: str) -> DataFrame:
+    """Each user's k best candidates with their position; ties go to the smaller item key."""
     w = Window.partitionBy(user_col).orderBy(F.desc("score"), F.asc(item_col))
-    return (
-        candidates.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= k)
-        .select(user_col, item_col, "score", F.col("position").cast("int"))
+    ranked = candidates.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    return ranked.select(user_col, item_col, "score", F.col("position").cast("int").alias("position"))
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def direction_cells(items: DataFrame, item_col: str, n_cells: int) -> tuple[DataFrame, np.ndarray]:
+    """(item, features, _cell, _cos, _norm), and the cells' directions: items of like direction and like length share a cell.
+
+    Directions are those of some items, picked by hash; every item joins the nearest. Within a direction, each doubling
+    of the length is a cell of its own.
+    """
+    spark = items.sparkSession
+    picked = items.where(_norm(F.col("features")) > 0).orderBy(F.xxhash64(item_col), item_col).limit(n_cells)
+    pivots = _matrix(picked.select("features").toArrow()["features"].combine_chunks())
+    pivots = spark.sparkContext.broadcast(pivots / np.linalg.norm(pivots, axis=1, keepdims=True) if len(pivots) else np.zeros((1, 1)))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors = _matrix(batch.column(1))
+                norm = np.linalg.norm(vectors, axis=1)
+                length = np.where(norm > 0, norm, 1.0)
+                cos = (vectors / length[:, None]) @ pivots.value.T if norm.any() else np.ones((len(norm), 1))
+                near = cos.argmax(1)
+                layer = np.clip(np.floor(np.log2(length)), -LAYERS // 2, LAYERS // 2 - 1).astype(np.int64) + LAYERS // 2
+                closest = np.where(norm > 0, cos[np.arange(len(near)), near], 1.0)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array((near * LAYERS + layer).astype(np.int32)), pa.array(closest), pa.array(norm)],
+                    [item_col, "features", "_cell", "_cos", "_norm"],
+                )
+
+    rows = items.select(item_col, "features")
+    schema = T.StructType([*rows.schema.fields, T.StructField("_cell", T.IntegerType()), T.StructField("_cos", T.DoubleType()), T.StructField("_norm", T.DoubleType())])
+    return rows.mapInArrow(assign, schema), pivots.value
+
+
+class CellBounds:
+    """The largest dot product that any item of a cell can have with a vector.
+
+    An item's direction differs from the cell's by at most the angle of its farthest item, so from the vector's by at
+    least the rest of the angle between vector and cell.
+    """
+
+    def __init__(self, cells: pd.DataFrame, pivots: np.ndarray):
+        cells = cells.sort_values("_cell")
+        self.cells, self.sizes = cells["_cell"].to_numpy(), cells["n"].to_numpy()
+        self.pivots = pivots[self.cells // LAYERS]
+        self.angle = np.arccos(np.clip(cells["cos"].to_numpy(), -1, 1))
+        self.longest, self.shortest = cells["longest"].to_numpy(), cells["shortest"].to_numpy()
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """One row per vector, one column per cell."""
+        norm = np.linalg.norm(vectors, axis=1, keepdims=True)
+        between = np.arccos(np.clip(vectors @ self.pivots.T / np.where(norm > 0, norm, 1), -1, 1))
+        cos = np.cos(np.clip(between - self.angle, 0, np.pi))
+        return norm * np.where(cos > 0, self.longest, self.shortest) * cos + 1e-6 * norm * self.longest
+
+    def first(self, bounds: np.ndarray, k: int) -> np.ndarray:
+        """The cells with the highest bounds, as many as hold k items."""
+        order = np.argsort(-bounds, axis=1, kind="stable")
+        sizes = self.sizes[order]
+        picked = np.zeros(bounds.shape, dtype=bool)
+        np.put_along_axis(picked, order, np.cumsum(sizes, axis=1) - sizes < k, axis=1)
+        return picked
+
+
+def _ask(known, k: int, user_col: str, rest: bool):
+    """Which cells a user has to search: first the most promising ones, then all that may still hold a better item."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(a, 1024) for a in range(0, batch.num_rows, 1024)):
+                bounds = known.value.of(_matrix(part.column(1)))
+                asked = known.value.first(bounds, k)
+                if rest:
+                    asked = ~asked & (bounds >= part.column(2).fill_null(-np.inf).to_numpy()[:, None])
+                user, cell = np.nonzero(asked)
+                user = pa.array(user)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(user), part.column(1).take(user), pa.array(known.value.cells[cell])], [user_col, "features", "_cell"])
+
+    return run
+
+
+def bounded_top_k(
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    k: int = 10,
+    user_col: str = "user_id",
+    item_col: str = "traid",
+    exclude: DataFrame | None = None,
+    block_users: int = 2048,
+    cell_items: int = 1024,
+) -> DataFrame:
+    """The same rows as `top_k_by_dot`, without scoring items that can't be among a user's best.
+
+    Items lie in cells of like direction and length. A user first searches the cell that may hold the best items; the
+    k-th score found there then rules out every cell whose bound is lower.
+    """
+    spark = user_factors.sparkSession
+    users = user_factors.select(user_col, "features").where("features is not null").dropDuplicates([user_col])
+    items = item_factors.select(item_col, "features").where("features is not null")
+    n_items = items.count()
+    cells, pivots = direction_cells(items, item_col, max(1, min(MOST_DIRECTIONS, n_items // cell_items)))
+    cells = stored(cells, "cells")
+    stats = cells.groupBy("_cell").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_cos").alias("cos"), F.max("_norm").alias("longest"), F.min("_norm").alias("shortest")
     )
+    stats = stats.toPandas()
+    known = spark.sparkContext.broadcast(CellBounds(stats, pivots))
+    asked_schema = T.StructType([*users.schema.fields, T.StructField("_cell", T.IntegerType())])
+    assigned, n_users = cells.select(item_col, "features", "_cell"), users.count()
+
+    def search(asked: DataFrame) -> DataFrame:
+        return _score_in_cells(asked, assigned, k, n_users, user_col, item_col, exclude, block_users, 4 * cell_items, len(stats))
+
+    first = stored(_best(search(users.mapInArrow(_ask(known, k, user_col, False), asked_schema)), k, user_col, item_col), "first")
+    least = first.where(F.col("position") == k).select(user_col, F.col("score").alias("_least"))
+    open_users = users.join(least, user_col, "left").select(user_col, "features", "_least")
+    more = search(open_users.mapInArrow(_ask(known, k, user_col, True), asked_schema))
+    return _best(first.drop("position").unionByName(more), k, user_col, item_col)
 
 
 def _norm(features: Column) -> Column:
@@ -305,60 +529,16 @@ def approx_top_k_by_dot(
     augmented = items.select(item_col, "features", array_to_vector(F.concat(scaled, F.array(extra))).alias("_v"))
     kmeans = KMeans(k=n_clusters, seed=seed, distanceMeasure="cosine", featuresCol="_v", predictionCol="_cluster", maxIter=20)
     model = kmeans.fit(augmented)
-    assigned = model.transform(augmented).select(item_col, "features", F.col("_cluster").cast("int"))
+    assigned = model.transform(augmented).select(item_col, "features", F.col("_cluster").cast("int").alias("_cell"))
     rank = len(model.clusterCenters()[0]) - 1
     centres = spark.createDataFrame(
         [(i, [float(v) for v in c[:rank]]) for i, c in enumerate(model.clusterCenters())],
-        "_cluster int, features array<float>",
+        "_cell int, features array<float>",
     )
-    probed = top_k_by_dot(users, centres, probes, user_col, "_cluster").select(user_col, "_cluster")
+    probed = top_k_by_dot(users, centres, probes, user_col, "_cell").select(user_col, "_cell")
 
-    sizes = assigned.groupBy("_cluster").agg(F.count(F.lit(1)).alias("_size"))
-    n_ub = max(1, math.ceil(n_users / block_users))
-    n_ib = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_items))).cast("int")
-    # one row per cluster: bounded by the cluster count, so it is broadcast
-    splits = F.broadcast(sizes.select("_cluster", n_ib.alias("_n_ib")))
-    left = (
-        probed.join(users, user_col)
-        .join(splits, "_cluster")
-        .select(
-            "_cluster",
-            F.pmod(F.xxhash64(F.col(user_col)), F.lit(n_ub)).cast("int").alias("_ub"),
-            F.explode(F.sequence(F.lit(0), F.col("_n_ib") - 1)).alias("_ib"),
-            user_col,
-            "features",
-            F.lit(None).cast(items.schema[item_col].dataType).alias(item_col),
-        )
-    )
-    right = assigned.join(splits, "_cluster").select(
-        "_cluster",
-        F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("_ub"),
-        F.pmod(F.xxhash64(F.col(item_col)), F.col("_n_ib")).cast("int").alias("_ib"),
-        item_col,
-        "features",
-    )
-    out = T.StructType(
-        [
-            T.StructField(user_col, users.schema[user_col].dataType),
-            T.StructField(item_col, items.schema[item_col].dataType),
-            T.StructField("score", T.DoubleType()),
-        ]
-    )
-    width = _width(spark, n_clusters * n_ub)
-    left = left.repartition(width, "_cluster", "_ub", "_ib")
-    right = right.repartition(width, "_cluster", "_ub", "_ib")
-    candidates = (
-        left.groupBy("_cluster", "_ub", "_ib")
-        .cogroup(right.groupBy("_cluster", "_ub", "_ib"))
-        .applyInPandas(_scorer(k, user_col, item_col, out), out)
-    )
-    w = Window.partitionBy(user_col).orderBy(F.desc("score"), F.asc(item_col))
-    found = (
-        candidates.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= k)
-        .select(user_col, item_col, "score", F.col("position").cast("int"))
-        .checkpoint(eager=True)
-    )
+    candidates = _score_in_cells(probed.join(users, user_col), assigned, k, n_users, user_col, item_col, None, block_users, block_items, n_clusters)
+    found = _best(candidates, k, user_col, item_col).checkpoint(eager=True)
     want = min(k, n_items)
     short = found.groupBy(user_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= want).select(user_col)
     rest = users.join(short, user_col, "left_anti")

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import reduce
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.functions.tags import DECIMAL_INTEGER, is_valid_tag, tag_number, valid_tag_filter
 from encore.functions.text import sanitize_commas
 from encore.operators.ids import dense_ids
-from encore.operators.joins import sized_broadcast
 from encore.operators.plays import drop_header, empty_for_null
 from encore.schemas import RAW_PROFILE_FIELDS
+from encore.session import stored
+
+#: Search text that goes to the workers at once.
+SEARCH_BYTES = 16_000_000
 
 
 def build_users(raw_profiles: DataFrame, marker: str = "#") -> DataFrame:
@@ -84,71 +93,49 @@ def lookup_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _grams(text: F.Column, max_gram: int) -> F.Column:
-    """Distinct substrings of lengths 0..max_gram (length 0 is the empty string)."""
-    return F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(max_gram)),
-                lambda k: F.when(k == 0, F.array(F.lit("")))
-                .when(
-                    F.length(text) >= k,
-                    F.transform(
-                        F.sequence(F.lit(1), F.length(text) - k + 1),
-                        lambda i: F.substring(text, i, k),
-                    ),
-                )
-                .otherwise(F.array().cast("array<string>")),
-            )
-        )
-    )
-
-
-def search_users(searches: DataFrame, users: DataFrame, max_gram: int = 3) -> DataFrame:
+def search_users(searches: DataFrame, users: DataFrame, part_bytes: int = SEARCH_BYTES) -> DataFrame:
     """(query_id, id, userid) for every profile whose tag contains the search text.
 
     Case is ignored, blanks are not trimmed, a null text matches nothing and
-    an empty text matches everything. Instead of testing every (search,
-    profile) pair, profiles are indexed by their short substrings ("grams").
-    A text of up to ``max_gram`` characters is itself a gram and is looked up
-    directly; a longer text is joined on its rarest gram of ``max_gram``
-    characters and then verified with ``contains``. Only grams that some search
-    asks for leave the index; frequent ones are hot join keys, which AQE's skew
-    handling splits.
+    an empty text matches everything. All different texts become one automaton
+    that finds every one of them in a tag in a single pass, so profiles are
+    scanned once and neither they nor their substrings are shuffled. Texts of
+    more than ``part_bytes`` are worked off in parts of about that size, each
+    with an automaton and a scan of its own.
     """
-    hay = F.lower(F.col("userid"))
-    indexed = users.select("id", "userid", hay.alias("_hay")).select(
-        "id", "userid", "_hay", F.explode(_grams(F.col("_hay"), max_gram)).alias("gram")
-    )
-    needles = searches.where(F.col("text").isNotNull()).select(
-        "query_id", F.lower(F.col("text")).alias("_needle")
-    )
-    short = needles.where(F.length("_needle") <= max_gram).withColumn("gram", F.col("_needle"))
-    long_ = needles.where(F.length("_needle") > max_gram)
-    long_grams = long_.select(
-        "query_id",
-        "_needle",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.length("_needle") - max_gram + 1),
-                lambda i: F.substring(F.col("_needle"), i, max_gram),
-            )
-        ).alias("gram"),
-    ).distinct()
-    asked = short.select("gram").union(long_grams.select("gram")).distinct()
-    indexed = indexed.join(sized_broadcast(asked), "gram", "left_semi")
-    freq = indexed.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
-    rarest = Window.partitionBy("query_id").orderBy(F.asc("_freq"), F.asc("gram"))
-    picked = (
-        long_grams.join(freq, "gram", "left")
-        .fillna(0, subset=["_freq"])
-        .withColumn("_r", F.row_number().over(rarest))
-        .where(F.col("_r") == 1)
-        .select("query_id", "_needle", "gram")
-    )
-    keys = short.unionByName(picked)
-    hits = keys.join(indexed, "gram").where(F.col("_hay").contains(F.col("_needle")))
-    return hits.select("query_id", "id", "userid")
+    spark = searches.sparkSession
+    needles = stored(searches.where(F.col("text").isNotNull()).select("query_id", F.lower("text").alias("needle")), "searches")
+    texts = needles.select("needle").distinct()
+    size = texts.agg(F.sum(F.octet_length("needle") + 1)).first()[0] or 0
+    parts = max(1, -(-size // part_bytes))
+    tags = users.select("id", "userid", F.lower("userid").alias("tag"))
+    schema = T.StructType([*tags.schema.fields[:2], T.StructField("needle", T.StringType())])
+    found = []
+    for part in range(parts):
+        own = texts.where(F.pmod(F.xxhash64("needle"), F.lit(parts)) == part).toArrow()["needle"].to_pylist()
+        found.append(tags.mapInArrow(_finder(spark.sparkContext.broadcast(own)), schema))
+    return reduce(DataFrame.unionByName, found).join(needles, "needle").select("query_id", "id", "userid")
+
+
+def _finder(needles):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = ahocorasick.Automaton()
+        for text in needles.value:
+            if text:
+                automaton.add_word(text, text)
+        automaton.make_automaton()
+        everywhere = {""} & set(needles.value)
+        for batch in batches:
+            at, texts = [], []
+            for i, tag in enumerate(batch.column(2).to_pylist()):
+                if tag is not None:
+                    hits = everywhere | ({text for _, text in automaton.iter(tag)} if len(automaton) else set())
+                    at += [i] * len(hits)
+                    texts += hits
+            rows = pa.array(at, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(texts, pa.string())], ["id", "userid", "needle"])
+
+    return run
 
 
 def users_without_plays(users: DataFrame, kept: DataFrame) -> DataFrame:

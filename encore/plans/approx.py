@@ -30,6 +30,5 @@ def approx_top_tracks(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
 
 def approx_pair_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of plays per (listener, track) pair."""
-    kept = _kept(spark, tables_dir)
-    counts = P.play_counts(P.index_plays(kept, P.assign_track_ids(kept)))
+    counts = _kept(spark, tables_dir).groupBy("user_id", "traid").agg(F.count(F.lit(1)).alias("counter"))
     return A.quantiles(counts, "counter")

@@ -62,6 +62,57 @@ def test_top_k_blocks_agree_with_brute_force(spark):
         assert got == sorted(want)
 
 
+def _clustered(rng, n, groups=12, rank=6):
+    """Vectors in narrow groups, some of them zero, some repeated."""
+    v = rng.normal(size=(groups, rank)).repeat(-(-n // groups), 0)[:n] + rng.normal(size=(n, rank)) * 0.05
+    v = v * rng.uniform(0.2, 3, (n, 1))
+    v[::40], v[1::50] = 0, v[3]
+    return v.astype(np.float32)
+
+
+def test_bounds_rule_out_cells_but_no_item(spark):
+    rng = np.random.default_rng(9)
+    users, items = _clustered(rng, 90), _clustered(rng, 3_000)
+    uf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users)], "user_id long, features array<float>")
+    tf = spark.createDataFrame([(f"t{i:04d}", v.tolist()) for i, v in enumerate(items)], "traid string, features array<float>")
+    exclude = spark.createDataFrame([(i, f"t{j:04d}") for i in range(9) for j in range(i, 3_000, 7)], "user_id long, traid string")
+    for ex in (None, exclude):
+        got = X.bounded_top_k(uf, tf, 5, exclude=ex, block_users=16, cell_items=100)
+        want = X.top_k_by_dot(uf, tf, 5, exclude=ex)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+    cells, directions = X.direction_cells(tf, "traid", 30)
+    stats = cells.groupBy("_cell").agg(F.count("*").alias("n"), F.min("_cos").alias("cos"), F.max("_norm").alias("longest"), F.min("_norm").alias("shortest"))
+    bounds = X.CellBounds(stats.toPandas(), directions)
+    upper, scores = bounds.of(users.astype(float)), users.astype(float) @ items.T.astype(float)
+    of_item = {r["traid"]: r["_cell"] for r in cells.collect()}
+    column = np.searchsorted(bounds.cells, [of_item[f"t{i:04d}"] for i in range(3_000)])
+    assert (scores <= upper[:, column]).all()
+    some = users.any(axis=1)
+    searched = (upper >= np.sort(scores, axis=1)[:, -5][:, None])[some] @ bounds.sizes
+    assert searched.mean() < 0.3 * 3_000
+
+
+def test_pairs_scored_in_blocks_equal_those_joined(spark):
+    rng = np.random.default_rng(2)
+    uf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(_clustered(rng, 60))], "user_id long, features array<float>")
+    tf = spark.createDataFrame([(f"t{i}", v.tolist()) for i, v in enumerate(_clustered(rng, 80))], "traid string, features array<float>")
+    pairs = spark.createDataFrame([(i % 70, f"t{i % 90}", float(i)) for i in range(900)] + [(None, "t1", 0.0), (1, None, 0.0)], "user_id long, traid string, rating double")
+    joined = X.score_pairs(pairs, uf, tf)
+    blocks = X.score_pairs_in_blocks(pairs, uf, tf, block_users=16, block_items=16)
+    assert blocks.columns == joined.columns
+    assert sorted(map(tuple, blocks.collect())) == sorted(map(tuple, joined.collect()))
+
+
+def test_a_table_is_small_by_rows_and_bytes(spark):
+    from encore.operators.joins import is_small
+
+    vectors = spark.range(100).selectExpr("id", "array_repeat(0.5f, 50) features")
+    assert is_small(vectors)
+    assert not is_small(vectors, max_rows=99)
+    assert not is_small(vectors, max_bytes=40_000)
+
+
 def test_top_k_with_one_sided_blocks(spark):
     # three users over many user blocks: most blocks have tracks but no users
     uf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "user_id long, features array<float>")

@@ -166,3 +166,18 @@ def test_tsv_writer_refuses_values_it_cannot_represent(spark):
     bad = spark.createDataFrame([(0, "k0", "a\tb", "a", "x")], TRACKS)
     with pytest.raises(Exception):
         text.write_tsv(bad, fresh_dir(spark, "tsv-bad"))
+
+
+def test_only_listed_listeners_folders_are_read(spark, tmp_path):
+    schema = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("user_id", T.LongType())])
+    rows = spark.createDataFrame([(i / 2, i) for i in range(8)], schema)
+    path = str(tmp_path / "folders")
+    text.write_per_user(rows, path)
+    # an unlisted listener's folder with a line that can't be read
+    for part in (tmp_path / "folders" / "user_id=5").glob("part-*"):
+        part.write_text("not a number\n")
+        (part.parent / f".{part.name}.crc").unlink()
+    for part_users in (1, 100):
+        listed = spark.createDataFrame([(1,), (6,), (6,), (99,)], "user_id long")
+        back = text.read_per_user(spark, path, schema, users=listed, part_users=part_users)
+        assert sorted((r.user_id, r.score) for r in back.collect()) == [(1, 0.5), (6, 3.0)]

@@ -77,6 +77,7 @@ def test_search_short_long_empty_and_case(spark):
         [(1, ""), (2, "12"), (3, "USER_0000"), (4, None), (5, "r_1"), (6, "zzzz")], "query_id long, text string"
     )
     got = sorted((r.query_id, r.id) for r in U.search_users(searches, users).collect())
+    assert got == sorted((r.query_id, r.id) for r in U.search_users(searches, users, part_bytes=5).collect())
     want = sorted(
         (q, u)
         for q, t in [(1, ""), (2, "12"), (3, "USER_0000"), (4, None), (5, "r_1"), (6, "zzzz")]
