@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from encore.session import fresh_dir, shuffle_partitions
 
 #: Text bytes that a bucket should hold at most, and the number of bits after which the directory stops doubling.
-BUCKET_BYTES, MOST_BITS = 16 << 20, 16
+BUCKET_BYTES, MOST_BITS = 2 << 20, 20
 #: Text bytes and row ids that a reading task holds before it sends them on.
 HELD_BYTES, HELD_ROWS = 32 << 20, 500_000
 
@@ -118,10 +118,10 @@ def build_index(docs: DataFrame, path: str) -> None:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised().alias("text")).select("doc_id", F.xxhash64("text").alias("key"), "text")
     sizes = np.zeros(1 << MOST_BITS)
-    for slot, n in texts.groupBy(F.shiftrightunsigned("key", 64 - MOST_BITS)).agg(F.sum(F.octet_length("text"))).collect():
-        sizes[slot] = n
+    known = texts.groupBy(F.shiftrightunsigned("key", 64 - MOST_BITS).alias("slot")).agg(F.sum(F.octet_length("text")).alias("n")).toArrow()
+    sizes[known["slot"].to_numpy()] = known["n"].to_numpy()
     buckets = spark.sparkContext.broadcast(directory(sizes))
-    parts = max(shuffle_partitions(spark), int(sizes.sum() // (4 * BUCKET_BYTES)))
+    parts = max(shuffle_partitions(spark), int(sizes.sum() // (16 * BUCKET_BYTES)))
     owned = texts.mapInArrow(_entries(buckets), _ENTRY).repartition(parts, "bucket").sortWithinPartitions("bucket", "key")
     owned.select("key", "text", "ids", "least", F.monotonically_increasing_id().alias("entry")).mapInArrow(_chain, _LINK).write.parquet(path)
 
