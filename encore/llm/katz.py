@@ -35,7 +35,7 @@ ADDED = 0.1
 _END = np.uint64(2**63 + 1)
 #: Stands for the context where a word is counted or looked up by itself; the largest of all numbers in use.
 _ALONE = np.uint64(2**64 - 2)
-_TALLY = 3_000_000
+_TALLY = 1_000_000
 _PART_TOKENS = 2_000_000
 _PAIRS = "part int, size int, before binary, own binary, n binary, own_n binary"
 
