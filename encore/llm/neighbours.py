@@ -4,9 +4,12 @@ Vectors are projected to a few dimensions in a different direction for every cur
 one order that keeps near ones near. The order is cut into blocks. A query is compared with its own block and the
 neighbouring ones on every curve, and the best of all curves are ranked by their exact inner product.
 
-How many neighbouring blocks are needed depends on the data, so it is measured: some sample queries are answered
-by brute force, and the window grows until their neighbours are found. Clustered vectors need little more than
-their own block; vectors without any structure need wide windows.
+How many curves and neighbouring blocks are needed depends on the data, so it is measured: some sample queries are
+answered by brute force, and the cheapest choice that finds their neighbours is taken. Clustered vectors need little
+more than their own block; vectors without any structure need wide windows.
+
+A task holds some queries that lie together on a curve. The vectors of all blocks in their windows stream past, and
+each query keeps only its best so far: what leaves the task is one short list per query and curve.
 
 For vectors of different length, one more coordinate makes all of them equally long, so that the largest inner
 product is also the smallest distance.
@@ -27,8 +30,10 @@ from encore.session import fresh_dir
 CURVES, DIMENSIONS, BITS = 16, 8, 4
 #: Vectors in one block, most blocks on a curve (larger ones are split), and vectors they are laid out from.
 BLOCK, MOST_BLOCKS, LAYOUT_SAMPLE = 1_000, 1_000, 10_000
-#: Queries answered by brute force to measure the window, and the recall it must reach on them.
+#: Queries answered by brute force to measure the windows, and the recall they must reach on them.
 TRIAL_QUERIES, TRIAL_RECALL = 200, 0.95
+#: Queries that a task holds at once, and vectors that it compares them with at once.
+HELD_QUERIES, TILE = 4_096, 1_024
 
 
 class Curves:
@@ -105,19 +110,62 @@ def _trial(trial, k: int):
     return run
 
 
-def _compare(k: int):
-    def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        if not (queries.num_rows and vectors.num_rows):
-            found = []
-        else:
-            ids = vectors["vec_id"].to_numpy()
-            found = _best(_matrix(queries["vector"]), _matrix(vectors["vector"]), ids, k)
-        numbers = queries["query"].to_numpy()
-        return pa.table({
-            "query": pa.array(np.repeat(numbers[: len(found)], [len(f[0]) for f in found]) if found else [], pa.int64()),
-            "vec_id": pa.array(np.concatenate([ids[f[0]] for f in found]) if found else [], pa.int64()),
-            "score": pa.array(np.concatenate([f[1] for f in found]) if found else [], pa.float64()),
-        })
+class _Best:
+    """The k best vectors for each of some queries, while vectors stream past."""
+
+    def __init__(self, queries: np.ndarray, k: int):
+        self.queries, self.k = queries, k
+        self.rows, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        self.least = np.full(len(queries), -np.inf)
+
+    def see(self, vectors: np.ndarray, ids: np.ndarray) -> None:
+        products = self.queries @ vectors.T
+        least = self.least
+        if len(ids) > self.k:
+            least = np.maximum(least, np.partition(products, -self.k, axis=1)[:, -self.k])
+        # the product of the matrices may round alike vectors apart, so all that come near are scored one by one
+        row, at = np.nonzero(products >= least[:, None] - 1e-9)
+        rows, ids = np.concatenate([self.rows, row]), np.concatenate([self.ids, ids[at]])
+        scores = np.concatenate([self.scores, (vectors[at] * self.queries[row]).sum(1)])
+        order = np.lexsort((ids, -scores, rows))
+        rows = rows[order]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = order[rank < self.k]
+        self.rows, self.ids, self.scores = rows[rank < self.k], ids[best], scores[best]
+        self.least[rows[rank == self.k - 1]] = scores[order[rank == self.k - 1]]
+
+
+_STREAM = ["curve", "home", "part", "query", "id", "vector"]
+
+
+def _stream(k: int):
+    """Per curve, home and part: its queries come first, then the vectors of their windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, numbers, held, best = None, [], [], None
+
+        def done() -> Iterator[pa.RecordBatch]:
+            if best is not None:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(numbers)[best.rows]), pa.array(best.ids), pa.array(best.scores)], ["query", "vec_id", "score"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)])
+            starts = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1)
+            for a, b in zip(starts.tolist(), np.append(starts[1:], len(keys)).tolist()):
+                if tuple(keys[a, :3]) != key:
+                    yield from done()
+                    key, numbers, held, best = tuple(keys[a, :3]), [], [], None
+                ids, vectors = batch.column(4).slice(a, b - a).to_numpy(), _matrix(batch.column(5).slice(a, b - a))
+                if keys[a, 3]:
+                    numbers.append(ids)
+                    held.append(vectors)
+                elif held:
+                    best = best or _Best(np.concatenate(held), k)
+                    for at in range(0, len(ids), TILE):
+                        best.see(vectors[at : at + TILE], ids[at : at + TILE])
+        yield from done()
 
     return run
 
@@ -151,7 +199,6 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).where("false")
 
     blocks = max(1, min(MOST_BLOCKS, n // BLOCK))
-    parts = max(1, round(n / blocks / BLOCK))
     sample = few.orderBy(F.xxhash64("vec_id"), "vec_id").limit(LAYOUT_SAMPLE).select("vector").toArrow()
     curves = spark.sparkContext.broadcast(Curves(_matrix(sample["vector"]), longest, blocks))
     few.mapInArrow(_place(curves, False), few.withColumn("blocks", F.lit(None).cast("array<int>")).schema).write.parquet(path := fresh_dir(spark, "curves"))
@@ -160,14 +207,21 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     first.mapInArrow(_place(curves, True), first.withColumn("blocks", F.lit(None).cast("array<int>")).schema).write.parquet(path := fresh_dir(spark, "queries"))
     first = spark.read.parquet(path)
 
-    reach = _window(few, first, k, blocks)
-    on_curve = F.posexplode("blocks").alias("curve", "block")
-    stored = few.select("vec_id", "vector", on_curve).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-    sent = first.select("query", "vector", on_curve)
-    near = F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(blocks - 1)))
-    sent = sent.withColumn("block", F.explode(near)).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    keys = ["curve", "block", "part"]
-    found = sent.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(_compare(k + 1), "query long, vec_id long, score double")
+    curves_used, reach = _window(few, first, k, blocks)
+    # queries of neighbouring blocks have one home; a vector goes to every home whose queries' windows reach it
+    size = max(1, reach)
+    homes, held = -(-blocks // size), max(1, -(-first.count() // HELD_QUERIES))
+    on_curve = F.posexplode(F.slice("blocks", 1, curves_used)).alias("curve", "block")
+    sent = first.select(F.col("query").alias("id"), "vector", on_curve).select(
+        "curve", F.floor(F.col("block") / size).cast("int").alias("home"), F.pmod(F.xxhash64("id"), F.lit(held)).cast("int").alias("part"), F.lit(True).alias("query"), "id", "vector"
+    )
+    lowest, highest = (F.floor((F.col("block") + r) / size).cast("int") for r in (-reach, reach))
+    windows = F.sequence(F.greatest(lowest, F.lit(0)), F.least(highest, F.lit(homes - 1)))
+    stored = few.select(F.col("vec_id").alias("id"), "vector", on_curve).select("curve", F.explode(windows).alias("home"), "id", "vector")
+    stored = stored.select("curve", "home", F.explode(F.sequence(F.lit(0), F.lit(held - 1))).alias("part"), F.lit(False).alias("query"), "id", "vector")
+    together = ["curve", "home", "part"]
+    rows = sent.unionByName(stored).repartition(*together).sortWithinPartitions(*together, F.desc("query"))
+    found = rows.select(*_STREAM).mapInArrow(_stream(k + 1), "query long, vec_id long, score double")
     # a vector found on several curves counts once
     found = found.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
     order = [F.desc("score"), F.asc("vec_id")]
@@ -178,16 +232,20 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _window(stored: DataFrame, queries: DataFrame, k: int, blocks: int) -> int:
-    """Neighbouring blocks on either side that the sample queries need to reach the recall."""
+def _window(stored: DataFrame, queries: DataFrame, k: int, blocks: int) -> tuple[int, int]:
+    """Curves, and neighbouring blocks on either side, with which the sample queries reach the recall at least cost."""
     spark = stored.sparkSession
     trial = queries.orderBy(F.xxhash64("query"), "query").limit(TRIAL_QUERIES).select("vector", "blocks").toArrow()
     if blocks == 1 or not trial.num_rows:
-        return 0
+        return 1, 0
     known = spark.sparkContext.broadcast(_matrix(trial["vector"]))
     found = stored.mapInArrow(_trial(known, k + 1), "trial int, vec_id long, score double, blocks array<int>")
     best = Window.partitionBy("trial").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).select("trial", "blocks").toArrow()
     own = _matrix(trial["blocks"])[found["trial"].to_numpy()]
-    away = np.sort(np.abs(_matrix(found["blocks"]) - own).min(1))
-    return int(away[min(len(away) - 1, int(np.ceil(TRIAL_RECALL * len(away))))])
+    away = np.abs(_matrix(found["blocks"]) - own)
+    choices = []
+    for n in (CURVES // 4, CURVES // 2, CURVES):
+        reach = int(np.quantile(away[:, :n].min(1), TRIAL_RECALL, method="higher"))
+        choices.append((n * min(blocks, 3 * reach + 1), n, reach))
+    return min(choices)[1:]
