@@ -8,6 +8,7 @@ probability of them.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import stored
+
 #: Labelled documents that the network is trained on, half of them of each class if there are as many.
 SAMPLE_DOCS = 1_600
 #: Bytes of a chunk and from one chunk to the next; filter width, filters, chunk features.
 CHUNK, STEP, WIDTH, FILTERS, FEATURES = 256, 192, 5, 24, 12
+#: Chunks of one labelled text that the network is trained on.
+MOST_CHUNKS = 32
 
 
 def chunk_starts(n: int) -> np.ndarray:
@@ -30,6 +35,7 @@ class Network:
     """Weights and both passes; the same seed and rows give the same network."""
 
     def __init__(self, seed: int = 3):
+        self.trained = True
         r = np.random.default_rng(seed)
         self.p = {
             "filters": r.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32),
@@ -78,6 +84,8 @@ class Network:
 
     def score(self, text: str | None) -> float:
         """Probability that a text is good; an empty text is scored like any other."""
+        if not self.trained:
+            return 1.0
         return self.document(self.strongest(np.frombuffer((text or "").encode(), np.uint8)))[0]
 
     def gradient(self, data: np.ndarray, starts: np.ndarray | None, label: int, weight: float, into: dict[str, np.ndarray]) -> None:
@@ -98,23 +106,28 @@ class Network:
             np.add.at(into["filters"][k], (padded[where + k], columns), dr)
 
 
-def drawn_chunks(text: str, most: int) -> list[bytes]:
-    """``most`` of a long text's chunks at even distances, the first and the last among them."""
+def drawn_chunks(text: str, most: int = MOST_CHUNKS) -> list[bytes]:
+    """A text's chunks, or ``most`` of them at even distances, the first and the last among them."""
     data = text.encode()
     starts = chunk_starts(len(data))
-    return [data[a : a + CHUNK] for a in starts[np.linspace(0, len(starts) - 1, most).astype(int)].tolist()]
+    if len(starts) > most:
+        starts = starts[np.linspace(0, len(starts) - 1, most).astype(int)]
+    return [data[a : a + CHUNK] for a in starts.tolist()]
 
 
-def train(texts: list[str | list[bytes]], labels: list[int], steps: int = 800, batch: int = 16, rate: float = 0.004, seed: int = 3) -> Network:
+def train(texts: list[list[bytes]], labels: list[int], steps: int = 800, batch: int = 16, rate: float = 0.004, seed: int = 3) -> Network:
     """Fit by Adam in about ``steps`` updates, however few texts there are; both classes weigh the same.
 
-    A long text may be given as some of its chunks. Without rows of both classes every text scores about 0.5.
+    Every text is given as its `drawn_chunks`. Without texts of both classes nothing tells them apart: a warning is
+    given, and every text scores 1, so that a filter by quality keeps all.
     """
     net, order = Network(seed), np.random.default_rng(seed)
-    data = [np.frombuffer(t.encode() if isinstance(t, str) else b"".join(t), np.uint8) for t in texts]
-    starts = [None if isinstance(t, str) else np.arange(len(t)) * CHUNK for t in texts]
+    data = [np.frombuffer(b"".join(t), np.uint8) for t in texts]
+    starts = [np.arange(len(t)) * CHUNK for t in texts]
     good = sum(labels)
     if not 0 < good < len(labels):
+        warnings.warn(f"quality can't be learned from {good} good and {len(labels) - good} bad texts: every text will score 1", stacklevel=2)
+        net.trained = False
         return net
     weights = {1: len(labels) / 2 / good, 0: len(labels) / 2 / (len(labels) - good)}
     first, second = ({k: np.zeros_like(v) for k, v in net.p.items()} for _ in range(2))
@@ -136,37 +149,38 @@ def train(texts: list[str | list[bytes]], labels: list[int], steps: int = 800, b
     return net
 
 
-def _shortened(most: int):
-    """Long texts as chunks, so that a sample of them stays small."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(3).to_pylist()
-            chunks = [drawn_chunks(t, max(2, most // STEP)) if len(t) > max(most, CHUNK) else None for t in texts]
-            short = [t if c is None else None for t, c in zip(texts, chunks)]
-            columns = [batch.column(0).cast(pa.string()), batch.column(1).cast(pa.int64()), batch.column(2), pa.array(short, pa.string()), pa.array(chunks, pa.list_(pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "quality", "mark", "text", "chunks"])
-
-    return run
-
-
-def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = 6_000) -> Network:
+def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Network:
     """Train on a sample of labelled documents (``doc_id, text``; ``doc_id, quality``), the same for the same rows.
 
-    At most ``sample_docs`` documents of any length are used, the classes in equal parts; of those over
-    ``sample_bytes`` characters, chunks from all over the text. Null texts, ids and labels teach nothing.
+    At most ``sample_docs`` different texts of any length are used, the classes in equal parts, and of each text at most
+    `MOST_CHUNKS` chunks. Null and empty texts, null ids and null labels teach nothing. The sample is drawn from hashes;
+    only its own texts leave the workers.
     """
+    spark = docs.sparkSession
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = docs.where("length(text) > 0").select("doc_id", "text").join(known, "doc_id")
-    rows = rows.select("doc_id", "quality", F.xxhash64("text").alias("mark"), "text").mapInArrow(
-        _shortened(sample_bytes), "doc_id string, quality long, mark long, text string, chunks array<binary>"
-    )
-    texts, marks = [], []
-    for mark in (0, 1):
-        part = rows.where(F.col("quality") == mark).orderBy("mark", "doc_id").limit(sample_docs // 2).collect()
-        texts += [r["text"] if r["chunks"] is None else [bytes(c) for c in r["chunks"]] for r in part]
-        marks += [mark] * len(part)
-    return train(texts, marks)
+    texts = docs.where("length(text) > 0").select("doc_id", F.xxhash64("text").alias("mark"), "text")
+    distinct = texts.drop("text").join(known, "doc_id").groupBy("quality", "mark").agg(F.min("doc_id").alias("doc_id"))
+    distinct = stored(distinct, "labelled")
+    counts, most = {r["quality"]: r["n"] for r in distinct.groupBy("quality").agg(F.count("*").alias("n")).collect()}, sample_docs // 2
+    chosen = []
+    for quality in (0, 1):
+        # marks are evenly spread, so those below a limit are about as many as wanted, however many texts there are
+        share = min(1.0, (most + 8 * most**0.5 + 8) / max(1, counts.get(quality, 0)))
+        few = distinct.where((F.col("quality") == quality) & (F.col("mark") <= int(-(2**63) + share * (2**64 - 1025))))
+        chosen += few.orderBy("mark").limit(most).collect()
+    if not chosen:
+        return train([], [])
+    chosen = F.broadcast(spark.createDataFrame(chosen, distinct.schema))
+    rows = texts.join(chosen, ["doc_id", "mark"]).select("quality", "mark", "text").mapInArrow(_drawn, "quality long, mark long, chunks array<binary>")
+    # rows may be repeated
+    found = sorted({(r["quality"], r["mark"]): r["chunks"] for r in rows.collect()}.items())
+    return train([[bytes(c) for c in chunks] for _, chunks in found], [quality for (quality, _), _ in found])
+
+
+def _drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chunks = pa.array([drawn_chunks(t.as_py()) for t in batch.column(2)], pa.list_(pa.binary()))
+        yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), chunks], ["quality", "mark", "chunks"])
 
 
 def score(docs: DataFrame, network: Network) -> DataFrame:
