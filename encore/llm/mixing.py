@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.session import fresh_dir
+from encore.session import fresh_dir, stored
 
 #: A word is a run of anything but blanks and the control characters from tab to return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,24 +56,40 @@ def _place(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id"), F.xxhash64("text"))
 
 
+def _bucket(place: Column) -> Column:
+    """The bucket of its source's order that a document falls into."""
+    return F.pmod(F.shiftright(place, 20), F.col("buckets"))
+
+
 def _finish(copy: Column) -> Column:
     """Virtual time at which a copy's middle word is sent: whole documents then miss a target by half their size at most."""
     return (F.col("sent") - F.col("size") / 2 + copy * F.col("source_size")) / F.col("target")
 
 
-def mix(
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """``doc_id, source, size, source_size, target, taken, copies, place``: what the mix takes of every document.
+
+    ``options`` are those of `_queue`. ``taken`` counts words, repeats included. Documents are taken whole or not at
+    all, so each source ends within about half a document of its target. Null texts and texts without words have size 0
+    and take nothing; a null source is a source of its own, behind all others; a null ``doc_id`` is kept. Equal rows are
+    separate documents. An empty table gives an empty mix. Other columns are ignored.
+    """
+    return _queue(docs, **options).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "place"
+    )
+
+
+def _queue(
     docs: DataFrame,
     weights: list[float] = (3.0, 1.0, 2.0),
     budget_share: float = 1.5,
     max_repeats: int = 2,
     seed: int = 17,
 ) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken, copies, place``: what the mix takes of every document.
+    """Every document in its source's queue, with the number of ``copies`` that the mix takes.
 
-    ``taken`` counts words, repeats included. Documents are taken whole or not at all, so each source ends within
-    about half a document of its target. Null texts and texts without words have size 0 and take nothing; a null
-    source is a source of its own, behind all others; a null ``doc_id`` is kept. Equal rows are separate
-    documents. An empty table gives an empty mix. Other columns are ignored.
+    Sources share ``budget_share`` of all words by ``weights``; none is taken more than ``max_repeats`` times. ``seed``
+    shuffles the queues.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "mix")
@@ -87,7 +103,7 @@ def mix(
     targets = spark.read.parquet(f"{path}/targets").withColumnRenamed("source", "s")
 
     placed = rows.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    placed = placed.withColumn("bucket", F.pmod(F.shiftright("place", 20), F.col("buckets")))
+    placed = placed.withColumn("bucket", _bucket(F.col("place")))
     totals = placed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     so_far = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(F.col("source").alias("s"), F.col("bucket").alias("b"), F.coalesce(F.sum("words").over(so_far), F.lit(0)).alias("ahead"))
@@ -97,7 +113,7 @@ def mix(
     )
     # the finish time of the first copy; each further copy follows one source size later
     running.select(
-        "doc_id", "source", "size", "source_size", "target", "place", (F.col("ahead") + F.col("inside")).alias("sent")
+        "doc_id", "source", "size", "source_size", "target", "place", "buckets", "bucket", (F.col("ahead") + F.col("inside")).alias("sent")
     ).write.parquet(f"{path}/queue")
     queue = spark.read.parquet(f"{path}/queue")
 
@@ -124,15 +140,27 @@ def mix(
         return F.when((F.floor(finish * TIME_RANGES) <= last) | (finish <= end), 1).otherwise(0)
 
     n = F.when(F.col("size") > 0, sum((taken_copy(k) for k in range(1, max_repeats)), taken_copy(0))).otherwise(0)
-    return queue.withColumn("copies", n.cast("long")).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "place"
-    )
+    return queue.withColumn("copies", n.cast("long"))
 
 
-def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 17, max_repeats: int = 2, **options) -> DataFrame:
     """The documents that the mix takes, with ``copies``: how often training should see each of them.
 
-    ``options`` are those of `mix`. Equal rows all get the largest number of copies among them.
+    ``options`` are those of `mix`. The mix takes each source's queue up to some place, once for every repeat. So these
+    places, one row per source, go to the documents, and no text is shuffled. Documents in equal places, which
+    repeated rows are, are taken alike. An earlier column ``copies`` is replaced.
     """
-    taken = mix(docs, seed=seed, **options).where("copies > 0").groupBy("place").agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").withColumn("place", _place(seed)).join(taken, "place").select(*docs.drop("copies").columns, "copies")
+    docs = docs.drop("copies")
+    queue = _queue(docs, seed=seed, max_repeats=max_repeats, **options)
+    last = [F.max(F.when(F.col("copies") > k, F.struct("bucket", "place"))).alias(f"last{k}") for k in range(max_repeats)]
+    ends = stored(queue.groupBy("source").agg(F.first("buckets").alias("buckets"), *last).where("last0 is not null"), "ends")
+    rows = docs.select(F.struct("*").alias("row"), _place(seed).alias("place"), F.col("source").alias("from"))
+    rows = rows.where(F.col("row.text").rlike(WORD)).join(ends, F.col("from").eqNullSafe(F.col("source")))
+    bucket = _bucket(F.col("place"))
+
+    def reached(k: int) -> Column:
+        end = F.col(f"last{k}")
+        return F.when((bucket < end["bucket"]) | ((bucket == end["bucket"]) & (F.col("place") <= end["place"])), 1).otherwise(0)
+
+    copies = sum((reached(k) for k in range(1, max_repeats)), reached(0)).cast("long")
+    return rows.withColumn("copies", copies).where("copies > 0").select("row.*", "copies")

@@ -233,7 +233,7 @@ def keep_one(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFram
     """
     last = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     found = classes(docs, threshold, size)
-    kept = found.groupBy("component").agg(F.min(F.struct(last.alias("_id"), F.col("node").alias("_node"))).alias("first")).select("first.*")
+    kept = found.groupBy("component").agg(F.min(F.struct(last.alias("id"), "node")).alias("first")).select("first.*")
     node = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
-    rows = docs.withColumns({"_id": last, "_node": node}).join(kept, ["_id", "_node"])
-    return rows.dropDuplicates(["_id", "_node"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), last.alias("id"), node.alias("node")).join(kept, ["id", "node"])
+    return rows.dropDuplicates(["id", "node"]).select("row.*")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from encore.llm import decontamination, language, main_text, mixing, near_duplicates, neighbours, quality, repeats, warc
@@ -133,6 +134,34 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert found == {i: sorted((j for j, _ in rows if j != i), key=lambda j: (-round(dot(v, dict(rows)[j]), 9), j))[:5] for i, v in rows}
 
 
+def test_neighbours_over_many_blocks(spark, monkeypatch):
+    """Clusters of vectors in 40 blocks: windows are narrow, and nearly all neighbours are found."""
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    monkeypatch.setattr(neighbours, "HELD_QUERIES", 60)
+    r = np.random.default_rng(3)
+    vectors = (r.normal(size=(80, 16)).repeat(50, 0) + r.normal(size=(4_000, 16)) * 0.2) * r.uniform(0.9, 1.1, (4_000, 1))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.search(df, df.where("vec_id % 20 = 0"), k=10).collect()
+    assert len(found) == 2_000
+    right = 0
+    for q in range(0, 4_000, 20):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        right += len({x["vec_id"] for x in found if x["query_id"] == q} & set(np.argsort(-scores)[:10].tolist()))
+    assert right >= 0.9 * 2_000
+
+
+def test_the_best_of_a_stream_are_those_of_the_whole():
+    r = np.random.default_rng(5)
+    vectors, ids = r.integers(-2, 3, (500, 3)).astype(float), r.permutation(500)
+    best = neighbours._Best(vectors[:20], 7)
+    for at in range(0, 500, 9):
+        best.see(vectors[at : at + 9], ids[at : at + 9])
+    for q in range(20):
+        scores = vectors @ vectors[q]
+        assert best.ids[best.rows == q].tolist() == ids[np.lexsort((ids, -scores))][:7].tolist()
+
+
 def test_main_text_of_pages_without_a_marked_article(spark):
     page = (
         '<html><body><div class="menu"><a href=x>Home</a></div><div id="content"><h1>Big &amp; new</h1><p>One <i>two</i>\n three.</p>'
@@ -152,10 +181,11 @@ def test_classifiers_on_held_out_texts(spark):
 
     good = [text("aa") for _ in range(60)]
     bad = [t.upper().replace(" ", "!! ") for t in good]
-    net = quality.train(good[:40] + bad[:40], [1] * 40 + [0] * 40)
+    train = lambda texts, labels: quality.train([quality.drawn_chunks(t) for t in texts], labels)
+    net = train(good[:40] + bad[:40], [1] * 40 + [0] * 40)
     scored = quality.score(spark.createDataFrame([(t, 1) for t in good[40:]] + [(t, 0) for t in bad[40:]] + [(None, None)], "text string, label int"), net)
     assert all((x["quality_score"] >= 0.5) == bool(x["label"]) for x in scored.collect() if x["label"] is not None)
-    few = quality.train(good[:12] + bad[:4], [1] * 12 + [0] * 4)
+    few = train(good[:12] + bad[:4], [1] * 12 + [0] * 4)
     assert all(few.score(t) >= 0.7 for t in good[40:])
 
 
@@ -171,6 +201,26 @@ def test_quality_is_learned_from_long_texts(spark):
     assert all(network.score(spoiled(text(n))) < 0.5 for n in (60, 1500, 5000))
 
 
+def test_labels_of_one_kind_keep_every_text(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(9)] + [(None, None)], "doc_id long, text string")
+    for label in (0, 1, None):
+        labels = docs.selectExpr("doc_id", f"cast({'null' if label is None else label} as int) quality")
+        with pytest.warns(UserWarning, match="every text will score 1"):
+            network = quality.learn(docs, labels)
+        assert {r["quality_score"] for r in quality.score(docs, network).collect()} == {1.0}
+
+
+def test_mixed_documents_are_those_of_the_mix_with_all_their_columns(spark):
+    r = random.Random(7)
+    rows = [(i, "w " * r.randint(0, 40), r.choice(["a", "b", "c", None]), f"p{i}") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, place string")
+    found = {m["doc_id"]: m["copies"] for m in mixing.mix(docs, max_repeats=3).collect() if m["copies"]}
+    mixed = mixing.mixed_documents(docs, max_repeats=3)
+    assert mixed.columns == [*docs.columns, "copies"]
+    assert {m["doc_id"]: m["copies"] for m in mixed.collect()} == found
+    assert all(m["place"] == f"p{m['doc_id']}" for m in mixed.collect())
+
+
 @pytest.mark.parametrize(
     "apply",
     [near_duplicates.classes, near_duplicates.keep_one, repeats.remove, mixing.mix, mixing.mixed_documents],
