@@ -15,8 +15,12 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import stored
+
 #: Labelled documents per language that dictionaries are made from, and characters taken from each.
 SAMPLE_DOCS, SAMPLE_CHARS = 300, 1_200
+#: Bytes that are compressed at once: a dictionary helps the first of them, so long texts start afresh with each piece.
+PIECE = 1 << 16
 #: Relative saving over the runner-up below which a prediction is rejected.
 MIN_MARGIN = 0.01
 
@@ -31,18 +35,16 @@ def letters(text: str | None) -> bytes:
 def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """Dictionaries by language from ``text`` and ``lang``; rows where either is null teach nothing.
 
-    The sample is the same for the same rows: documents come in the order of a hash of their text. Its size is
-    bounded by ``sample_docs`` x ``sample_chars`` per language.
+    The sample is the same for the same rows: different texts come in the order of their hashes, and each gives a passage
+    from a place that its hash picks. Its size is bounded by ``sample_docs`` x ``sample_chars`` per language.
     """
-    texts = labelled.where("text is not null and lang is not null and length(text) > 0").select("lang", "text")
-    place = F.xxhash64("text")
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "size"))
-    rows = (
-        texts.select("lang", place.alias("place"), F.length("text").alias("size"), F.substring("text", 1, sample_chars).alias("passage"))
-        .withColumn("n", first)
-        .where(F.col("n") <= sample_docs)
-        .collect()
-    )
+    texts = labelled.where("length(text) > 0 and lang is not null").select("lang", F.xxhash64("text").alias("place"), "text")
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = texts.select("lang", "place").distinct().withColumn("n", first).where(F.col("n") <= sample_docs)
+    chosen = F.broadcast(stored(chosen, "passages"))  # a bounded number per language
+    start = F.pmod(F.shiftright("place", 8), F.greatest(F.length("text") - sample_chars + 1, F.lit(1))).cast("int") + 1
+    rows = texts.join(chosen, ["lang", "place"]).select("lang", "n", F.substring("text", start, F.lit(sample_chars)).alias("passage"))
+    rows = rows.dropDuplicates(["lang", "n"]).collect()
     passages: dict[str, list[bytes]] = {}
     for r in sorted(rows, key=lambda r: (r["lang"], -r["n"])):
         passages.setdefault(r["lang"], []).append(letters(r["passage"]))
@@ -67,9 +69,10 @@ class Classifier:
     def classify(self, text: str | None) -> tuple[str | None, float]:
         """Language (null without letters or without a known language) and relative saving over the runner-up."""
         data = letters(text)
-        if not data or not self.langs:
+        if not self.langs or not any(map(str.isalpha, data.decode())):
             return None, 0.0
-        sizes = sorted((len(c.compress(data)), lang) for c, lang in zip(self.compressors, self.langs))
+        pieces = [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
+        sizes = sorted((sum(len(c.compress(p)) for p in pieces), lang) for c, lang in zip(self.compressors, self.langs))
         return sizes[0][1], 1.0 if len(sizes) == 1 else 1 - sizes[0][0] / sizes[1][0]
 
 

@@ -36,25 +36,58 @@ INLINE = (
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span strike strong "
     "sub sup time tt u var wbr"
 ).split()
+#: Elements that have weights of their own; all others share one.
+BLOCKS = (
+    "article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hr html img li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul"
+).split()
 #: Elements without an end tag.
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript|svg|iframe|template)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
-    re.S | re.I,
-)
+#: Elements whose content is text to a parser, whatever it looks like.
+RAW = "script style textarea title noscript svg iframe template".split()
+
+_OPENING = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)|<!--|<[!?/]")
+# a quoted value may hold a closing bracket, any other quote is a character like others; a tag that never ends goes to the page's end
+_ATTRIBUTES = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|$)""")
+_RAW_END = {name: re.compile(rf"</{name}\b[^>]*+(?:>|$)", re.I) for name in RAW}
+
+
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of every tag; comments and raw elements have no name.
+
+    Every character is passed once, or twice where a quote or raw element is never closed, so broken pages take no longer.
+    """
+    at = 0
+    while m := _OPENING.search(page, at):
+        name = (m[2] or "").lower()
+        if name:
+            at = _ATTRIBUTES.match(page, m.end()).end()
+            if name in _RAW_END and not m[1]:
+                end = _RAW_END[name].search(page, at)
+                at, name = end.end() if end else len(page), ""
+        else:
+            end = page.find("-->" if m[0] == "<!--" else ">", m.end())
+            at = len(page) if end < 0 else end + (3 if m[0] == "<!--" else 1)
+        yield m.start(), at, m[1] == "/", name, page[m.end() : at] if name else ""
+
+
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_SILENT, _AROUND, _AROUND_NAMES, _INLINE, _VOID = map(frozenset, (SILENT, AROUND, AROUND_NAMES, INLINE, VOID))
+_SILENT, _AROUND, _AROUND_NAMES, _INLINE, _BLOCKS, _VOID = map(frozenset, (SILENT, AROUND, AROUND_NAMES, INLINE, BLOCKS, VOID))
 
 #: Scores of token kinds that no marked page shows.
-WORD_DEFAULT, TAG_DEFAULT = 1.0, -0.3
+WORD_DEFAULT, TAG_DEFAULT, TAG_IN_ARTICLE = 1.0, -0.3, -0.01
 _MOST = 4.0
 
 
 def _role(name: str, attributes: str, in_article: bool) -> str:
-    """``article``, ``around``, or nothing special."""
-    names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())} if "=" in attributes else set()
+    """``article``, ``around``, or nothing special.
+
+    Outside an article a part of a name is enough (``sidebar-left``); inside, where ``related-work`` may be a section of
+    the text, only a whole name counts.
+    """
+    between = r"\s+" if in_article else r"[^a-z]+"
+    names = {w for m in _NAMES.findall(attributes) for w in re.split(between, "".join(m).lower())} if "=" in attributes else set()
     if name in ("article", "main") or "main" in names and 'role' in attributes.lower():
         return "article"
     if name in _AROUND or name in _SILENT or name == "header" and not in_article or names & _AROUND_NAMES and name not in ("html", "body"):
@@ -69,17 +102,16 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     """
     stack: list[tuple[str, str]] = []
     at, block, article, around, link = 0, "body", 0, 0, 0
-    for m in _TOKEN.finditer(page):
-        if m.start() > at:
-            yield f"{'in' if article else 'out'} {'around' if around else block} {'link' if link else 'text'}", page[at : m.start()], around > 0
-        at = m.end()
-        name = (m[3] or "").lower()
+    for start, end, closing, name, attributes in tags(page):
+        if start > at:
+            yield f"{'in' if article else 'out'} {'around' if around else block} {'link' if link else 'text'}", page[at:start], around > 0
+        at = end
         if not name:
             continue
         if name in _INLINE:
-            link = (0 if m[2] else 1) if name == "a" else link
+            link = (0 if closing else 1) if name == "a" else link
             continue
-        if m[2]:
+        if closing:
             if any(x[0] == name for x in stack):
                 while True:
                     top, role = stack.pop()
@@ -90,13 +122,13 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
             if stack and name == stack[-1][0] and name in ("p", "li", "td", "tr", "dd", "dt"):
                 _, role = stack.pop()
                 around -= role == "around"
-            role = _role(name, m[4], article > 0)
+            role = _role(name, attributes, article > 0)
             if role == "article" and not article:
                 link = 0
             stack.append((name, role))
             article, around = article + (role == "article"), around + (role == "around")
-        block = stack[-1][0] if stack else "body"
-        yield f"{'in' if article else 'out'} <{name}>", "", around > 0
+        block = stack[-1][0] if stack and stack[-1][0] in _BLOCKS else "body" if not stack else "other"
+        yield f"{'in' if article else 'out'} <{name if name in _BLOCKS else 'other'}>", "", around > 0
     if at < len(page):
         yield f"{'in' if article else 'out'} {'around' if around else block} {'link' if link else 'text'}", page[at:], around > 0
 
@@ -120,11 +152,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn(pages: DataFrame) -> dict[str, float]:
     """Weights by token kind from all pages that mark their article.
 
-    The kinds are combinations of known element names, so the result is small whatever the number of pages.
+    The kinds are combinations of `BLOCKS`, a few hundred whatever the pages hold.
     Without any marked page it is empty, and the defaults hold.
     """
     counts = pages.select("html").mapInArrow(_count, "kind string, inside long, outside long")
-    rows = counts.groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).where("length(kind) < 40").collect()
+    rows = counts.groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
     weights: dict[str, float] = {}
     blind = Counter(), Counter()
     all_in, all_out = sum(r["inside"] for r in rows) + 1, sum(r["outside"] for r in rows) + 1
@@ -136,7 +168,7 @@ def learn(pages: DataFrame) -> dict[str, float]:
     # a page without a marked article is judged by the kind alone
     for rest in {*blind[0], *blind[1]}:
         weights[f"any {rest}"] = math.log((blind[0][rest] + 1) / all_in * all_out / (blind[1][rest] + 1))
-    return {k: min(-0.01, max(-1.0, w)) if "<" in k else max(-_MOST, min(_MOST, w)) for k, w in weights.items()}
+    return {k: min(TAG_IN_ARTICLE, max(-1.0, w)) if "<" in k else max(-_MOST, min(_MOST, w)) for k, w in weights.items()}
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
@@ -147,7 +179,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     for i, (kind, text, dropped) in enumerate(found):
         key = kind if marked else "any " + kind.split(" ", 1)[1]
         if not text:
-            total += weights.get(key, TAG_DEFAULT)
+            # a tag inside a marked article says little against it
+            total += weights.get(key, TAG_IN_ARTICLE if kind.startswith("in ") else TAG_DEFAULT)
         elif not dropped:
             n = len(text.split())
             score = weights.get(key, WORD_DEFAULT)

@@ -105,20 +105,20 @@ def _compact(size: int, columns: list[str]):
     """Merge a document's repeated edges into paths: spans of words. A copy is one span, unless it is too short for a window."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, text_at = columns.index("edges"), columns.index("text")
+        text_at = columns.index("text")
         for batch in batches:
-            spans = []
-            for edges in batch.column(at):
+            spans, row = [], batch.column(0).flatten()
+            for edges in batch.column(1):
                 edges = np.unique(edges.values.to_numpy()) if edges.is_valid else np.empty(0, np.int32)
                 breaks = np.flatnonzero(np.diff(edges) > size) + 1
                 first, last = np.append(0, breaks), np.append(breaks, len(edges)) - 1
                 spans.append(np.column_stack([edges[first], edges[last] + size]).tolist() if len(edges) else [])
             copies = [i for i, s in enumerate(spans) if s and s[0][0] == _ALL]
-            for lo, _, words in slices(batch.column(text_at).take(pa.array(copies, pa.int64()))):
+            for lo, _, words in slices(row[text_at].take(pa.array(copies, pa.int64()))):
                 for i, n in zip(copies[lo:], words.counts.tolist()):
                     spans[i] = [[0, n]] if n >= size else []
             new = pa.array(spans, pa.list_(pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays([new if k == at else c for k, c in enumerate(batch.columns)], [*columns[:at], "repeated_spans", *columns[at + 1 :]])
+            yield pa.RecordBatch.from_arrays([*row, new], [*columns, "repeated_spans"])
 
     return run
 
@@ -133,7 +133,7 @@ def find(docs: DataFrame, size: int = 13) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.drop("repeated_spans")
     own = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_key": F.xxhash64("text")}
-    texts = docs.withColumns(own).select("_id", "_key", "text")
+    texts = docs.select(*[c.alias(name) for name, c in own.items()], "text")
 
     named = texts.where("text is not null").select("_id", "_key", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"))
     copied = named.groupBy("digest").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last").drop("last")
@@ -157,9 +157,9 @@ def find(docs: DataFrame, size: int = 13) -> DataFrame:
     later.union(copies.select("id", "key", F.array(F.lit(_ALL)))).write.parquet(path := fresh_dir(spark, "edges"))
     later = spark.read.parquet(path)
 
-    out = docs.withColumns(own).join(later, (F.col("_id") == F.col("id")) & (F.col("_key") == F.col("key")), "left").select(*docs.columns, "edges")
-    spans = F.lit(None).cast("array<array<int>>")
-    return out.mapInArrow(_compact(size, out.columns), out.select(*docs.columns, spans.alias("repeated_spans")).schema)
+    rows = docs.select(F.struct("*").alias("row"), *[c.alias(name) for name, c in own.items()])
+    rows = rows.join(later, (F.col("_id") == F.col("id")) & (F.col("_key") == F.col("key")), "left").select("row", "edges")
+    return rows.mapInArrow(_compact(size, docs.columns), docs.withColumn("repeated_spans", F.lit(None).cast("array<array<int>>")).schema)
 
 
 def remove(docs: DataFrame, size: int = 13) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -67,6 +68,11 @@ def test_repeated_passages_equal_brute_force(spark, passages):
         expected.append((i, [x for k, x in enumerate(w) if k not in cut]))
     kept = repeats.remove(frame(spark, passages)).collect()
     assert sorted((2**63 if r["doc_id"] is None else r["doc_id"], WORD.findall(r["text"] or "")) for r in kept) == sorted(expected)
+    clashing = ["id", "key", "edges", "_id", "row"]
+    more = frame(spark, passages).selectExpr("*", *[f"concat(doc_id, '{c}') {c}" for c in clashing])
+    kept = repeats.remove(more).collect()
+    assert sorted((2**63 if r["doc_id"] is None else r["doc_id"], WORD.findall(r["text"] or "")) for r in kept) == sorted(expected)
+    assert all(r[c] == (r["doc_id"] and f"{r['doc_id']}{c}") for r in kept for c in clashing if r["doc_id"] != 0)
 
 
 def test_copies_of_whole_texts_go_and_short_ones_stay(spark):
@@ -171,6 +177,44 @@ def test_main_text_of_pages_without_a_marked_article(spark):
     assert {r["page_id"]: r["main_text"] for r in main_text.extract(df).collect()} == {1: "Big & new One two three. Four five six.", 2: "", 3: ""}
 
 
+def test_sections_of_an_article_stay_and_markup_goes():
+    page = (
+        '<body><div class="sidebar-left">menu</div><article><p title=don\'t>One</p><section class="related-work"><p data-x="a>b">two</p></section>'
+        '<div class="notice">cookies!</div><p>5 < 6</p><script>if (a<b) "</p>"</script></article><div id=comment-list>first!</div>'
+    )
+    assert main_text.main_text(page, {}) == "One two 5 < 6"
+
+
+def test_weights_decide_where_no_article_is_marked():
+    page = "<body><table><tr><td>cell cell cell</td></tr></table><div>" + "<hr>" * 40 + "</div><p>word word</p>"
+    assert main_text.main_text(page, {}) == "cell cell cell"
+    assert main_text.main_text(page, {"any td text": -2.0}) == "word word"
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<p x="', "<p x='>", "<!--", "<", "</", "<script>", "<p =", "<b>", "< ="])
+def test_broken_pages_take_no_longer(piece):
+    page = f"<p>text</p>{piece * (1_000_000 // len(piece))}"
+    began = time.process_time()
+    main_text.main_text(page, {})
+    assert time.process_time() - began < 20
+
+
+def test_languages_of_texts_without_letters_and_of_long_ones():
+    r = random.Random(8)
+    stems = {"aa": ["lor", "mip", "sun", "dol"], "bb": ["lor", "mip", "oun", "gvi"]}
+    text = lambda lang, n: " ".join("".join(r.choices(stems[lang], k=2)) for _ in range(n))
+    known = language.Classifier({lang: text(lang, 5_000).encode() for lang in stems})
+    assert [known.classify(t) for t in ("½ ²", "①", "12 !", None)] == [(None, 0.0)] * 4
+    short, long = known.classify(text("aa", 300)), known.classify(text("aa", 300_000))
+    assert short[0] == long[0] == "aa" and long[1] >= language.MIN_MARGIN
+
+
+def test_copies_do_not_fill_the_sample(spark):
+    rows = [("copied " * 9, "aa")] * 50 + [(f"own{i} text", "aa") for i in range(5)]
+    learned = language.learn(spark.createDataFrame(rows, "text string, lang string"), sample_docs=6)
+    assert learned["aa"].count(b"own") == 5
+
+
 def test_classifiers_on_held_out_texts(spark):
     r = random.Random(3)
     stems = {"aa": ["lor", "mip", "sun", "dol"], "bb": ["kre", "tsch", "oun", "gvi"]}
