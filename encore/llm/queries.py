@@ -43,9 +43,10 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, index the archives, and return the captures as the index lists them."""
     archive = fresh_dir(spark, "archive")
-    warc.write(read_table(spark, tables_dir, "pages"), archive)
+    pages = read_table(spark, tables_dir, "pages")
+    warc.write(pages, archive)
     warc.build_index(spark, archive, f"{archive}-index")
-    return warc.captures(spark, f"{archive}-index").select(
+    return warc.fetch(warc.lookup(spark, f"{archive}-index", pages)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "offset", "length"
     )
 

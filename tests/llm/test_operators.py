@@ -10,6 +10,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from encore.llm import decontamination, language, main_text, mixing, near_duplicates, neighbours, quality, repeats, warc
@@ -123,8 +124,27 @@ def test_archive_round_trip(spark):
     assert {k: v["url"] for k, v in found.items()} == {r[0]: r[1] for r in rows}
     assert [found[k]["record_type"] for k in (1, 2, 3, 4, None)] == ["revisit", "response", "response", "response", "revisit"]
     assert found[1]["refers_to"] == found[None]["refers_to"] == 2
-    [capture] = warc.lookup(spark, f"{path}-index", ["http://a.example/", "http://nowhere.example/"])
-    assert warc.fetch(spark, capture) == rows[3][2].encode()
+    urls = spark.createDataFrame([("http://a.example/",), ("http://nowhere.example/",), (None,), ("http://a.example/",)], "url string")
+    captures = warc.lookup(spark, f"{path}-index", urls)
+    assert {r["page_id"]: bytes(r["payload"]) for r in warc.fetch(captures).collect()} == {3: b"", 4: rows[3][2].encode()}
+    whole = warc.read_records(spark, path, with_payload=True).collect()
+    assert {r["page_id"]: bytes(r["payload"]) for r in whole if r["record_type"] == "response"} == {k: (rows[k - 1][2] or "").encode() for k in (2, 3, 4)}
+
+
+def test_only_blocks_that_can_hold_a_url_are_unpacked(spark):
+    pages = spark.range(400).selectExpr("id page_id", "concat('http://h', id % 40, '.example/', id div 100) url", "'<p>' html")
+    path = fresh_dir(spark, "archive")
+    warc.write(pages, path)
+    warc.build_index(spark, path, f"{path}-index", block_lines=10)
+    directory = spark.read.parquet(f"{path}-index/directory").select("first", "last").orderBy("last").toArrow()
+    assert directory.num_rows >= 40
+    key = "example,h7)/3"
+    known = spark.sparkContext.broadcast(directory)
+    found = next(warc._search(known)(iter([pa.RecordBatch.from_pydict({"key": [key]})]))).to_pylist()
+    assert found == [r for r in directory.to_pylist() if r["first"] <= key <= r["last"]] and 1 <= len(found) <= 3
+    urls = pages.where("page_id % 40 in (7, 11)")
+    hits = warc.fetch(warc.lookup(spark, f"{path}-index", urls, directory_rows=7))
+    assert sorted(r["page_id"] for r in hits.collect()) == sorted(r["page_id"] for r in urls.collect())
 
 
 def test_neighbours_of_few_vectors_are_exact(spark):
