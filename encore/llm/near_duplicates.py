@@ -5,19 +5,23 @@ on a band of them are candidates. Candidates are compared a few values at a time
 the posterior probability that its similarity reaches the threshold, given the agreements so far, falls below a
 tolerance. The texts that remain connected are then compared exactly, every pair of them.
 
-A group of many texts is split into blocks, and each pair of blocks is one row with a bounded number of texts:
-pairs are worked out inside it as arrays and leave it only as counts and as links to a representative. So the
-number of rows stays proportional to the texts, no pair within a group is left out, and no group lands in one task.
+For the exact comparison a text is not its words but the set of n-grams in which it differs from one text of its group.
+Near duplicates differ in few, and the similarity of two texts follows from their differences alone.
+
+A large group is split into blocks, and each pair of blocks is one row with a bounded number of members: pairs are
+worked out inside it as arrays and leave it only as counts and as links to a representative. A member is sent once for
+every block of its group, so only groups of many thousand different texts send anything more than once; no pair within a
+group is left out, and no group lands in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected
@@ -28,8 +32,12 @@ from encore.session import fresh_dir
 BANDS, ROWS = 25, 4
 #: Values compared before each look at the posterior, and the probability below which a pair is dropped.
 STEP, TOLERANCE = 10, 1e-6
-#: Texts in one block of a large group.
-BLOCK = 256
+#: MinHash signatures in one block of a large band.
+SIGNED = 8192
+#: Texts in one block of a large group, and bytes of their differences.
+BLOCK, BLOCK_BYTES = 1024, 1 << 24
+#: Texts that meet one copy of the text they are told apart from.
+SPREAD = 256
 
 _HASHES = BANDS * ROWS
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,15 +95,21 @@ def _signer(size: int):
     return run
 
 
-def _labels(linked: np.ndarray) -> np.ndarray:
-    """Smallest member number of each member's component, from a symmetric matrix."""
-    label = np.arange(len(linked))
-    while True:
-        new = np.minimum(label, np.where(linked, label[None, :], len(label)).min(1))
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
+def _labels(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Smallest member number of each member's component; ``near(i, others)`` marks the others that i is linked to.
+
+    A member that was reached is not looked for again: a group of near copies takes one look at each of them.
+    """
+    label, left = np.arange(n), np.arange(n)
+    while len(left):
+        first, left = int(left[0]), left[1:]
+        reached = [first]
+        while reached and len(left):
+            hit = near(reached.pop(), left)
+            label[left[hit]] = first
+            reached += left[hit].tolist()
+            left = left[~hit]
+    return label
 
 
 def _prune(threshold: float):
@@ -104,56 +118,91 @@ def _prune(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []
-            for members in batch.column(0).to_pylist():
+            for members in batch.column(0):
+                nodes, signs = (members.values.field(c).to_pylist() for c in ("node", "signs"))
                 # in this order all groups with the same texts name the same representative
-                members.sort(key=lambda m: m["node"])
-                nodes = [m["node"] for m in members]
-                signs = np.frombuffer(b"".join(m["signs"] for m in members), np.uint16).reshape(len(nodes), _HASHES)
-                left, right = np.triu_indices(len(nodes), 1)
-                matches = np.zeros(len(left), np.int64)
-                for k, least in enumerate(fewest):
-                    part = slice(k * STEP, (k + 1) * STEP)
-                    matches += (signs[left, part] == signs[right, part]).sum(1)
-                    stay = matches >= least
-                    left, right, matches = left[stay], right[stay], matches[stay]
-                    if not len(left):
-                        break
-                if len(left):
-                    linked = np.zeros((len(nodes), len(nodes)), bool)
-                    linked[left, right] = linked[right, left] = True
-                    for i, k in enumerate(_labels(linked).tolist()):
-                        if i != k:
-                            a.append(nodes[i])
-                            b.append(nodes[k])
+                order = sorted(range(len(nodes)), key=nodes.__getitem__)
+                signs = np.frombuffer(b"".join([signs[i] for i in order]), np.uint16).reshape(len(nodes), _HASHES)
+
+                def near(i: int, others: np.ndarray) -> np.ndarray:
+                    stay, matches = np.arange(len(others)), np.zeros(len(others), np.int64)
+                    for k, least in enumerate(fewest):
+                        part = slice(k * STEP, (k + 1) * STEP)
+                        matches = matches + (signs[others[stay], part] == signs[i, part]).sum(1)
+                        stay, matches = stay[matches >= least], matches[matches >= least]
+                        if not len(stay):
+                            break
+                    hit = np.zeros(len(others), bool)
+                    hit[stay] = True
+                    return hit
+
+                for i, k in enumerate(_labels(len(nodes), near).tolist()):
+                    if i != k:
+                        a.append(nodes[order[i]])
+                        b.append(nodes[order[k]])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
 
     return run
 
 
-def _verify(threshold: float, size: int):
+def _gram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
+    for _, grams, first in shingle_sets(column, size):
+        for a, b in zip(first, first[1:]):
+            yield np.unique(grams[a:b])
+
+
+def _differences(size: int):
+    """How many n-grams a text has, and those that only it or only the text beside it has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, unlike = [], []
+            for own, other in zip(_gram_sets(batch.column(3), size), _gram_sets(batch.column(4), size)):
+                grams.append(len(own))
+                unlike.append(np.setxor1d(own, other, assume_unique=True).tobytes())
+            columns = [*batch.columns[:3], pa.array(grams, pa.int64()), pa.array(unlike, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["component", "node", "copies", "grams", "unlike"])
+
+    return run
+
+
+def similar_pairs(grams: np.ndarray, unlike: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Symmetric matrix of the texts whose n-gram sets reach the threshold.
+
+    ``grams`` are the sizes of the sets, ``unlike`` their differences from one set R. Two sets share the differences
+    that both have, and what both have of R; counted together this is |A & B| = |dA & dB| + (|A| - |dA| + |B| - |dB|) / 2.
+    """
+    n, lengths = len(grams), np.array([len(d) for d in unlike])
+    _, number, times = np.unique(np.concatenate(unlike), return_inverse=True, return_counts=True)
+    # what one text alone has is common to no pair
+    several = times[number] > 1
+    number, owner = number[several], np.repeat(np.arange(n), lengths)[several]
+    first = np.searchsorted(owner, np.arange(n + 1))
+    half = (grams - lengths) / 2
+    similar, held = np.zeros((n, n), bool), np.zeros(len(times), bool)
+    for i in range(n - 1):
+        own, later = number[first[i] : first[i + 1]], slice(first[i + 1], None)
+        held[own] = True
+        both = np.bincount(owner[later][held[number[later]]] - i - 1, minlength=n - i - 1)
+        held[own] = False
+        common = both + half[i] + half[i + 1 :]
+        similar[i, i + 1 :] = common >= threshold * (grams[i] + grams[i + 1 :] - common) - 1e-9
+    return similar | similar.T
+
+
+def _verify(threshold: float):
     """Exact similarity of every pair in a group of one block, and of every pair across two blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: tuple[list, list, list] = ([], [], [])
-            for members in batch.column(0).to_pylist():
-                members = sorted({m["node"]: m for m in members}.values(), key=lambda m: m["node"])
-                sets = [np.unique(g[x:y]) for _, g, f in shingle_sets(pa.array([m["text"] for m in members]), size) for x, y in zip(f, f[1:])]
-                sizes, blocks = np.array([len(s) for s in sets]), np.array([m["block"] for m in members])
-                across = len(set(blocks.tolist())) > 1
-                known, number = np.unique(np.concatenate(sets), return_inverse=True)
-                first = np.concatenate([[0], np.cumsum(sizes)])
-                linked = np.zeros((len(sets), len(sets)), bool)
-                held = np.zeros(len(known), np.int64)
-                for i in range(len(sets) - 1):
-                    own = number[first[i] : first[i + 1]]
-                    held[own] = 1
-                    common = np.add.reduceat(held[number[first[i + 1] :]], first[i + 1 : -1] - first[i + 1])
-                    held[own] = 0
-                    similar = common >= threshold * (sizes[i] + sizes[i + 1 :] - common) - 1e-9
-                    linked[i, i + 1 :] = linked[i + 1 :, i] = similar & (blocks[i + 1 :] != blocks[i] if across else True)
-                copies = np.array([m["copies"] for m in members])
-                links, label = linked @ copies, _labels(linked)
+            for group in batch.column(0):
+                members = sorted(group.as_py(), key=lambda m: m["node"])
+                grams, blocks, copies = (np.array([m[c] for m in members]) for c in ("grams", "block", "copies"))
+                linked = similar_pairs(grams, [np.frombuffer(m["unlike"], np.uint64) for m in members], threshold)
+                if (blocks != blocks[0]).any():
+                    linked &= blocks[:, None] != blocks
+                links, label = linked @ copies, _labels(len(members), lambda i, others: linked[i, others])
                 for i in np.flatnonzero(links).tolist():
                     out[0].append(members[i]["node"])
                     out[1].append(members[int(label[i])]["node"])
@@ -164,13 +213,18 @@ def _verify(threshold: float, size: int):
     return run
 
 
+def _part(count: Column) -> Column:
+    """One of ``count`` parts of a group for each node."""
+    return F.when(count > 1, F.pmod(F.xxhash64("node"), count)).otherwise(0).cast("int")
+
+
 def _blocks(members: DataFrame, key: str) -> DataFrame:
-    """Each member once for every pair of blocks that its own block is in; ``n`` is the group's size."""
-    count = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.when(count > 1, F.pmod(F.xxhash64("node"), count)).otherwise(0).cast("int")
-    members = members.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+    """Each member once for every pair of blocks that its own block is in; ``blocks`` is their number in its group."""
+    count = F.col("blocks").cast("int")
+    members = members.withColumn("block", _part(count)).withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
     # with several blocks, a pair of equal blocks compares a block with itself
-    return members.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "n").withColumnRenamed(key, "key")
+    members = members.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return members.drop("other", "blocks").withColumnRenamed(key, "key")
 
 
 def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
@@ -194,7 +248,7 @@ def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame
 
     band = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("signs", 8 * i + 1, 8)) for i in range(BANDS)]))
     bands = nodes.where("signs is not null").select("node", band.alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", F.ceil(F.col("n") / SIGNED).alias("blocks"))
     shared.write.parquet(path := fresh_dir(spark, "bands"))
     members = _blocks(bands.join(spark.read.parquet(path), "band"), "band").join(nodes.select("node", "signs"), "node")
     groups = members.groupBy("key", "low", "high").agg(F.collect_list(F.struct("node", "signs")).alias("members"))
@@ -206,9 +260,20 @@ def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame
     close = close.join(sizes, "component").join(nodes.select("node", "first_id", "copies"), "node")
     # one document of each copied text brings the text along
     picked = texts.join(close, (texts["node"] == close["node"]) & texts["doc_id"].eqNullSafe(close["first_id"])).drop(texts["node"])
-    members = _blocks(picked.select("node", "component", "copies", "text", "n"), "component")
-    groups = members.groupBy("key", "low", "high").agg(F.collect_list(F.struct("node", "block", "copies", "text")).alias("members"))
-    groups.select("members").mapInArrow(_verify(threshold, size), "a binary, b binary, links long").write.parquet(path := fresh_dir(spark, "links"))
+    parts = F.ceil(F.col("n") / SPREAD).cast("int")
+    picked.select("component", "node", "copies", "text", "n", _part(parts).alias("part")).write.parquet(path := fresh_dir(spark, "picked"))
+    picked = spark.read.parquet(path)
+    others = picked.where("node = component").dropDuplicates(["component"])
+    others = others.select("component", F.col("text").alias("other"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    beside = picked.join(others, ["component", "part"]).select("component", "node", "copies", "text", "other")
+    unlike = beside.mapInArrow(_differences(size), "component binary, node binary, copies long, grams long, unlike binary")
+    # rows that repeat with their id bring a text along more than once
+    unlike.dropDuplicates(["node"]).write.parquet(path := fresh_dir(spark, "differences"))
+    unlike = spark.read.parquet(path)
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.length("unlike")) / BLOCK_BYTES, F.lit(1)))
+    members = _blocks(unlike.join(unlike.groupBy("component").agg(blocks.alias("blocks")), "component"), "component")
+    groups = members.groupBy("key", "low", "high").agg(F.collect_list(F.struct("node", "block", "copies", "grams", "unlike")).alias("members"))
+    groups.select("members").mapInArrow(_verify(threshold), "a binary, b binary, links long").write.parquet(path := fresh_dir(spark, "links"))
     found = spark.read.parquet(path)
 
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

@@ -53,6 +53,32 @@ def test_near_duplicates_equal_brute_force(spark, passages):
     assert kept.count() == found_classes(found)
 
 
+def test_large_near_duplicate_groups_in_blocks(spark, monkeypatch):
+    """A chain of made-up texts, each a little unlike the one before, cut into many small blocks."""
+    r = random.Random(8)
+    text, rows = [f"w{r.random()}" for _ in range(80)], []
+    for i in range(120):
+        text[r.randrange(80)] = f"new{i}"
+        rows.append((i, " ".join(text)))
+    rows += [(200 + i, rows[i][1]) for i in range(0, 120, 7)]
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(76)} for _, t in rows]
+    expected = sorted((i, sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1) for (i, _), a in zip(rows, sets))
+    for sizes in ({}, {"SIGNED": 20, "BLOCK": 15, "SPREAD": 10}, {"BLOCK_BYTES": 5000}):
+        for name, value in sizes.items():
+            monkeypatch.setattr(near_duplicates, name, value)
+        found = near_duplicates.classes(frame(spark, rows)).collect()
+        assert sorted((r["doc_id"], r["n_links"]) for r in found) == expected
+        assert found_classes(found) == 1
+
+
+def test_similarity_follows_from_differences():
+    r = np.random.default_rng(5)
+    sets = [set(r.choice(60, r.integers(1, 60), replace=False).tolist()) for _ in range(40)]
+    unlike = [np.array(sorted(s ^ sets[0]), np.uint64) for s in sets]
+    found = near_duplicates.similar_pairs(np.array([len(s) for s in sets]), unlike, 0.4)
+    assert (found == [[a is not b and len(a & b) >= 0.4 * len(a | b) for b in sets] for a in sets]).all()
+
+
 def found_classes(rows) -> int:
     return len({bytes(r["component"]) for r in rows})
 
