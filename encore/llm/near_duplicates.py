@@ -152,16 +152,21 @@ def _gram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def _differences(size: int):
-    """How many n-grams a text has, and those that only it or only the text beside it has."""
+    """How many n-grams a text has, and those that only it or only the leading text before it has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leading = np.empty(0, np.uint64)
         for batch in batches:
-            grams, unlike = [], []
-            for own, other in zip(_gram_sets(batch.column(3), size), _gram_sets(batch.column(4), size)):
-                grams.append(len(own))
-                unlike.append(np.setxor1d(own, other, assume_unique=True).tobytes())
-            columns = [*batch.columns[:3], pa.array(grams, pa.int64()), pa.array(unlike, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["component", "node", "copies", "grams", "unlike"])
+            grams, unlike, leads = [], [], batch.column("leads").to_pylist()
+            for leads_next, own in zip(leads, _gram_sets(batch.column("text"), size)):
+                if leads_next:
+                    leading = own
+                else:
+                    grams.append(len(own))
+                    unlike.append(np.setxor1d(leading, own, assume_unique=True).tobytes())
+            others = batch.select(["component", "part", "node", "copies"]).filter(pa.array([not x for x in leads], pa.bool_()))
+            columns = [*others.columns, pa.array(grams, pa.int64()), pa.array(unlike, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*others.schema.names, "grams", "unlike"])
 
     return run
 
@@ -263,15 +268,20 @@ def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame
     parts = F.ceil(F.col("n") / SPREAD).cast("int")
     picked.select("component", "node", "copies", "text", "n", _part(parts).alias("part")).write.parquet(path := fresh_dir(spark, "picked"))
     picked = spark.read.parquet(path)
-    others = picked.where("node = component").dropDuplicates(["component"])
-    others = others.select("component", F.col("text").alias("other"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-    beside = picked.join(others, ["component", "part"]).select("component", "node", "copies", "text", "other")
-    unlike = beside.mapInArrow(_differences(size), "component binary, node binary, copies long, grams long, unlike binary")
+    leading = picked.where("node = component").dropDuplicates(["component"])
+    leading = leading.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("leads", F.lit(True))
+    # each part of a group follows its copy of the leading text
+    rows = picked.withColumn("leads", F.lit(False)).unionByName(leading).drop("n")
+    rows = rows.repartition("component", "part").sortWithinPartitions("component", "part", F.desc("leads"))
+    unlike = rows.mapInArrow(_differences(size), "component binary, part int, node binary, copies long, grams long, unlike binary")
     # rows that repeat with their id bring a text along more than once
     unlike.dropDuplicates(["node"]).write.parquet(path := fresh_dir(spark, "differences"))
     unlike = spark.read.parquet(path)
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.length("unlike")) / BLOCK_BYTES, F.lit(1)))
-    members = _blocks(unlike.join(unlike.groupBy("component").agg(blocks.alias("blocks")), "component"), "component")
+    sized = unlike.groupBy("component").agg(blocks.alias("blocks"), F.max("part").alias("parts"))
+    # by part as well, so that a large group's members do not meet in one task
+    sized = sized.select("component", "blocks", F.explode(F.sequence(F.lit(0), "parts")).alias("part"))
+    members = _blocks(unlike.join(sized, ["component", "part"]).drop("part"), "component")
     groups = members.groupBy("key", "low", "high").agg(F.collect_list(F.struct("node", "block", "copies", "grams", "unlike")).alias("members"))
     groups.select("members").mapInArrow(_verify(threshold), "a binary, b binary, links long").write.parquet(path := fresh_dir(spark, "links"))
     found = spark.read.parquet(path)

@@ -64,8 +64,8 @@ class Network:
         if len(data) < CHUNK:
             return self.pooled(data)[0]
         starts, out = chunk_starts(len(data)), []
-        for i in range(0, len(starts), 256):
-            part = starts[i : i + 256]
+        for i in range(0, len(starts), 64):
+            part = starts[i : i + 64]
             block = data[part[0] : part[-1] + CHUNK]
             n = len(block) - WIDTH + 1
             responses = self.p["filters"][0][block[:n]]
