@@ -27,7 +27,7 @@ LOWER[0x41:0x5B] += 0x20
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BLOCK = 1 << 18
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 19
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -116,7 +116,7 @@ def window_hashes(hashes: np.ndarray, start: np.ndarray, size: int) -> np.ndarra
 
 
 def slices(column: pa.Array, fold_case: bool = False, word_bytes: np.ndarray = PLAIN) -> Iterator[tuple[int, int, Words]]:
-    """The column's whole texts (null: empty) in runs of a few megabytes: first row, last row + 1, words."""
+    """The column's whole texts (null: empty) in runs of about half a megabyte: first row, last row + 1, words."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column, "")
