@@ -151,8 +151,10 @@ def find(docs: DataFrame, size: int = 13) -> DataFrame:
 
     listed = texts.join(runs, (F.col("_id") == F.col("id")) & (F.col("_key") == F.col("key"))).select("_id", "_key", "text", "runs")
     edges = listed.mapInArrow(_emit_edges(size), "hash long, hash2 long, id long, key long, word int, later boolean")
-    holders = edges.groupBy("hash", "hash2").agg(F.min("id").alias("first"))
-    later = edges.where("later").drop("later").join(holders, ["hash", "hash2"]).where("id > first")
+    holders = edges.groupBy("hash", "hash2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # joined by another key than they were counted by, both sides are dealt anew, and Spark can split a very frequent edge
+    edge = [F.col("hash").bitwiseXOR(F.col("hash2")).alias("edge"), "hash2"]
+    later = edges.where("later").select(*edge, "id", "key", "word").join(holders.select(*edge, "first"), ["edge", "hash2"]).where("id > first")
     later = later.groupBy("id", "key").agg(F.collect_list("word").alias("edges"))
     later.union(copies.select("id", "key", F.array(F.lit(_ALL)))).write.parquet(path := fresh_dir(spark, "edges"))
     later = spark.read.parquet(path)
