@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,21 @@ def test_bounds_rule_out_cells_but_no_item(spark):
     assert searched.mean() < 0.3 * 3_000
 
 
+def test_a_vector_travels_once_per_block_not_once_per_cell(spark, monkeypatch):
+    def count_rows(known, k, user_col, item_col):
+        def run(left, right):
+            return pa.table({user_col: left[user_col], item_col: right[item_col].take(pa.array([0] * len(left))), "score": [1.0] * len(left)})
+
+        return run
+
+    monkeypatch.setattr(X, "_search_block", count_rows)
+    rng = np.random.default_rng(4)
+    uf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 6)))], "user_id long, features array<float>")
+    tf = spark.createDataFrame([(f"t{i}", v.tolist()) for i, v in enumerate(rng.normal(size=(2_000, 6)))], "traid string, features array<float>")
+    # all vectors are about equally near, so bounds rule out little; the 2,000 tracks lie in 40 directions but in one block
+    assert X.bounded_top_k(uf, tf, 50, cell_items=50).count() == 300
+
+
 def test_pairs_scored_in_blocks_equal_those_joined(spark):
     rng = np.random.default_rng(2)
     uf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(_clustered(rng, 60))], "user_id long, features array<float>")
