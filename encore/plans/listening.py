@@ -23,21 +23,31 @@ def listening_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int =
     """Each listener's plays cut into sessions wherever they pause for longer than the gap.
 
     Plays are first cut within each day, so that the plays of a very active listener are sorted in many tasks; the
-    few pieces of a day are then joined to those of the days around it. Plays without a real time are left out.
+    few pieces of a day are then joined to those of the days around it. Only pieces that begin or end near midnight can be
+    parts of a longer session, so only these keep their tracks, to count each once. Plays without a real time are left out.
     """
     plays = P.kept_plays(tables.play_log(spark, tables_dir)).select("user_id", "traid", utc_time("timestamp").alias("time"))
-    plays = plays.where("time is not null").groupBy("user_id", "time", "traid").agg(F.count("*").alias("n"))
-    day = Window.partitionBy("user_id", F.floor(F.unix_timestamp("time") / 86400)).orderBy("time")
+    plays = plays.where("time is not null").withColumn("day", F.floor(F.unix_timestamp("time") / 86400))
+    day = Window.partitionBy("user_id", "day").orderBy("time")
     cut = plays.withColumn("start", _runs("time", "time", day, gap_minutes)).withColumn("piece", F.max("start").over(day))
-    tracks = stored(cut.groupBy("user_id", "piece", "traid").agg(F.sum("n").alias("n"), F.max("time").alias("end")), "session-pieces")
+    # grouped by the day as well, pieces are put together where their plays were sorted
+    pieces = cut.groupBy("user_id", "day", "piece").agg(F.count("*").alias("n"), F.max("time").alias("end"), F.collect_set("traid").alias("tracks"))
+    since, until = F.unix_timestamp("piece") - F.col("day") * 86400, (F.col("day") + 1) * 86400 - F.unix_timestamp("end")
+    near = F.least(since, until) <= gap_minutes * 60
+    pieces = pieces.select("user_id", "piece", "end", "n", F.size("tracks").alias("n_tracks"), F.when(near, F.col("tracks")).alias("tracks"))
+    pieces = stored(pieces, "session-pieces")
 
-    pieces = tracks.groupBy("user_id", "piece").agg(F.max("end").alias("end"))
     listener = Window.partitionBy("user_id").orderBy("piece")
-    pieces = pieces.withColumn("start", _runs("piece", "end", listener, gap_minutes))
-    pieces = pieces.select("user_id", "piece", F.max("start").over(listener).alias("session_start"))
-    joined = tracks.join(pieces, ["user_id", "piece"]).groupBy("user_id", "session_start", "traid").agg(F.sum("n").alias("n"), F.max("end").alias("end"))
-    return joined.groupBy("user_id", "session_start").agg(
-        F.max("end").alias("session_end"), F.sum("n").alias("n_plays"), F.count("*").alias("n_tracks")
+    placed = pieces.drop("tracks").withColumn("start", _runs("piece", "end", listener, gap_minutes))
+    placed = placed.withColumn("session_start", F.max("start").over(listener))
+    sessions = placed.groupBy("user_id", "session_start").agg(
+        F.max("end").alias("session_end"), F.sum("n").alias("n_plays"), F.sum("n_tracks").alias("_sum")
+    )
+    tracks = pieces.where("tracks is not null").join(placed.select("user_id", "piece", "session_start"), ["user_id", "piece"])
+    tracks = tracks.select("user_id", "session_start", F.explode("tracks").alias("traid")).distinct()
+    distinct = tracks.groupBy("user_id", "session_start").agg(F.count("*").alias("_distinct"))
+    return sessions.join(distinct, ["user_id", "session_start"], "left").select(
+        "user_id", "session_start", "session_end", "n_plays", F.coalesce("_distinct", "_sum").alias("n_tracks")
     )
 
 

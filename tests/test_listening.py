@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.plans import evaluation, factors, listening, streams
 from encore.schemas import RAW_LOG
-from encore.session import fresh_dir
+from encore.session import fresh_dir, stored
 from encore.sources import tables
 
 COLUMNS = ("userid", "timestamp", "artname", "traname", "traid")
@@ -50,6 +50,21 @@ def test_sessions_cross_midnight_and_end_after_the_gap(spark, folder):
     ]
 
 
+def test_sessions_move_each_play_once(spark, folder, monkeypatch):
+    plans = []
+
+    def record(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(listening, "stored", record)
+    # t1 is played on three days of one session, t2 only at noon
+    times = [f"2006-01-0{d}T{h:02d}:{m}0:00Z" for d in (1, 2, 3) for h in range(24) for m in range(0, 6, 2) if (d, h) >= (1, 23) and (d, h) <= (3, 1)]
+    got = listening.listening_sessions(spark, folder([*[play(1, t) for t in times], play(1, "2006-01-02T12:00:00Z", "t2"), play(1, "2006-01-05T12:00:00Z", "t2")]))
+    assert sorted((r.n_plays, r.n_tracks) for r in got.collect()) == [(1, 1), (len(times) + 1, 2)]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
 def test_sessions_keep_every_play_with_a_time(spark, odd_dir):
     got = listening.listening_sessions(spark, odd_dir)
     kept = listening.P.kept_plays(tables.play_log(spark, odd_dir)).where(listening.utc_time("timestamp").isNotNull())
