@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +98,24 @@ def test_bounds_rule_out_cells_but_no_item(spark):
     assert searched.mean() < 0.3 * 3_000
 
 
+def test_pairs_are_compared_in_half_the_memory_and_ranked_exactly():
+    rng = np.random.default_rng(5)
+    # many items differ by less than single precision can tell, and lengths would overflow it
+    users, items = rng.normal(size=(512, 6)) * 1e25, rng.normal(size=(64, 6)).repeat(64, 0) * (1 + rng.normal(size=(4_096, 1)) * 1e-9) * 1e25
+    stats = pd.DataFrame({"_cell": [0], "n": [4_096], "cos": [-1.0], "longest": [np.linalg.norm(items, axis=1).max()], "shortest": [0.0]})
+    known = SimpleNamespace(value=X.CellBounds(stats, np.eye(6)[:1]))
+    left = pa.table({"user": np.arange(512), "features": users.tolist(), "item": pa.nulls(512, pa.int64())})
+    right = pa.table({"item": np.arange(4_096), "features": items.tolist(), "_cell": np.zeros(4_096, np.int64)})
+    tracemalloc.start()
+    got = X._search_block(known, 5, "user", "item")(left, right).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    scores = sum(np.multiply.outer(users[:, j], items[:, j]) for j in range(6))
+    want = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert (got.sort_values(["user", "score", "item"], ascending=[True, False, True])["item"].to_numpy().reshape(-1, 5) == want).all()
+    assert peak < 28e6
+
+
 def test_a_vector_travels_once_per_block_not_once_per_cell(spark, monkeypatch):
     def count_rows(known, k, user_col, item_col):
         def run(left, right):
