@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,3 +182,30 @@ def test_only_listed_listeners_folders_are_read(spark, tmp_path):
         listed = spark.createDataFrame([(1,), (6,), (6,), (99,)], "user_id long")
         back = text.read_per_user(spark, path, schema, users=listed, part_users=part_users)
         assert sorted((r.user_id, r.score) for r in back.collect()) == [(1, 0.5), (6, 3.0)]
+
+
+def test_listener_folders_hold_the_lines_that_a_plain_csv_write_gives(spark):
+    # made-up values that need quotes, and ones that are easily confused
+    values = ["", None, 'say "hi", twice', " padded ", "ü", "x" * 600]
+    rows = [(u, v, s, p) for u in (7, 8, None) for p, (v, s) in enumerate(zip(values, [0.1, None, 1e-9, float("nan"), float("inf"), -2.0]))]
+    recs = spark.createDataFrame(rows, "user_id long, traid string, score double, position int")
+    text.write_csv(recs.where("user_id = 7").drop("user_id"), plain := fresh_dir(spark, "plain"))
+    text.write_per_user(recs, path := fresh_dir(spark, "folders"))
+    lines = [sorted(r.value for r in spark.read.text(p).collect()) for p in (plain, f"{path}/user_id=7")]
+    assert lines[0] == lines[1]
+    back = text.read_per_user(spark, path, T.StructType([*recs.schema.fields[1:], recs.schema["user_id"]]))
+    assert sorted(map(str, back.select(*recs.columns).collect())) == sorted(map(str, recs.collect()))
+    with pytest.raises(Exception, match="exist"):
+        text.write_per_user(recs, path)
+
+
+def test_many_listener_folders_are_written_faster_than_by_partition(spark):
+    recs = spark.range(2_000).selectExpr("id as user_id", "'t' as traid", "0.5D as score", "1 as position")
+    took = []
+    by_partition = lambda df, path: df.repartition(8, "user_id").write.partitionBy("user_id").csv(path)
+    for write in (by_partition, text.write_per_user):
+        start = time.monotonic()
+        write(recs, path := fresh_dir(spark, "folders"))
+        took.append(time.monotonic() - start)
+        assert sum(n.startswith("user_id=") for n in os.listdir(path.replace("file:", ""))) == 2_000
+    assert took[1] * 1.5 < took[0]
