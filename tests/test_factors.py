@@ -256,3 +256,13 @@ def test_centred_compatibility_is_missing_where_nothing_can_be_divided(spark):
 def test_scoring_width_follows_the_cluster(spark):
     most = X.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     assert [X._width(spark, n) for n in (1, most, 974_000)] == [1, most, most]
+
+
+def test_vectors_go_only_to_blocks_with_pairs_for_them(spark):
+    # every block has a pair, but each user and each track is in one pair only
+    pairs = spark.range(64).selectExpr("id % 4 as _ub", "id div 4 % 4 as _ib", "id as user_id", "concat('t', id) as traid")
+    users = spark.range(80).selectExpr("id as user_id", "array(1.0F) as features")
+    tracks = spark.range(80).selectExpr("concat('t', id) as traid", "array(1.0F) as features")
+    for factors, key in ((users, "user_id"), (tracks, "traid")):
+        sent = X.vectors_for_blocks(pairs, factors, key)
+        assert sorted(sent.select("_ub", "_ib", key).collect()) == sorted(pairs.select("_ub", "_ib", key).collect())
